@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.driver.memory": "8g",
 }
 
 
@@ -56,3 +57,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point the SparkContext checkpoint dir at the shared folder if unset."""
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(os.path.join(shared_dir(spark), "rdd-checkpoints"))
+
+
+def materialize(df):
+    """Cut a DataFrame's lineage with a reliable checkpoint in the shared
+    folder (it survives executor loss, unlike a local checkpoint). Used for
+    small intermediate frames that iterative plans reuse."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
