@@ -51,3 +51,78 @@ def category_means(spark: SparkSession, base_dir: str, period: Period = Period(2
 
 def weather_period_series(spark: SparkSession, base_dir: str, grain: str = "day") -> DataFrame:
     return summaries.weather_period_series(_docs(spark, base_dir), grain)
+
+
+# Reference SQL (DuckDB, tables as views under their names) for the default
+# parameters; tests compare the jobs above with them.
+
+_LOCAL_TS = "try_strptime(local_date_time_full, '%Y%m%d%H%M%S')"
+
+STATION_FILTER_SQL = f"""
+SELECT obs_id, wmo, name, {_LOCAL_TS} AS local_date_time_full, air_temp, wind_spd_kmh
+FROM weather_docs WHERE wmo IN (80001, 80002, 80005)
+"""
+
+WEATHER_PERIOD_FILTER_SQL = f"""
+SELECT obs_id, wmo, name, {_LOCAL_TS} AS local_date_time_full, air_temp, wind_spd_kmh
+FROM weather_docs
+WHERE {_LOCAL_TS} >= TIMESTAMP '2024-04-07 00:00:00' AND {_LOCAL_TS} < TIMESTAMP '2024-04-08 00:00:00'
+"""
+
+WEATHER_STATIONS_SQL = """
+SELECT DISTINCT wmo, name,
+  CASE WHEN precise_lat IS NOT NULL AND precise_lon IS NOT NULL THEN precise_lat ELSE lat END AS latitude,
+  CASE WHEN precise_lat IS NOT NULL AND precise_lon IS NOT NULL THEN precise_lon ELSE lon END AS longitude
+FROM weather_docs
+WHERE wmo IS NOT NULL AND name IS NOT NULL
+  AND (CASE WHEN precise_lat IS NOT NULL AND precise_lon IS NOT NULL THEN precise_lat ELSE lat END) IS NOT NULL
+  AND (CASE WHEN precise_lat IS NOT NULL AND precise_lon IS NOT NULL THEN precise_lon ELSE lon END) IS NOT NULL
+"""
+
+UNIQUE_WEATHER_STATIONS_SQL = f"""
+WITH s AS ({WEATHER_STATIONS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY wmo ORDER BY name, latitude, longitude) AS rn,
+             count(DISTINCT name) OVER (PARTITION BY wmo) AS name_count FROM s)
+SELECT wmo, name, latitude, longitude, CAST(name_count AS INTEGER) AS name_count FROM r WHERE rn = 1
+"""
+
+STATION_NAME_COUNTS_SQL = f"""
+SELECT name, count(*) AS station_count FROM ({WEATHER_STATIONS_SQL}) GROUP BY name
+"""
+
+WEATHER_SUMMARY_SQL = f"""
+WITH r AS (SELECT wmo, air_temp, wind_spd_kmh,
+  {_LOCAL_TS} >= TIMESTAMP '2024-05-01 00:00:00' AND {_LOCAL_TS} < TIMESTAMP '2024-06-01 00:00:00' AS inp
+  FROM weather_docs WHERE wmo IS NOT NULL)
+SELECT wmo, TIMESTAMP '2024-05-01 00:00:00' AS period_start, TIMESTAMP '2024-05-31 23:59:59' AS period_end,
+  avg(CASE WHEN inp THEN air_temp END) AS avg_temperature,
+  max(CASE WHEN inp THEN air_temp END) AS max_temperature,
+  min(CASE WHEN inp THEN air_temp END) AS min_temperature,
+  avg(CASE WHEN inp THEN wind_spd_kmh END) AS avg_wind_speed_kmh,
+  CAST(max(CASE WHEN inp THEN wind_spd_kmh END) AS DOUBLE) AS max_wind_speed_kmh,
+  CAST(min(CASE WHEN inp THEN wind_spd_kmh END) AS DOUBLE) AS min_wind_speed_kmh
+FROM r GROUP BY wmo
+"""
+
+MELT_METRICS_SQL = f"""
+UNPIVOT (SELECT * EXCLUDE (period_start, period_end) FROM ({WEATHER_SUMMARY_SQL})) ON avg_temperature, max_temperature, min_temperature,
+  avg_wind_speed_kmh, max_wind_speed_kmh, min_wind_speed_kmh INTO NAME metric VALUE value
+"""
+
+CATEGORY_MEANS_SQL = f"""
+WITH r AS (SELECT wmo, CAST(air_temp AS DOUBLE) AS air_temp, CAST(wind_spd_kmh AS DOUBLE) AS wind_spd_kmh
+  FROM weather_docs WHERE wmo IS NOT NULL
+  AND {_LOCAL_TS} >= TIMESTAMP '2024-01-01 00:00:00' AND {_LOCAL_TS} < TIMESTAMP '2025-01-01 00:00:00')
+SELECT wmo, 'air_temp' AS metric, avg(air_temp) AS mean, count(air_temp) AS n FROM r GROUP BY wmo
+UNION ALL
+SELECT wmo, 'wind_spd_kmh' AS metric, avg(wind_spd_kmh) AS mean, count(wind_spd_kmh) AS n FROM r GROUP BY wmo
+"""
+
+WEATHER_PERIOD_SERIES_SQL = f"""
+SELECT wmo, date_trunc('day', {_LOCAL_TS}) AS period_start,
+  avg(air_temp) AS avg_temperature, max(air_temp) AS max_temperature, min(air_temp) AS min_temperature,
+  avg(wind_spd_kmh) AS avg_wind_speed_kmh, CAST(max(wind_spd_kmh) AS DOUBLE) AS max_wind_speed_kmh,
+  CAST(min(wind_spd_kmh) AS DOUBLE) AS min_wind_speed_kmh, count(*) AS n_obs
+FROM weather_docs WHERE wmo IS NOT NULL AND {_LOCAL_TS} IS NOT NULL
+GROUP BY wmo, date_trunc('day', {_LOCAL_TS})
+"""
