@@ -35,13 +35,30 @@ def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colu
     return 2 * EARTH_RADIUS_KM * F.atan2(F.sqrt(a), F.sqrt(1 - a))
 
 
+def coordinate_pairs(coords_text: Column) -> Column:
+    """``[[lon, lat], ...]`` JSON text -> ``array<array<double>>``.
+
+    Put the result in its own projection before testing or converting it:
+    higher-order functions are interpreted, so a parse written inline would
+    run once per use."""
+    return F.from_json(coords_text, "array<array<double>>")
+
+
+def pairs_are_line(pairs: Column) -> Column:
+    """True when every element is a pair of numbers."""
+    return pairs.isNotNull() & F.forall(pairs, lambda p: (F.size(p) == 2) & p[0].isNotNull() & p[1].isNotNull())
+
+
+def pairs_to_line(pairs: Column) -> Column:
+    return F.transform(pairs, lambda p: F.struct(p[0].alias("x"), p[1].alias("y")))
+
+
 def line_from_json(coords_text: Column) -> Column:
     """``[[lon, lat], ...]`` JSON text -> line, or null unless every element
-    is a pair of numbers."""
-    pairs = F.from_json(coords_text, "array<array<double>>")
-    valid = F.forall(pairs, lambda p: (F.size(p) == 2) & p[0].isNotNull() & p[1].isNotNull())
-    return F.when(pairs.isNotNull() & valid,
-                  F.transform(pairs, lambda p: F.struct(p[0].alias("x"), p[1].alias("y"))))
+    is a pair of numbers. For use on few rows; on many rows, split the parse
+    into its own projection (see :func:`coordinate_pairs`)."""
+    pairs = coordinate_pairs(coords_text)
+    return F.when(pairs_are_line(pairs), pairs_to_line(pairs))
 
 
 def linestring_wkt(line: Column) -> Column:
@@ -101,35 +118,31 @@ def area_bbox(area: Column) -> list[Column]:
     return [F.array_min(xs), F.array_min(ys), F.array_max(xs), F.array_max(ys)]
 
 
-def centroid_sql(area: str) -> tuple[str, str, str]:
-    """SQL for (area, centroid_x, centroid_y) of an area column.
+def shoelace_totals_sql(area: str) -> str:
+    """SQL for ``struct<area, mx, my, x0, y0>`` of an area column: total
+    signed-corrected area and first moments about a local origin.
 
-    Each ring's shoelace sums are taken around a local origin (the area's
-    first point) to keep digits; outer rings count positive and holes negative
-    whatever their written direction; repeated vertices add nothing."""
+    Each ring's shoelace sums are taken around the area's first point (to keep
+    digits); outer rings count positive and holes negative whatever their
+    written direction; repeated vertices add nothing. The centroid is
+    ``(x0 + mx / area, y0 + my / area)``."""
     x0 = f"{area}[0][0][0].x"
     y0 = f"{area}[0][0][0].y"
-    ring_sums = (
-        "aggregate(sequence(0, size(ring) - 1), named_struct('a', 0D, 'mx', 0D, 'my', 0D), "
-        "(acc, i) -> named_struct("
-        "'a', acc.a + cr(i), 'mx', acc.mx + (px(i) + px(i + 1) ) * cr(i), 'my', acc.my + (py(i) + py(i + 1)) * cr(i)))"
-    )
-    # px(i) is the shifted x of point i (wrapping at the end), cr(i) the cross term.
     px = lambda i: f"(ring[({i}) % size(ring)].x - {x0})"
     py = lambda i: f"(ring[({i}) % size(ring)].y - {y0})"
     cr = f"({px('i')} * {py('i + 1')} - {px('i + 1')} * {py('i')})"
-    ring_sums = (ring_sums.replace("cr(i)", cr)
-                 .replace("px(i + 1)", px("i + 1")).replace("py(i + 1)", py("i + 1"))
-                 .replace("px(i)", px("i")).replace("py(i)", py("i")))
+    ring_sums = (
+        "aggregate(sequence(0, size(ring) - 1), named_struct('a', 0D, 'mx', 0D, 'my', 0D), "
+        f"(acc, i) -> named_struct('a', acc.a + {cr}, "
+        f"'mx', acc.mx + ({px('i')} + {px('i + 1')}) * {cr}, "
+        f"'my', acc.my + ({py('i')} + {py('i + 1')}) * {cr}))")
     rings = (f"flatten(transform({area}, part -> transform(part, (ring, ri) -> "
              f"named_struct('sgn', IF(ri = 0, 1D, -1D), 's', {ring_sums}))))")
-    total = (f"aggregate({rings}, named_struct('area', 0D, 'mx', 0D, 'my', 0D), (t, r) -> named_struct("
-             "'area', t.area + r.sgn * abs(r.s.a) / 2, "
-             "'mx', t.mx + r.sgn * signum(r.s.a) * r.s.mx / 6, "
-             "'my', t.my + r.sgn * signum(r.s.a) * r.s.my / 6))")
-    return (f"({total}).area",
-            f"{x0} + ({total}).mx / ({total}).area",
-            f"{y0} + ({total}).my / ({total}).area")
+    return (f"aggregate({rings}, named_struct('area', 0D, 'mx', 0D, 'my', 0D, 'x0', {x0}, 'y0', {y0}), "
+            "(t, r) -> named_struct("
+            "'area', t.area + r.sgn * abs(r.s.a) / 2, "
+            "'mx', t.mx + r.sgn * signum(r.s.a) * r.s.mx / 6, "
+            "'my', t.my + r.sgn * signum(r.s.a) * r.s.my / 6, 'x0', t.x0, 'y0', t.y0))")
 
 
 def area_edges_sql(area: str) -> str:

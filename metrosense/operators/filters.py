@@ -8,10 +8,12 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrosense.functions.geo import line_from_json, linestring_first_point
+from metrosense.functions.geo import (coordinate_pairs, line_from_json, linestring_first_point, pairs_are_line,
+                                      pairs_to_line)
 from metrosense.functions.periods import (MELBOURNE, Period, in_local_period, in_zoned_period,
                                           text_range, zoned_bounds)
 from metrosense.functions.text import first_key_word, words
+from metrosense.session import spread
 from metrosense.functions.timeparse import compact_local, iso_instant
 
 WEATHER_OBS_COLUMNS = ["obs_id", "wmo", "name", "local_date_time_full", "air_temp", "wind_spd_kmh"]
@@ -99,9 +101,22 @@ def stored_line(traffic: DataFrame) -> Column:
     return F.when(traffic["geometry.type"] == "LineString", line_from_json(traffic["geometry.coordinates"]))
 
 
+def with_stored_pairs(traffic: DataFrame, *keep: str) -> DataFrame:
+    """LineString rows with their coordinates parsed once (``pairs``);
+    rows whose coordinates are not a list of number pairs are dropped.
+
+    The check runs inside an outer generator rather than a filter: Catalyst
+    would push a filter below the parse's projection and inline the parse
+    into it, parsing every row twice (and before the rows are spread)."""
+    rows = spread(traffic.where(F.col("geometry.type") == "LineString").select(*keep, "geometry"))
+    rows = rows.select(*keep, coordinate_pairs(F.col("geometry.coordinates")).alias("_p"))
+    checked = F.explode_outer(F.when(pairs_are_line(F.col("_p")), F.array(F.col("_p"))))
+    return rows.select(*keep, checked.alias("pairs")).where(F.col("pairs").isNotNull())
+
+
 def freeway_lines(traffic: DataFrame) -> DataFrame:
-    rows = traffic.select("obs_id", "freewayName", "segmentName", stored_line(traffic).alias("line"))
-    return rows.where(F.col("line").isNotNull())
+    rows = with_stored_pairs(traffic, "obs_id", "freewayName", "segmentName")
+    return rows.select("obs_id", "freewayName", "segmentName", pairs_to_line(F.col("pairs")).alias("line"))
 
 
 REGRESSION_FEATURES = ["max_congestion_index", "actual_travel_time", "max_wind_speed_kmh",

@@ -37,13 +37,12 @@ def top_freeways(traffic: DataFrame, k: int = 10) -> DataFrame:
 def _peak_candidate(ts: Column) -> Column:
     """Struct ordered so that ``min`` picks the peak row; null (ignored by
     ``min``) for rows that do not count."""
-    gtype = F.col("geometry.type")
-    line = F.when(gtype == "LineString", line_from_json(F.col("geometry.coordinates")))
+    # The coordinates travel as text; only the winning row's are parsed.
     cand = F.struct(
         F.negative(F.col("congestionIndex")).alias("neg_index"), ts.alias("published_time"),
         F.col("obs_id").alias("obs_id"), F.col("segmentName").alias("segment_name"),
-        F.col("actualTravelTime").alias("actual_travel_time"), gtype.alias("geometry_type"),
-        line.alias("line"))
+        F.col("actualTravelTime").alias("actual_travel_time"), F.col("geometry.type").alias("geometry_type"),
+        F.col("geometry.coordinates").alias("coords"))
     return F.when(F.col("congestionIndex").isNotNull() & ts.isNotNull(), cand)
 
 
@@ -51,7 +50,8 @@ def _unpack_peak(best: str = "peak") -> list[Column]:
     b = F.col(best)
     return [F.negative(b["neg_index"]).alias("max_congestion_index"), b["segment_name"].alias("segment_name"),
             b["actual_travel_time"].alias("actual_travel_time"), b["published_time"].alias("published_time"),
-            b["obs_id"].alias("obs_id"), b["geometry_type"].alias("geometry_type"), b["line"].alias("line")]
+            b["obs_id"].alias("obs_id"), b["geometry_type"].alias("geometry_type"),
+            F.when(b["geometry_type"] == "LineString", line_from_json(b["coords"])).alias("line")]
 
 
 def period_rows(traffic: DataFrame, period: Period) -> DataFrame:

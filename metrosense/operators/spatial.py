@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrosense.session import materialize
-from metrosense.functions.geo import (EARTH_RADIUS_KM, area_edges_sql, centroid_sql, haversine_km,
+from metrosense.functions.geo import (EARTH_RADIUS_KM, area_edges_sql, shoelace_totals_sql, haversine_km,
                                       line_segments_sql, ray_crossing_sql, segment_distance_sql)
 
 # Grid cell sizes (degrees) of the nearest-station search; each divides 360.
@@ -32,10 +32,11 @@ ROUND_DIGITS = 9
 def region_centroids(boundaries: DataFrame) -> DataFrame:
     """Planar area-weighted centroid and area of each region; rows with null
     polygons or zero area give no row."""
-    area, cx, cy = centroid_sql("polygons")
-    rows = boundaries.where(F.col("polygons").isNotNull()).select(
-        "sa2_code21", F.expr(area).alias("area_deg2"), F.expr(cy).alias("centroid_lat"),
-        F.expr(cx).alias("centroid_lon"))
+    sums = boundaries.where(F.col("polygons").isNotNull()).select(
+        "sa2_code21", F.expr(shoelace_totals_sql("polygons")).alias("t"))
+    rows = sums.select("sa2_code21", F.col("t.area").alias("area_deg2"),
+                       (F.col("t.y0") + F.col("t.my") / F.col("t.area")).alias("centroid_lat"),
+                       (F.col("t.x0") + F.col("t.mx") / F.col("t.area")).alias("centroid_lon"))
     rows = rows.where((F.col("area_deg2") != 0) & F.col("area_deg2").isNotNull())
     return rows.select("sa2_code21", "centroid_lat", "centroid_lon", "area_deg2")
 

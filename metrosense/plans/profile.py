@@ -16,6 +16,7 @@ from metrosense.functions.periods import Period
 from metrosense.functions.text import key_of_name
 from metrosense.operators import freeways, spatial
 from metrosense.plans import regions as rj
+from metrosense.session import materialize
 from metrosense.sources.census import vehicle_census
 from metrosense.sources.regions import region_boundaries
 
@@ -44,10 +45,12 @@ def build_profile(spark: SparkSession, peaks: DataFrame, sa2: DataFrame, air: Da
                   stats_period: Period = rj.STATS_YEAR) -> DataFrame:
     """Profile rows for ``peaks`` (``Segment``, ``freewayName`` and the peak
     columns of :func:`metrosense.operators.freeways.peaks_by`)."""
-    bounds = region_boundaries(sa2)
-    cents = spatial.region_centroids(bounds)
-    base = peaks.select("Segment", "freewayName", "segment_name", "max_congestion_index",
-                        "actual_travel_time", "line", linestring_wkt(F.col("line")).alias("geometry"))
+    # Regions and their centroids are reference-sized; parse them once.
+    bounds = materialize(region_boundaries(sa2))
+    cents = materialize(spatial.region_centroids(bounds))
+    # One row per freeway: computed once from the traffic store, reused below.
+    base = materialize(peaks.select("Segment", "freewayName", "segment_name", "max_congestion_index",
+                                    "actual_travel_time", "line", linestring_wkt(F.col("line")).alias("geometry")))
     computed = rj.nearest_region(base.select("Segment", "line"), "Segment", bounds, cents)
     chosen = rj.region_overrides(spark, bounds, cents, overrides).select(
         F.col("freeway_key").alias("Segment"), "sa2_code21", "sa2_name21", "centroid_lat", "centroid_lon")
@@ -55,7 +58,7 @@ def build_profile(spark: SparkSession, peaks: DataFrame, sa2: DataFrame, air: Da
     computed = computed.join(chosen.select("Segment"), "Segment", "left_anti").select(
         "Segment", "sa2_code21", "sa2_name21", "centroid_lat", "centroid_lon")
     region = computed.unionByName(chosen.join(base.select("Segment"), "Segment", "left_semi"))
-    prof = base.join(region, "Segment", "left")
+    prof = materialize(base.join(region, "Segment", "left"))
     aq = rj.nearest_air_station(prof.select("Segment", "centroid_lat", "centroid_lon"), air, keys=("Segment",))
     wx = rj.nearest_weather_station(prof.select("Segment", "centroid_lat", "centroid_lon"), docs, keys=("Segment",))
     prof = (prof.join(aq.withColumnRenamed("distance_km", "aq_km"), "Segment", "left")

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from metrosense.functions.periods import Period
 from metrosense.functions.timeparse import iso_local
 from metrosense.operators import spatial, stations, summaries
-from metrosense.operators.filters import stored_line
+from metrosense.functions.geo import pairs_to_line
+from metrosense.operators.filters import with_stored_pairs
 
 DEFAULT_OVERRIDES = {"Ashby_Bypass": "200001444", "Tarrin_Hwy": "200001037"}
 STATS_YEAR = Period(2024)
@@ -19,11 +20,10 @@ def segment_lines(traffic: DataFrame) -> DataFrame:
     """One line per road segment: the LineString of its latest row (then
     largest obs_id). The segment id is the obs_id text before '---'."""
     seg = F.split_part(F.col("obs_id"), F.lit("---"), F.lit(1))
-    rows = traffic.select(seg.alias("segment_id"), "obs_id", iso_local(F.col("publishedTime")).alias("ts"),
-                          stored_line(traffic).alias("line"))
-    rows = rows.where(F.col("line").isNotNull() & (F.col("segment_id") != "None"))
-    best = rows.groupBy("segment_id").agg(F.max(F.struct("ts", "obs_id", "line")).alias("b"))
-    return best.select("segment_id", F.col("b.line").alias("line"))
+    rows = with_stored_pairs(traffic.where(seg != "None"), "obs_id", "publishedTime")
+    rows = rows.select(seg.alias("segment_id"), "obs_id", iso_local(F.col("publishedTime")).alias("ts"), "pairs")
+    best = rows.groupBy("segment_id").agg(F.max(F.struct("ts", "obs_id", "pairs")).alias("b"))
+    return best.select("segment_id", pairs_to_line(F.col("b.pairs")).alias("line"))
 
 
 def nearest_region(lines: DataFrame, key: str, boundaries: DataFrame, centroids: DataFrame) -> DataFrame:

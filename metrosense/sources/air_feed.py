@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrosense.functions.timeparse import iso_instant
+from metrosense.session import spread
 from metrosense.schemas import AIR_PAYLOAD_SCHEMA, AIR_SITE_LIST_SCHEMA, JSON_OPTIONS
 
 
@@ -50,7 +51,7 @@ def air_readings(payloads: DataFrame) -> DataFrame:
     with the site's name and coordinates; ``since_raw``/``until_raw`` keep the
     original texts that form the observation id."""
     doc = F.from_json("body", AIR_PAYLOAD_SCHEMA, JSON_OPTIONS)
-    parsed = (payloads.select("payload_id", "site_id", "fetched_at", "body", doc.alias("doc"))
+    parsed = (spread(payloads).select("payload_id", "site_id", "fetched_at", "body", doc.alias("doc"))
               .where(_payload_reason().isNull()))
     rows = parsed.select("payload_id", "site_id", "fetched_at",
                          F.col("doc.siteName").alias("site_name"),

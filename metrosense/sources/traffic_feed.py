@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from metrosense.functions.geo import line_from_json
 from metrosense.functions.timeparse import iso_local
+from metrosense.session import spread
 from metrosense.schemas import JSON_OPTIONS, TRAFFIC_PAYLOAD_SCHEMA
 
 
@@ -24,7 +25,7 @@ def _parsed(payloads: DataFrame) -> DataFrame:
 def traffic_features(payloads: DataFrame) -> DataFrame:
     """One row per feature of every readable collection, with 0-based
     ``position``; the line is kept only for LineString geometry."""
-    feats = (_parsed(payloads).where(_payload_reason().isNull())
+    feats = (_parsed(spread(payloads)).where(_payload_reason().isNull())
              .select("payload_id", "fetched_at", F.posexplode("doc.features").alias("position", "f")))
     p = F.col("f.properties")
     gtype = F.col("f.geometry.type")
