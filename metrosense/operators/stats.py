@@ -93,7 +93,9 @@ def density_curve(df: DataFrame, column: str, bins: int = 30, points: int = 200)
     spark = df.sparkSession
     b = _scalar_bounds(df, column)
     schema = "point int, x double, density double, scaled double"
-    if b is None or b["n"] < 2 or not b["s"]:
+    # A constant column has zero deviation; test it exactly (min = max), since
+    # the computed deviation may carry rounding noise.
+    if b is None or b["n"] < 2 or b["lo"] == b["hi"] or not b["s"]:
         return spark.createDataFrame([], schema)
     n, lo, hi, s = int(b["n"]), float(b["lo"]), float(b["hi"]), float(b["s"])
     h = s * n ** (-0.2)
@@ -134,13 +136,18 @@ def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataF
     aggs = []
     for k, (a, b) in enumerate(pairs):
         x, y = F.col(a).cast("double"), F.col(b).cast("double")
+        both = x.isNotNull() & y.isNotNull()
         aggs += [F.regr_count(y, x).alias(f"n{k}"), F.regr_sxy(y, x).alias(f"sxy{k}"),
-                 F.regr_sxx(y, x).alias(f"sxx{k}"), F.regr_syy(y, x).alias(f"syy{k}")]
+                 F.regr_sxx(y, x).alias(f"sxx{k}"), F.regr_syy(y, x).alias(f"syy{k}"),
+                 # Constancy is tested exactly on the pair's complete rows.
+                 (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias(f"vx{k}"),
+                 (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias(f"vy{k}")]
     wide = df.agg(*aggs)
     rows = []
     for k, (a, b) in enumerate(pairs):
         den = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        corr = F.when((F.col(f"n{k}") >= 2) & (den > 0), F.col(f"sxy{k}") / den)
+        varies = F.coalesce(F.col(f"vx{k}") & F.col(f"vy{k}"), F.lit(False))
+        corr = F.when((F.col(f"n{k}") >= 2) & varies & (den > 0), F.col(f"sxy{k}") / den)
         for ca, cb in {(a, b), (b, a)}:
             rows.append(F.struct(F.lit(ca).alias("col_a"), F.lit(cb).alias("col_b"), corr.alias("corr"),
                                  F.col(f"n{k}").alias("n_pairs")))
@@ -200,8 +207,9 @@ def calibration_line(pred: DataFrame, actual: str = "avg_pm25", predicted: str =
     y, p = F.col(actual), F.col(predicted)
     g = pred.agg(F.regr_sxy(p, y).alias("sxy"), F.regr_sxx(p, y).alias("sxx"), F.regr_avgx(p, y).alias("mx"),
                  F.regr_avgy(p, y).alias("my"), F.min(y).alias("actual_min"), F.max(y).alias("actual_max"),
+                 F.min(F.when(p.isNotNull(), y)).alias("ymin"), F.max(F.when(p.isNotNull(), y)).alias("ymax"),
                  F.count(F.lit(1)).alias("n"))
-    slope = F.when(F.col("sxx") > 0, F.col("sxy") / F.col("sxx"))
+    slope = F.when((F.col("sxx") > 0) & (F.col("ymin") < F.col("ymax")), F.col("sxy") / F.col("sxx"))
     return g.select(slope.alias("slope"), (F.col("my") - slope * F.col("mx")).alias("intercept"),
                     "actual_min", "actual_max", "n")
 

@@ -163,9 +163,10 @@ def backfill_site_metadata(air: DataFrame, site_names: DataFrame) -> tuple[DataF
     names = site_names.select(F.col("site_id").alias("_cid"), F.col("site_name").alias("_cname"),
                               F.lit(True).alias("_known"))
     j = air.withColumn("_cid", F.when(missing, cand)).join(names, "_cid", "left")
-    known = missing & F.col("_known").isNotNull()
-    fixed = (j.withColumn("site_id", F.when(known, F.col("_cid")).otherwise(F.col("site_id")))
-             .withColumn("site_name", F.when(known, F.col("_cname")).otherwise(F.col("site_name"))))
+    # The flag is fixed before either column changes.
+    j = j.withColumn("_fix", F.col("_cid").isNotNull() & F.col("_known").isNotNull())
+    fixed = (j.withColumn("site_id", F.when(F.col("_fix"), F.col("_cid")).otherwise(F.col("site_id")))
+             .withColumn("site_name", F.when(F.col("_fix"), F.col("_cname")).otherwise(F.col("site_name"))))
     repaired = fixed.select(*air.columns)
     errors = (j.where(F.col("_cid").isNotNull() & F.col("_known").isNull())
               .select("obs_id", F.col("_cid").alias("candidate_site_id")))
