@@ -67,3 +67,44 @@ def station_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
 def map_marker_layer(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.marker_layer(air_station_report(spark, base_dir), weather_station_report(spark, base_dir),
                                 profile_frame(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the default parameters (local May 2024).
+
+def _reference_sql():
+    from metrosense.jobs.air import PM25_SUMMARY_SQL
+    from metrosense.jobs.weather import WEATHER_STATIONS_SQL, WEATHER_SUMMARY_SQL
+    box = "latitude BETWEEN -38.1 AND -37.5 AND longitude BETWEEN 144.5 AND 145.5"
+    air_report = f"""
+SELECT s.site_id, s.site_name, s.latitude, s.longitude, DATE '2024-05-01' AS period_start,
+       p.avg_pm25, p.max_pm25, p.min_pm25
+FROM (SELECT DISTINCT site_id, site_name, latitude, longitude FROM air_docs
+      WHERE site_id IS NOT NULL AND site_name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL) s
+LEFT JOIN ({PM25_SUMMARY_SQL}) p ON p.site_id = s.site_id
+WHERE {box}
+"""
+    weather_report = f"""
+SELECT s.wmo, s.name, s.latitude, s.longitude, w.period_start, w.period_end, w.avg_temperature,
+       w.max_temperature, w.min_temperature, w.avg_wind_speed_kmh, w.max_wind_speed_kmh, w.min_wind_speed_kmh
+FROM ({WEATHER_STATIONS_SQL}) s LEFT JOIN ({WEATHER_SUMMARY_SQL}) w ON w.wmo = s.wmo
+WHERE {box}
+"""
+    comparison = f"""
+WITH ws AS (SELECT * FROM (VALUES (80001), (80002)) t(wmo)),
+am AS (SELECT DISTINCT site_id FROM air_docs
+       WHERE site_id IS NOT NULL AND site_name IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+       ORDER BY site_id LIMIT 2)
+SELECT 'weather' AS kind, CAST(ws.wmo AS VARCHAR) AS station_id, 'weather:' || CAST(ws.wmo AS VARCHAR) AS label,
+       TIMESTAMP '2024-05-01 00:00:00' AS period_start, TIMESTAMP '2024-05-31 23:59:59' AS period_end,
+       w.avg_temperature, w.max_temperature, w.min_temperature, w.avg_wind_speed_kmh, w.max_wind_speed_kmh,
+       w.min_wind_speed_kmh, NULL::DOUBLE AS avg_pm25, NULL::DOUBLE AS max_pm25, NULL::DOUBLE AS min_pm25
+FROM ws LEFT JOIN ({WEATHER_SUMMARY_SQL}) w ON w.wmo = ws.wmo
+UNION ALL
+SELECT 'air', am.site_id, 'air:' || am.site_id, TIMESTAMP '2024-05-01 00:00:00', TIMESTAMP '2024-05-31 23:59:59',
+       NULL, NULL, NULL, NULL, NULL, NULL, p.avg_pm25, p.max_pm25, p.min_pm25
+FROM am LEFT JOIN ({PM25_SUMMARY_SQL}) p ON p.site_id = am.site_id
+"""
+    return air_report, weather_report, comparison
+
+
+AIR_STATION_REPORT_SQL, WEATHER_STATION_REPORT_SQL, STATION_COMPARISON_SQL = _reference_sql()

@@ -50,3 +50,24 @@ def attach_station_stats(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attach_vehicle_census(spark: SparkSession, base_dir: str) -> DataFrame:
     return rj.attach_vehicle_census(region_boundaries(spark, base_dir), vehicle_census(spark, base_dir))
+
+
+# Reference SQL (DuckDB) for the default parameters.
+
+VEHICLE_CENSUS_SQL = """
+WITH r AS (SELECT record_id, trim(json_extract_string(body, '$." sa2_code_2021"')) AS sa2_code,
+                  TRY_CAST(json_extract(body, '$." total_dwellings"') AS INTEGER) AS total_dwellings,
+                  TRY_CAST(json_extract(body, '$.num_mot_veh_per_dwg_tot_dwgs') AS INTEGER)
+                    AS num_mot_veh_per_dwg_tot_dwgs
+           FROM census_records),
+k AS (SELECT *, row_number() OVER (PARTITION BY sa2_code ORDER BY record_id DESC) AS rn
+      FROM r WHERE sa2_code IS NOT NULL AND sa2_code <> '')
+SELECT sa2_code, total_dwellings, num_mot_veh_per_dwg_tot_dwgs FROM k WHERE rn = 1
+"""
+
+ATTACH_VEHICLE_CENSUS_SQL = f"""
+SELECT g.sa2_code21, g.sa2_name21, c.total_dwellings AS Total_Dwellings,
+       CAST(c.num_mot_veh_per_dwg_tot_dwgs AS DOUBLE) AS num_mot_veh_per_dwg_tot_dwgs
+FROM sa2_regions g LEFT JOIN ({VEHICLE_CENSUS_SQL}) c ON c.sa2_code = g.sa2_code21
+WHERE g.ste_name21 = 'Victoria'
+"""

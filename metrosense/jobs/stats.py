@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from metrosense.jobs.profile import profile_frame
 from metrosense.operators import filters, stations, stats
+from metrosense.schemas import WEATHER_FIELDS
 from metrosense.session import materialize
 from metrosense.sources.tables import read_table
 
@@ -67,3 +68,42 @@ def station_clusters(spark: SparkSession, base_dir: str, k: int = 3) -> DataFram
     return (labelled.join(F.broadcast(table), "cluster", "left")
             .select("wmo", "name", "latitude", "longitude", F.col("cluster").cast("int").alias("cluster"),
                     "centre_lat", "centre_lon"))
+
+
+# Reference SQL (DuckDB) for the default parameters.
+
+_STORED_WEATHER_TYPES = [("obs_id", "string")] + [
+    (n, "string" if n in ("local_date_time_full", "aifstime_utc", "rain_trace")
+     else ("string" if k.startswith("timestamp") else k)) for n, k in WEATHER_FIELDS
+] + [("precise_lat", "double"), ("precise_lon", "double")]
+
+
+def _profile_select(name: str, kind: str) -> str:
+    if kind in ("int", "double"):
+        c = f"CAST({name} AS DOUBLE)"
+        return (f"SELECT '{name}' AS \"column\", '{kind}' AS spark_type, count({name}) AS non_null, avg({c}) AS mean, "
+                f"CASE WHEN count({name}) >= 2 THEN stddev_samp({c}) END AS std, min({c}) AS min, "
+                f"quantile_cont({c}, 0.25) AS p25, quantile_cont({c}, 0.5) AS p50, quantile_cont({c}, 0.75) AS p75, "
+                f"max({c}) AS max FROM weather_docs")
+    return (f"SELECT '{name}' AS \"column\", '{kind}' AS spark_type, count({name}) AS non_null, NULL::DOUBLE AS mean, "
+            "NULL::DOUBLE AS std, NULL::DOUBLE AS min, NULL::DOUBLE AS p25, NULL::DOUBLE AS p50, "
+            "NULL::DOUBLE AS p75, NULL::DOUBLE AS max FROM weather_docs")
+
+
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(_profile_select(n, k) for n, k in _STORED_WEATHER_TYPES)
+
+VALUE_HISTOGRAM_SQL = """
+WITH v AS (SELECT CAST(air_temp AS DOUBLE) AS x FROM weather_docs WHERE air_temp IS NOT NULL),
+b0 AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+b AS (SELECT CASE WHEN lo = hi THEN lo - 0.5 ELSE lo END AS lo, CASE WHEN lo = hi THEN hi + 0.5 ELSE hi END AS hi
+      FROM b0 WHERE lo IS NOT NULL),
+w AS (SELECT lo, hi, (hi - lo) / 30 AS width FROM b),
+k0 AS (SELECT x, lo, hi, width, least(greatest(CAST(floor((x - lo) / width) AS INTEGER) + 1, 1), 30) AS k FROM v, w),
+k1 AS (SELECT CASE WHEN x < lo + (k - 1) * width AND k > 1 THEN k - 1
+                   WHEN x >= lo + k * width AND k < 30 THEN k + 1 ELSE k END AS bin FROM k0),
+c AS (SELECT bin, count(*) AS n FROM k1 GROUP BY bin),
+g AS (SELECT CAST(range AS INTEGER) AS bin FROM range(1, 31))
+SELECT g.bin, w.lo + (g.bin - 1) * w.width AS lower,
+       CASE WHEN g.bin = 30 THEN w.hi ELSE w.lo + g.bin * w.width END AS upper, coalesce(c.n, 0) AS count
+FROM g CROSS JOIN w LEFT JOIN c ON c.bin = g.bin
+"""
