@@ -23,9 +23,16 @@ def first_arrivals(candidates: DataFrame, key: str, order: list[str], values: li
 
 
 def absent_from(rows: DataFrame, existing_keys: DataFrame, key: str) -> DataFrame:
-    """Rows whose key the store does not hold (left anti join on the key
-    column only, so the store's other columns are never read)."""
-    return rows.join(existing_keys.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+    """Rows whose key the store does not hold.
+
+    The store's key column is the large side. It is first semi-joined with the
+    batch's keys, the small side, which AQE can broadcast once its size is
+    known, so the stored keys are streamed past it rather than shuffled; only
+    the matches meet the batch in the anti join. Only the key column of the
+    store is ever read."""
+    stored = existing_keys.select(key).where(F.col(key).isNotNull())
+    seen = stored.join(rows.select(key), key, "left_semi")
+    return rows.join(seen, key, "left_anti")
 
 
 class ObservationStore:
