@@ -12,7 +12,7 @@ from metrosense.operators.store import ObservationStore, append_rejects
 from metrosense.plans import harvest as hv
 from metrosense.schemas import AIR_COLUMNS, AIR_PAYLOADS, TRAFFIC_COLUMNS, TRAFFIC_PAYLOADS, WEATHER_PAYLOADS, \
     WEATHER_STORE_COLUMNS
-from metrosense.session import new_run_dir
+from metrosense.session import materialize, new_run_dir
 from metrosense.sources.air_feed import air_site_names
 from metrosense.sources.tables import read_table
 from metrosense.streaming.harvest import payload_stream, start_harvest
@@ -26,7 +26,7 @@ def weather_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "weather-harvest")
     store = _store(spark, run, hv.WEATHER_STORE_SCHEMA, read_table(spark, base_dir, "weather_docs"))
     new, rejects = hv.weather_load_plan(read_table(spark, base_dir, "weather_payloads"),
-                                        read_table(spark, base_dir, "station_lines"), store.keys())
+                                        read_table(spark, base_dir, "station_lines"), store.keys(), materialize)
     store.append(new, hv.weather_date(new))
     append_rejects(rejects, f"{run}/rejects")
     return store.appended().select(*WEATHER_STORE_COLUMNS)
@@ -35,7 +35,7 @@ def weather_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def air_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "air-harvest")
     store = _store(spark, run, hv.AIR_STORE_SCHEMA, read_table(spark, base_dir, "air_docs"))
-    new, rejects = hv.air_load_plan(read_table(spark, base_dir, "air_payloads"), store.keys())
+    new, rejects = hv.air_load_plan(read_table(spark, base_dir, "air_payloads"), store.keys(), materialize)
     store.append(new, hv.air_date(new))
     append_rejects(rejects, f"{run}/rejects")
     return store.appended().select(*AIR_COLUMNS)
@@ -44,7 +44,7 @@ def air_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def traffic_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "traffic-harvest")
     store = _store(spark, run, hv.TRAFFIC_STORE_SCHEMA, read_table(spark, base_dir, "traffic_docs"))
-    new, rejects = hv.traffic_load_plan(read_table(spark, base_dir, "traffic_payloads"), store.keys())
+    new, rejects = hv.traffic_load_plan(read_table(spark, base_dir, "traffic_payloads"), store.keys(), materialize)
     store.append(new, hv.traffic_date(new))
     append_rejects(rejects, f"{run}/rejects")
     return store.appended().select(*TRAFFIC_COLUMNS)
@@ -62,18 +62,20 @@ def _stream(spark, base_dir, table, schema, plan, store_schema, base_table, date
 
 def weather_harvest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     register = read_table(spark, base_dir, "station_lines")
-    plan = lambda batch, keys: hv.weather_load_plan(batch, register, keys)
+    plan = lambda batch, keys: hv.weather_load_plan(batch, register, keys, materialize)
     return _stream(spark, base_dir, "weather_payloads", WEATHER_PAYLOADS, plan, hv.WEATHER_STORE_SCHEMA,
                    "weather_docs", hv.weather_date, WEATHER_STORE_COLUMNS)
 
 
 def air_harvest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stream(spark, base_dir, "air_payloads", AIR_PAYLOADS, hv.air_load_plan, hv.AIR_STORE_SCHEMA,
+    plan = lambda batch, keys: hv.air_load_plan(batch, keys, materialize)
+    return _stream(spark, base_dir, "air_payloads", AIR_PAYLOADS, plan, hv.AIR_STORE_SCHEMA,
                    "air_docs", hv.air_date, AIR_COLUMNS)
 
 
 def traffic_harvest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _stream(spark, base_dir, "traffic_payloads", TRAFFIC_PAYLOADS, hv.traffic_load_plan,
+    plan = lambda batch, keys: hv.traffic_load_plan(batch, keys, materialize)
+    return _stream(spark, base_dir, "traffic_payloads", TRAFFIC_PAYLOADS, plan,
                    hv.TRAFFIC_STORE_SCHEMA, "traffic_docs", hv.traffic_date, TRAFFIC_COLUMNS)
 
 

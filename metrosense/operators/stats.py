@@ -130,28 +130,32 @@ def column_quantiles_approx(df: DataFrame, columns: list[str], quantiles=(0.25,
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns on
     pairwise-complete rows; null when fewer than two rows or a constant
-    column. One aggregation computes every pair's co-moments."""
+    column. One aggregation pass computes every pair's co-moments (Welford
+    style, so large offsets such as station numbers keep their precision);
+    constancy is tested exactly, as min < max on the pair's complete rows.
+
+    The aggregates are written as SQL text: with hundreds of pairs this keeps
+    plan construction to one call per aggregate."""
     cols = columns or numeric_columns(df)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     aggs = []
     for k, (a, b) in enumerate(pairs):
-        x, y = F.col(a).cast("double"), F.col(b).cast("double")
-        both = x.isNotNull() & y.isNotNull()
-        aggs += [F.regr_count(y, x).alias(f"n{k}"), F.regr_sxy(y, x).alias(f"sxy{k}"),
-                 F.regr_sxx(y, x).alias(f"sxx{k}"), F.regr_syy(y, x).alias(f"syy{k}"),
-                 # Constancy is tested exactly on the pair's complete rows.
-                 (F.min(F.when(both, x)) < F.max(F.when(both, x))).alias(f"vx{k}"),
-                 (F.min(F.when(both, y)) < F.max(F.when(both, y))).alias(f"vy{k}")]
-    wide = df.agg(*aggs)
+        x, y = f"CAST(`{a}` AS DOUBLE)", f"CAST(`{b}` AS DOUBLE)"
+        both = f"({x} IS NOT NULL AND {y} IS NOT NULL)"
+        aggs.append(
+            f"named_struct('n', regr_count({y}, {x}), 'sxy', regr_sxy({y}, {x}), 'sxx', regr_sxx({y}, {x}), "
+            f"'syy', regr_syy({y}, {x}), "
+            f"'vx', min(IF({both}, {x}, NULL)) < max(IF({both}, {x}, NULL)), "
+            f"'vy', min(IF({both}, {y}, NULL)) < max(IF({both}, {y}, NULL))) AS p{k}")
+    wide = df.agg(*[F.expr(e) for e in aggs])
     rows = []
     for k, (a, b) in enumerate(pairs):
-        den = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        varies = F.coalesce(F.col(f"vx{k}") & F.col(f"vy{k}"), F.lit(False))
-        corr = F.when((F.col(f"n{k}") >= 2) & varies & (den > 0), F.col(f"sxy{k}") / den)
-        for ca, cb in {(a, b), (b, a)}:
-            rows.append(F.struct(F.lit(ca).alias("col_a"), F.lit(cb).alias("col_b"), corr.alias("corr"),
-                                 F.col(f"n{k}").alias("n_pairs")))
-    return wide.select(F.inline(F.array(*rows)))
+        p = f"p{k}"
+        corr = (f"IF({p}.n >= 2 AND coalesce({p}.vx AND {p}.vy, false) AND sqrt({p}.sxx * {p}.syy) > 0, "
+                f"{p}.sxy / sqrt({p}.sxx * {p}.syy), CAST(NULL AS DOUBLE))")
+        for ca, cb in sorted({(a, b), (b, a)}):
+            rows.append(f"named_struct('col_a', '{ca}', 'col_b', '{cb}', 'corr', {corr}, 'n_pairs', {p}.n)")
+    return wide.select(F.expr(f"inline(array({', '.join(rows)}))"))
 
 
 @dataclass(frozen=True)

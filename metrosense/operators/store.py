@@ -61,9 +61,12 @@ class ObservationStore:
         return self.base.select(self.key).unionByName(appended)
 
     def append(self, rows: DataFrame, date: Column) -> None:
+        """Append rows partitioned by date. The rebalance hint lets AQE gather
+        each date into few output tasks (few files per date folder) while
+        still splitting a date that holds a large share of the batch."""
         cols = [f.name for f in self.schema.fields if f.name != self.date_column]
-        (rows.select(*cols, date.alias(self.date_column)).write.mode("append")
-         .partitionBy(self.date_column).parquet(self.path))
+        out = rows.select(*cols, date.alias(self.date_column)).hint("rebalance", self.date_column)
+        out.write.mode("append").partitionBy(self.date_column).parquet(self.path)
 
 
 def append_rejects(rejects: DataFrame, path: str) -> None:

@@ -2,7 +2,10 @@
 
 Each ``*_load_plan`` is a pure function of a batch of payloads and the
 store's existing keys; it returns the rows to append and the rejects (with a
-reason). The batch jobs and the streaming jobs share these plans, so a stream
+reason). The deduplicated candidates are used twice (their keys probe the
+store, then the survivors are appended); ``stage`` lets the caller
+materialise them once, e.g. with a reliable checkpoint, so payloads are
+parsed once. The batch jobs and the streaming jobs share these plans, so a stream
 read in one micro-batch equals the batch load."""
 
 from __future__ import annotations
@@ -59,8 +62,12 @@ def weather_date(rows: DataFrame) -> Column:
                       local_wall_clock(F.col("aifstime_utc"), "UTC").cast("date"))
 
 
+def _identity(df: DataFrame) -> DataFrame:
+    return df
+
+
 def weather_load_plan(payloads: DataFrame, register_lines: DataFrame,
-                      existing_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+                      existing_keys: DataFrame, stage=_identity) -> tuple[DataFrame, DataFrame]:
     recs = weather_records(payloads, keep_raw=True)
     reason = (F.when(F.col("wmo").isNull(), F.lit("null wmo"))
               .when(F.col("aifstime_utc").isNull(), F.lit("unparseable aifstime_utc")))
@@ -70,7 +77,7 @@ def weather_load_plan(payloads: DataFrame, register_lines: DataFrame,
     good = recs.where(reason.isNull()).withColumn(
         "obs_id", F.concat(F.col("wmo").cast("string"), F.lit("--"), F.col("aifstime_raw")))
     values = [n for n, _ in WEATHER_FIELDS]
-    first = first_arrivals(good, "obs_id", ["fetched_at", "payload_id", "position"], values)
+    first = stage(first_arrivals(good, "obs_id", ["fetched_at", "payload_id", "position"], values))
     new = absent_from(first, existing_keys, "obs_id")
     # The register is a bounded reference table (one row per station).
     reg = station_register(register_lines).select("wmo", F.col("lat").alias("precise_lat"),
@@ -86,7 +93,7 @@ def air_date(rows: DataFrame) -> Column:
     return local_wall_clock(F.col("since"), "UTC").cast("date")
 
 
-def air_load_plan(payloads: DataFrame, existing_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def air_load_plan(payloads: DataFrame, existing_keys: DataFrame, stage=_identity) -> tuple[DataFrame, DataFrame]:
     readings = air_readings(payloads)
     bad_time = F.when(F.col("since").isNull() | F.col("until").isNull(), F.lit("unparseable since or until"))
     with_reading = readings.select("payload_id").distinct()
@@ -99,7 +106,7 @@ def air_load_plan(payloads: DataFrame, existing_keys: DataFrame) -> tuple[DataFr
                .unionByName(no_reading).unionByName(_rejects(readings, bad_time)))
     good = readings.where(bad_time.isNull())
     values = [c for c in AIR_COLUMNS if c != "obs_id"]
-    first = first_arrivals(good, "obs_id", ["fetched_at", "payload_id"], values)
+    first = stage(first_arrivals(good, "obs_id", ["fetched_at", "payload_id"], values))
     new = absent_from(first, existing_keys, "obs_id").select(*AIR_COLUMNS)
     return new, rejects
 
@@ -110,7 +117,8 @@ def traffic_date(rows: DataFrame) -> Column:
     return F.col("publishedTime").cast("date")
 
 
-def traffic_load_plan(payloads: DataFrame, existing_keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+def traffic_load_plan(payloads: DataFrame, existing_keys: DataFrame,
+                      stage=_identity) -> tuple[DataFrame, DataFrame]:
     feats = traffic_features(payloads)
     reason = (F.when(F.col("id").isNull(), F.lit("null id"))
               .when(F.col("published_raw").isNull(), F.lit("null publishedTime"))
@@ -119,7 +127,7 @@ def traffic_load_plan(payloads: DataFrame, existing_keys: DataFrame) -> tuple[Da
                .unionByName(_rejects(feats, reason, F.col("position"))))
     good = feats.where(reason.isNull())
     values = [c for c in TRAFFIC_COLUMNS if c != "obs_id"]
-    first = first_arrivals(good, "obs_id", ["fetched_at", "payload_id", "position"], values)
+    first = stage(first_arrivals(good, "obs_id", ["fetched_at", "payload_id", "position"], values))
     new = absent_from(first, existing_keys, "obs_id").select(*TRAFFIC_COLUMNS)
     return new, rejects
 
