@@ -115,6 +115,7 @@ def test_current_pm25_reading_rules(spark):
 
 
 def test_site_names_latest_list_wins(spark):
+    # Made-up site lists, the last one truncated.
     lists = spark.createDataFrame([
         (1, datetime(2024, 1, 1), json.dumps({"records": [{"siteID": "a", "siteName": "Old"}, {"siteID": "b", "siteName": "B"}]})),
         (2, datetime(2024, 2, 1), json.dumps({"records": [{"siteID": "a", "siteName": "NEW "}]})),
@@ -125,6 +126,7 @@ def test_site_names_latest_list_wins(spark):
 
 
 def test_traffic_features(spark):
+    # Made-up feed features: no id, a Point, a repeat, an unparseable time; one truncated body.
     line = {"type": "LineString", "coordinates": [[144.9, -37.8], [144.91, -37.81]]}
     feat = lambda fid, geom, t="2024-05-01T08:00:00": {"type": "Feature", "properties": {
         "id": fid, "freewayName": "Made Up Fwy", "segmentName": "A to B", "publishedTime": t,
@@ -143,6 +145,7 @@ def test_traffic_features(spark):
 
 
 def test_vehicle_census_last_record_wins(spark):
+    # Made-up census records: a repeated code (with a leading space) and a blank code.
     recs = spark.createDataFrame([
         (1, json.dumps({" sa2_code_2021": "200001", " total_dwellings": 10, "num_mot_veh_per_dwg_tot_dwgs": 7})),
         (2, json.dumps({" sa2_code_2021": " 200001", " total_dwellings": None, "num_mot_veh_per_dwg_tot_dwgs": 9})),

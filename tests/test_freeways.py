@@ -25,6 +25,7 @@ def test_name_match_whole_words(spark):
 
 
 def test_top_k_ties_by_name(spark):
+    # Made-up freeway names and counts for the test.
     rows = []
     for name, n in [("B Fwy", 3), ("A Fwy", 3), ("C Fwy", 2), ("D Fwy", 1)]:
         rows += [(f"{name}{i}", name, "s", "2024-05-01T00:00:00", "c", 1, 1, 0.0, None) for i in range(n)]
@@ -34,6 +35,7 @@ def test_top_k_ties_by_name(spark):
 
 
 def test_peak_ties_and_empty_period(spark):
+    # Made-up observations: tied peaks, a null index, an unparseable time.
     line = ("LineString", "[[144.9, -37.8], [144.91, -37.81]]")
     rows = [("b---1", "M Fwy", "seg b", "2024-05-02T00:00:00", "c", 50, 1, 2.0, line),
             ("a---1", "M Fwy", "seg a", "2024-05-02T00:00:00", "c", 60, 1, 2.0, None),
