@@ -159,3 +159,21 @@ def text_range(text: Column, period: Period, fmt: str, widen: timedelta = timede
     lo = (b[0] - widen).strftime(fmt)
     hi = (b[1] + widen).strftime(fmt)
     return (text >= F.lit(lo)) & (text < F.lit(hi))
+
+
+def truncate_local(ts: Column, grain: str) -> Column:
+    """Zoneless timestamp truncated to ``hour``, ``day`` or ``month``.
+
+    Built from calendar parts rather than ``date_trunc``, which returns a
+    zoned timestamp and would read the wall-clock value in the session zone."""
+    y, m, d = F.year(ts), F.month(ts), F.dayofmonth(ts)
+    zero = F.lit(0)
+    if grain == "hour":
+        parts = [y, m, d, F.hour(ts), zero, zero]
+    elif grain == "day":
+        parts = [y, m, d, zero, zero, zero]
+    elif grain == "month":
+        parts = [y, m, F.lit(1), zero, zero, zero]
+    else:
+        raise ValueError(f"grain must be 'hour', 'day' or 'month', got {grain!r}")
+    return F.make_timestamp_ntz(*parts)

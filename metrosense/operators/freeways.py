@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from metrosense.functions.geo import line_from_json
-from metrosense.functions.periods import Period, in_local_period, text_range
+from metrosense.functions.periods import Period, in_local_period, text_range, truncate_local
 from metrosense.functions.text import key_of_name
 from metrosense.functions.timeparse import iso_local
 from metrosense.operators.filters import name_matches
@@ -93,7 +93,7 @@ def monthly_freeway_peaks(traffic: DataFrame) -> DataFrame:
     """Peak per freeway and local calendar month with any parseable row."""
     ts = iso_local(F.col("publishedTime"))
     rows = traffic.where(F.col("freewayName").isNotNull() & ts.isNotNull())
-    month = F.date_trunc("month", ts).cast("timestamp_ntz").alias("month_start")
+    month = truncate_local(ts, "month").alias("month_start")
     g = rows.groupBy("freewayName", month).agg(F.min(_peak_candidate(ts)).alias("peak"))
     return g.select("freewayName", "month_start", *_unpack_peak())
 
@@ -104,7 +104,7 @@ def congestion_period_series(traffic: DataFrame, grain: str = "hour") -> DataFra
     ts = iso_local(F.col("publishedTime"))
     rows = traffic.where(F.col("freewayName").isNotNull()).select(
         "freewayName", "congestionIndex", "actualTravelTime", ts.alias("ts")).where(F.col("ts").isNotNull())
-    g = rows.groupBy("freewayName", F.date_trunc(grain, "ts").cast("timestamp_ntz").alias("period_start"))
+    g = rows.groupBy("freewayName", truncate_local(F.col("ts"), grain).alias("period_start"))
     return g.agg(F.avg("congestionIndex").alias("avg_congestion_index"),
                  F.max("congestionIndex").alias("max_congestion_index"),
                  F.avg("actualTravelTime").alias("avg_travel_time"),

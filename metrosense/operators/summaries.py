@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrosense.functions.periods import (MELBOURNE, Period, in_local_period, in_zoned_period,
-                                          ntz_literal)
+                                          ntz_literal, truncate_local)
 from metrosense.functions.timeparse import compact_local, iso_instant
 
 GRAINS = ("hour", "day", "month")
@@ -68,20 +68,22 @@ def weather_period_series(docs: DataFrame, grain: str = "day") -> DataFrame:
     ts = compact_local(F.col("local_date_time_full"))
     rows = docs.where(F.col("wmo").isNotNull()).select("wmo", "air_temp", "wind_spd_kmh", ts.alias("ts"))
     rows = rows.where(F.col("ts").isNotNull())
-    g = rows.groupBy("wmo", F.date_trunc(_check_grain(grain), "ts").cast("timestamp_ntz").alias("period_start"))
+    g = rows.groupBy("wmo", truncate_local(F.col("ts"), _check_grain(grain)).alias("period_start"))
     return g.agg(*_weather_stats(F.lit(True)), F.count(F.lit(1)).alias("n_obs"))
 
 
 def local_wall_clock(instant: Column, zone: str = MELBOURNE) -> Column:
-    """A UTC instant as zoneless wall-clock time in ``zone``, whatever the
-    session zone."""
-    return F.convert_timezone(F.current_timezone(), F.lit(zone), instant.cast("timestamp_ntz"))
+    """An instant as zoneless wall-clock time in ``zone``, whatever the
+    session zone: the UTC wall clock is built from epoch microseconds (plain
+    arithmetic, no zone), then converted from UTC to ``zone``."""
+    utc_wall = F.timestamp_add("MICROSECOND", F.unix_micros(instant), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall)
 
 
 def pm25_period_series(air: DataFrame, grain: str = "day", zone: str = MELBOURNE) -> DataFrame:
     local = local_wall_clock(iso_instant(F.col("since")), zone)
     rows = air.where(F.col("site_id").isNotNull()).select("site_id", "averageValue", local.alias("ts"))
     rows = rows.where(F.col("ts").isNotNull())
-    g = rows.groupBy("site_id", F.date_trunc(_check_grain(grain), "ts").cast("timestamp_ntz").alias("period_start"))
+    g = rows.groupBy("site_id", truncate_local(F.col("ts"), _check_grain(grain)).alias("period_start"))
     return g.agg(F.avg("averageValue").alias("avg_pm25"), F.max("averageValue").alias("max_pm25"),
                  F.min("averageValue").alias("min_pm25"), F.count(F.lit(1)).alias("n_obs"))

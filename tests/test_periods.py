@@ -59,3 +59,15 @@ def test_period_filter_keeps_hour_zero_and_last_second(spark):
     hour0 = [r.obs_id for r in weather_period_filter(docs, Period(2024, 5, 7, 0)).collect()]
     assert hour0 == ["a"]
     assert len(weather_period_filter(docs, Period()).collect()) == 3
+
+
+def test_truncation_ignores_session_zone(spark):
+    from metrosense.functions.periods import truncate_local
+    df = spark.sql("SELECT timestamp_ntz'2024-10-06 02:30:00' AS ts")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Australia/Melbourne")
+    try:
+        row = df.select(*[truncate_local(F.col("ts"), g).alias(g) for g in ("hour", "day", "month")]).collect()[0]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert (row.hour, row.day, row.month) == (datetime(2024, 10, 6, 2), datetime(2024, 10, 6), datetime(2024, 10, 1))
