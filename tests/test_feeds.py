@@ -153,3 +153,45 @@ def test_vehicle_census_last_record_wins(spark):
     ], "record_id bigint, body string")
     got = [tuple(r) for r in vehicle_census(recs).collect()]
     assert got == [("200001", None, 9)]
+
+
+def _python_links(html):
+    from html.parser import HTMLParser
+
+    class Links(HTMLParser):
+        def __init__(self):
+            super().__init__()
+            self.hrefs, self.port, self.depth = [], set(), 0
+
+        def handle_starttag(self, tag, attrs):
+            a = dict(attrs)
+            if tag == "table" and (self.depth or a.get("id") == "tPORT"):
+                self.depth += 1
+            if tag == "a" and a.get("href") is not None:
+                self.hrefs.append(a["href"])
+                if self.depth:
+                    self.port.add(a["href"])
+
+        def handle_endtag(self, tag):
+            if tag == "table" and self.depth:
+                self.depth -= 1
+
+    p = Links()
+    p.feed(html)
+    kept = []
+    for h in p.hrefs:
+        if "/products/IDV" in h and h not in p.port and "products/" in h and ".shtml" in h[h.index("products/"):]:
+            start = h.index("products/") + len("products/")
+            kept.append("/fwo/" + h[start:h.rindex(".shtml")] + ".json")
+    return kept
+
+
+def test_feed_links_match_html_parser(spark, sf001, odd_dir):
+    from metrosense.sources.tables import read_table
+    for base in (sf001, odd_dir):
+        pages = read_table(spark, base, "index_pages")
+        got = {}
+        for r in station_feed_links(pages).orderBy("page_id", "position").collect():
+            got.setdefault(r.page_id, []).append(r.feed_path)
+        for page in pages.collect():
+            assert got.get(page.page_id, []) == _python_links(page.html), page.page_id
