@@ -26,7 +26,7 @@ def weather_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "weather-harvest")
     store = _store(spark, run, hv.WEATHER_STORE_SCHEMA, read_table(spark, base_dir, "weather_docs"))
     new, rejects = hv.weather_load_plan(read_table(spark, base_dir, "weather_payloads"),
-                                        read_table(spark, base_dir, "station_lines"), store.keys(), materialize)
+                                        read_table(spark, base_dir, "station_lines"), store.keys_for, materialize)
     store.append(new, hv.weather_date(new))
     append_rejects(rejects, f"{run}/rejects")
     return store.appended().select(*WEATHER_STORE_COLUMNS)
@@ -35,7 +35,7 @@ def weather_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def air_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "air-harvest")
     store = _store(spark, run, hv.AIR_STORE_SCHEMA, read_table(spark, base_dir, "air_docs"))
-    new, rejects = hv.air_load_plan(read_table(spark, base_dir, "air_payloads"), store.keys(), materialize)
+    new, rejects = hv.air_load_plan(read_table(spark, base_dir, "air_payloads"), store.keys_for, materialize)
     store.append(new, hv.air_date(new))
     append_rejects(rejects, f"{run}/rejects")
     return store.appended().select(*AIR_COLUMNS)
@@ -44,7 +44,7 @@ def air_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
 def traffic_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     run = new_run_dir(spark, "traffic-harvest")
     store = _store(spark, run, hv.TRAFFIC_STORE_SCHEMA, read_table(spark, base_dir, "traffic_docs"))
-    new, rejects = hv.traffic_load_plan(read_table(spark, base_dir, "traffic_payloads"), store.keys(), materialize)
+    new, rejects = hv.traffic_load_plan(read_table(spark, base_dir, "traffic_payloads"), store.keys_for, materialize)
     store.append(new, hv.traffic_date(new))
     append_rejects(rejects, f"{run}/rejects")
     return store.appended().select(*TRAFFIC_COLUMNS)

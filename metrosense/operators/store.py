@@ -54,12 +54,27 @@ class ObservationStore:
     def appended(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self.path)
 
-    def keys(self) -> DataFrame:
-        appended = self.appended().select(self.key)
+    def keys(self, dates: list | None = None) -> DataFrame:
+        """Stored keys; with ``dates``, only those date partitions of the
+        appended rows are read (partition pruning)."""
+        appended = self.appended()
+        if dates is not None:
+            appended = appended.where(F.col(self.date_column).isin(dates))
+        appended = appended.select(self.key)
         if self.base is None:
             return appended
         return self.base.select(self.key).unionByName(appended)
 
+    def keys_for(self, candidates: DataFrame, date: Column) -> DataFrame:
+        """Stored keys that could collide with ``candidates``.
+
+        The partition date is a function of the key, so a stored row with the
+        same key lies in a partition of one of the candidates' dates; only
+        those partitions are read. The dates of one batch are few, so the list
+        is collected."""
+        dates = [r[0] for r in candidates.select(date.alias("_d")).distinct().collect()]
+        return self.keys([d for d in dates if d is not None])
+
     def append(self, rows: DataFrame, date: Column) -> None:
         """Append rows partitioned by date. The rebalance hint lets AQE gather
         each date into few output tasks (few files per date folder) while

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from metrosense.functions.periods import MELBOURNE
 from metrosense.functions.timeparse import compact_local, compact_utc, iso_instant
 from metrosense.operators.store import absent_from, first_arrivals
 from metrosense.operators.summaries import local_wall_clock
@@ -57,15 +58,21 @@ def _rejects(df: DataFrame, reason: Column, position: Column | None = None) -> D
 # ------------------------------------------------------------------ weather
 
 def weather_date(rows: DataFrame) -> Column:
-    """Local date of a weather row (the UTC date when local time is missing)."""
-    return F.coalesce(F.col("local_date_time_full").cast("date"),
-                      local_wall_clock(F.col("aifstime_utc"), "UTC").cast("date"))
+    """Local (Melbourne) date of the observation's UTC time, which is part of
+    its key; so rows with the same key share a partition."""
+    return local_wall_clock(F.col("aifstime_utc"), MELBOURNE).cast("date")
 
 
 def _identity(df: DataFrame) -> DataFrame:
     return df
 
 
+def _store_keys(existing_keys, candidates: DataFrame, date: Column) -> DataFrame:
+    """``existing_keys`` is a keys frame, or a function of the candidates and
+    their partition date returning the keys that could collide."""
+    return existing_keys(candidates, date) if callable(existing_keys) else existing_keys
+
+
 def weather_load_plan(payloads: DataFrame, register_lines: DataFrame,
                       existing_keys: DataFrame, stage=_identity) -> tuple[DataFrame, DataFrame]:
     recs = weather_records(payloads, keep_raw=True)
@@ -78,7 +85,7 @@ def weather_load_plan(payloads: DataFrame, register_lines: DataFrame,
         "obs_id", F.concat(F.col("wmo").cast("string"), F.lit("--"), F.col("aifstime_raw")))
     values = [n for n, _ in WEATHER_FIELDS]
     first = stage(first_arrivals(good, "obs_id", ["fetched_at", "payload_id", "position"], values))
-    new = absent_from(first, existing_keys, "obs_id")
+    new = absent_from(first, _store_keys(existing_keys, first, weather_date(first)), "obs_id")
     # The register is a bounded reference table (one row per station).
     reg = station_register(register_lines).select("wmo", F.col("lat").alias("precise_lat"),
                                                   F.col("lon").alias("precise_lon"))
@@ -107,7 +114,7 @@ def air_load_plan(payloads: DataFrame, existing_keys: DataFrame, stage=_identity
     good = readings.where(bad_time.isNull())
     values = [c for c in AIR_COLUMNS if c != "obs_id"]
     first = stage(first_arrivals(good, "obs_id", ["fetched_at", "payload_id"], values))
-    new = absent_from(first, existing_keys, "obs_id").select(*AIR_COLUMNS)
+    new = absent_from(first, _store_keys(existing_keys, first, air_date(first)), "obs_id").select(*AIR_COLUMNS)
     return new, rejects
 
 
@@ -128,7 +135,7 @@ def traffic_load_plan(payloads: DataFrame, existing_keys: DataFrame,
     good = feats.where(reason.isNull())
     values = [c for c in TRAFFIC_COLUMNS if c != "obs_id"]
     first = stage(first_arrivals(good, "obs_id", ["fetched_at", "payload_id", "position"], values))
-    new = absent_from(first, existing_keys, "obs_id").select(*TRAFFIC_COLUMNS)
+    new = absent_from(first, _store_keys(existing_keys, first, traffic_date(first)), "obs_id").select(*TRAFFIC_COLUMNS)
     return new, rejects
 
 

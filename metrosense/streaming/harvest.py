@@ -16,7 +16,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from metrosense.operators.store import ObservationStore, append_rejects
 
-LoadPlan = Callable[[DataFrame, DataFrame], tuple[DataFrame, DataFrame]]
+# A load plan takes a batch of payloads and the store's keys (a frame, or a
+# function of the candidates and their partition date, see
+# ObservationStore.keys_for) and returns the rows to append and the rejects.
+LoadPlan = Callable[[DataFrame, object], tuple[DataFrame, DataFrame]]
 
 
 def payload_stream(spark: SparkSession, source_dir: str, schema: str, file_glob: str | None = None,
@@ -37,7 +40,7 @@ def start_harvest(stream: DataFrame, plan: LoadPlan, store: ObservationStore,
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            new, rejects = plan(batch, store.keys())
+            new, rejects = plan(batch, store.keys_for)
             store.append(new, date_of(new))
             append_rejects(rejects, rejects_path)
         finally:

@@ -113,3 +113,19 @@ def test_backfill_site_metadata(spark):
     assert got[f"{'9' * 36}--t1--t2"] == (None, None)
     assert got[f"{sid}--t3--t4"] == (sid, None)
     assert [r.obs_id for r in errors.collect()] == [f"{'9' * 36}--t1--t2"]
+
+
+def test_keys_for_reads_only_batch_dates(spark, scratch_dir):
+    store = ObservationStore(spark, os.path.join(scratch_dir, "pruned"), hv.TRAFFIC_STORE_SCHEMA)
+    new, _ = hv.traffic_load_plan(_payloads(spark), store.keys())
+    store.append(new, hv.traffic_date(new))
+    # Made-up candidate with a key already stored on 2024-05-01.
+    cand = spark.createDataFrame([("1---2024-05-01T10:00:00", datetime(2024, 5, 1, 10))],
+                                 "obs_id string, publishedTime timestamp_ntz")
+    keys = store.keys_for(cand, hv.traffic_date(cand))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    plan = keys._jdf.queryExecution().executedPlan().toString()
+    spark.conf.unset("spark.sql.maxMetadataStringLength")
+    assert "PartitionFilters: [isnotnull(obs_date" in plan and "2024-05-01" in plan
+    assert sorted(r.obs_id for r in keys.collect()) == ["1---2024-05-01T10:00:00", "2---2024-05-01T10:00:00"]
+    assert store.keys_for(cand.where("false"), hv.traffic_date(cand)).count() == 0
