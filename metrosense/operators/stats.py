@@ -194,10 +194,13 @@ def fit_least_squares(df: DataFrame, features: list[str], target: str) -> Linear
 
 
 def predict(df: DataFrame, fit: LinearFit, name: str = "prediction") -> DataFrame:
+    """Adds the fitted values; the fit (intercept and coefficients) travels
+    with the result as the column's metadata."""
     expr = F.lit(fit.intercept)
     for f, c in zip(fit.features, fit.coefficients):
         expr = expr + F.lit(c) * F.col(f).cast("double")
-    return df.withColumn(name, expr)
+    meta = {"intercept": fit.intercept, "coefficients": dict(zip(fit.features, fit.coefficients)), "n": fit.n}
+    return df.withColumn(name, expr.alias(name, metadata=meta))
 
 
 def coefficients_frame(df: DataFrame, fit: LinearFit) -> DataFrame:

@@ -98,3 +98,10 @@ def test_kmeans_is_a_fixed_point(spark):
     for r in rows:
         d = [(r.latitude - cx) ** 2 + (r.longitude - cy) ** 2 for cx, cy in centres]
         assert r.cluster == int(np.argmin(d))
+
+
+def test_prediction_carries_the_fit(spark):
+    df = spark.createDataFrame([(1.0, 2.0), (2.0, 4.1), (3.0, 5.9)], "x double, y double")
+    fit = stats.fit_least_squares(df, ["x"], "y")
+    meta = stats.predict(df, fit, "p").schema["p"].metadata
+    assert meta["intercept"] == pytest.approx(fit.intercept) and meta["coefficients"]["x"] == pytest.approx(fit.coefficients[0])
