@@ -121,33 +121,62 @@ def nearest_station(points: DataFrame, keys: list[str], lat: str, lon: str,
 
 # ----------------------------------------------------------------- regions
 
+SAMPLE_POINTS = 16
+
+
+def _sample(points: Column, k: int = SAMPLE_POINTS) -> Column:
+    """At most about ``k`` points of an array, evenly strided."""
+    stride = F.greatest(F.lit(1), F.ceil(F.size(points) / k).cast("int"))
+    return F.filter(points, lambda p, i: i % stride == 0)
+
+
 def _line_prep(lines: DataFrame, key: str) -> DataFrame:
     xs = F.transform(F.col("line"), lambda p: p["x"])
     ys = F.transform(F.col("line"), lambda p: p["y"])
     return lines.where(F.col("line").isNotNull() & (F.size("line") > 0)).select(
         key, "line", F.array_min(xs).alias("l_minx"), F.array_max(xs).alias("l_maxx"),
         F.array_min(ys).alias("l_miny"), F.array_max(ys).alias("l_maxy"),
-        F.col("line")[0]["x"].alias("fx"), F.col("line")[0]["y"].alias("fy"))
+        F.col("line")[0]["x"].alias("fx"), F.col("line")[0]["y"].alias("fy"),
+        _sample(F.col("line")).alias("l_sample"))
 
 
 def _cells(lo: Column, hi: Column, g: float) -> Column:
     return F.sequence(F.floor(lo / g).cast("int"), F.floor(hi / g).cast("int"))
 
 
+def _bbox_gap(ax0, ax1, ay0, ay1, bx0, bx1, by0, by1) -> Column:
+    """Planar distance between two boxes (0 when they overlap)."""
+    dx = F.greatest(F.lit(0.0), bx0 - ax1, ax0 - bx1)
+    dy = F.greatest(F.lit(0.0), by0 - ay1, ay0 - by1)
+    return F.hypot(dx, dy)
+
+
 def line_region_distances(pairs: DataFrame, edges: DataFrame, key: str) -> DataFrame:
     """Exact planar distance for candidate (line, region) pairs.
 
-    Each pair meets its region's edges one row per edge; per edge the
-    line's segments are scanned with array functions. The distance is 0 when
-    a segment touches or crosses an edge, or when the line's first vertex is
-    inside the area by the even-odd rule (then, with no crossing, the whole
-    line is inside)."""
+    ``pairs`` carries the line, its box, its first vertex and ``bound``, an
+    upper bound on the line's distance to its nearest region. Each pair meets
+    its region's edges one row per edge, and only two kinds of edge do any
+    work: edges within ``bound`` of the line's box (only they can hold the
+    winning distance; each scans the line's segments with array functions),
+    and edges crossing the horizontal through the first vertex (they decide
+    the even-odd inside test). The distance is 0 when a segment touches or
+    crosses an edge, or when the first vertex is inside (then, with no
+    crossing, the whole line is). A region farther than ``bound`` may get a
+    larger distance than its true one, but it cannot win."""
     j = pairs.join(edges, "sa2_code21")
+    e = F.col("e")
+    near = _bbox_gap(F.col("l_minx"), F.col("l_maxx"), F.col("l_miny"), F.col("l_maxy"),
+                     F.least(e["ax"], e["bx"]), F.greatest(e["ax"], e["bx"]),
+                     F.least(e["ay"], e["by"]), F.greatest(e["ay"], e["by"])) <= F.col("bound") + 1e-12
+    on_ray = (e["ay"] > F.col("fy")) != (e["by"] > F.col("fy"))
+    j = j.where(near | on_ray).select(key, "sa2_code21", "line", "fx", "fy", "e", near.alias("near"))
     segs = line_segments_sql("line")
     per_edge = j.select(
         key, "sa2_code21",
-        F.expr(f"aggregate({segs}, CAST('Infinity' AS DOUBLE), (acc, s) -> least(acc, "
-               f"{segment_distance_sql('s', 'e')}))").alias("d"),
+        F.when(F.col("near"), F.expr(
+            f"aggregate({segs}, CAST('Infinity' AS DOUBLE), (acc, s) -> least(acc, "
+            f"{segment_distance_sql('s', 'e')}))")).otherwise(F.lit(float("inf"))).alias("d"),
         F.expr(ray_crossing_sql("fx", "fy", "e")).alias("ray"))
     g = per_edge.groupBy(key, "sa2_code21").agg(F.min("d").alias("d"), F.sum("ray").alias("ray"))
     return g.select(key, "sa2_code21",
@@ -157,28 +186,43 @@ def line_region_distances(pairs: DataFrame, edges: DataFrame, key: str) -> DataF
 def nearest_region(lines: DataFrame, key: str, boundaries: DataFrame,
                    margins=REGION_MARGINS) -> DataFrame:
     """For every line (``key``, ``line``), the region at the smallest planar
-    distance in degrees (rounded to 9 decimals), ties to the smallest code."""
+    distance in degrees (rounded to 9 decimals), ties to the smallest code.
+
+    Per search level: regions whose box lies within the margin of the line's
+    box are candidates (grid-cell equi-join, no all-pairs join); the smallest
+    distance between sampled line and region vertices bounds the answer from
+    above and drops candidates whose box is farther; the rest get the exact
+    distance."""
     ln = materialize(_line_prep(lines, key))
+    all_points = F.flatten(F.flatten(F.col("polygons")))
     regions = materialize(boundaries.where(F.col("polygons").isNotNull()).select(
-        "sa2_code21", "polygons", "min_x", "min_y", "max_x", "max_y"))
+        "sa2_code21", "polygons", "min_x", "min_y", "max_x", "max_y", _sample(all_points).alias("r_sample")))
     edges = materialize(regions.select("sa2_code21", F.explode(F.expr(area_edges_sql("polygons"))).alias("e")))
     settled: list[DataFrame] = []
     total, done = ln.count(), 0
     remaining = ln
     for m in margins:
         g = max(m, REGION_MIN_CELL)
-        lc = remaining.select(key, "l_minx", "l_maxx", "l_miny", "l_maxy",
-                              F.explode(_cells(F.col("l_minx") - m, F.col("l_maxx") + m, g)).alias("cx"))
-        lc = lc.select("*", F.explode(_cells(F.col("l_miny") - m, F.col("l_maxy") + m, g)).alias("cy"))
-        rc = regions.select("sa2_code21", "min_x", "min_y", "max_x", "max_y",
-                            F.explode(_cells(F.col("min_x"), F.col("max_x"), g)).alias("cx"))
-        rc = rc.select("*", F.explode(_cells(F.col("min_y"), F.col("max_y"), g)).alias("cy"))
-        cand = lc.join(rc, ["cx", "cy"]).select(key, "sa2_code21", "l_minx", "l_maxx", "l_miny", "l_maxy",
-                                                "min_x", "min_y", "max_x", "max_y").distinct()
-        dx = F.greatest(F.lit(0.0), F.col("min_x") - F.col("l_maxx"), F.col("l_minx") - F.col("max_x"))
-        dy = F.greatest(F.lit(0.0), F.col("min_y") - F.col("l_maxy"), F.col("l_miny") - F.col("max_y"))
-        cand = cand.where(F.hypot(dx, dy) <= m).select(key, "sa2_code21")
-        pairs = cand.join(remaining.select(key, "line", "fx", "fy"), key)
+        lc = remaining.select(key, F.explode(_cells(F.col("l_minx") - m, F.col("l_maxx") + m, g)).alias("cx"),
+                              "l_miny", "l_maxy")
+        lc = lc.select(key, "cx", F.explode(_cells(F.col("l_miny") - m, F.col("l_maxy") + m, g)).alias("cy"))
+        rc = regions.select("sa2_code21", F.explode(_cells(F.col("min_x"), F.col("max_x"), g)).alias("cx"),
+                            "min_y", "max_y")
+        rc = rc.select("sa2_code21", "cx", F.explode(_cells(F.col("min_y"), F.col("max_y"), g)).alias("cy"))
+        cand = lc.join(rc, ["cx", "cy"]).select(key, "sa2_code21").distinct()
+        cand = (cand.join(remaining.select(key, "l_minx", "l_maxx", "l_miny", "l_maxy", "l_sample"), key)
+                .join(regions.select("sa2_code21", "min_x", "min_y", "max_x", "max_y", "r_sample"), "sa2_code21"))
+        gap = _bbox_gap(F.col("l_minx"), F.col("l_maxx"), F.col("l_miny"), F.col("l_maxy"),
+                        F.col("min_x"), F.col("max_x"), F.col("min_y"), F.col("max_y"))
+        sample_ub = F.aggregate(
+            F.col("l_sample"), F.lit(float("inf")),
+            lambda acc, p: F.least(acc, F.aggregate(F.col("r_sample"), F.lit(float("inf")),
+                                                    lambda a2, q: F.least(a2, F.hypot(p["x"] - q["x"], p["y"] - q["y"])))))
+        cand = cand.where(gap <= m).select(key, "sa2_code21", gap.alias("gap"), sample_ub.alias("ub"))
+        bound = cand.groupBy(key).agg(F.min("ub").alias("bound"))
+        pairs = (cand.join(bound, key).where(F.col("gap") <= F.col("bound") + 1e-12)
+                 .select(key, "sa2_code21", "bound")
+                 .join(remaining.select(key, "line", "fx", "fy", "l_minx", "l_maxx", "l_miny", "l_maxy"), key))
         dist = line_region_distances(pairs, edges, key)
         best = dist.groupBy(key).agg(F.min(F.struct(F.round("distance_deg", ROUND_DIGITS).alias("rd"),
                                                     "sa2_code21", "distance_deg")).alias("b"))
