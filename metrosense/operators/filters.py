@@ -96,11 +96,6 @@ def missing_air_metadata(air: DataFrame) -> DataFrame:
                     F.substring("obs_id", 1, 36).alias("candidate_site_id")))
 
 
-def stored_line(traffic: DataFrame) -> Column:
-    """The stored geometry as a line: LineString only, parsed coordinates."""
-    return F.when(traffic["geometry.type"] == "LineString", line_from_json(traffic["geometry.coordinates"]))
-
-
 def with_stored_pairs(traffic: DataFrame, *keep: str) -> DataFrame:
     """LineString rows with their coordinates parsed once (``pairs``);
     rows whose coordinates are not a list of number pairs are dropped.

@@ -147,3 +147,42 @@ def test_no_candidates_gives_no_rows(spark):
     pts = spark.createDataFrame([("p", 1.0, 1.0)], "k string, lat double, lon double")
     cands = spark.createDataFrame([], "site_id string, site_name string, latitude double, longitude double")
     assert spatial.nearest_station(pts, ["k"], "lat", "lon", cands, "latitude", "longitude", ["site_id"]).count() == 0
+
+
+def _star(cx, cy, r, n, rnd, hole=False):
+    pts = []
+    for k in range(n):
+        a = 2 * math.pi * k / n
+        rr = r * rnd.uniform(0.5, 1.0)
+        pts.append((round(cx + rr * math.cos(a), 6), round(cy + rr * math.sin(a), 6)))
+    rings = [pts + [pts[0]]]
+    if hole:
+        h = [(round(cx + 0.2 * r * math.cos(-2 * math.pi * k / 6), 6), round(cy + 0.2 * r * math.sin(-2 * math.pi * k / 6), 6))
+             for k in range(6)]
+        rings.append(h + [h[0]])
+    return "POLYGON (" + ", ".join("(" + ", ".join(f"{x} {y}" for x, y in ring) + ")" for ring in rings) + ")"
+
+
+def test_nearest_region_detailed_boundaries_equal_brute_force(spark):
+    rnd = random.Random(23)
+    # Made-up detailed areas: star-shaped outlines with many vertices, some with holes.
+    regions = [(f"z{i:02d}", f"Area {i}", "S", _star(rnd.uniform(0, 3), rnd.uniform(0, 3), rnd.uniform(0.1, 0.5),
+                                                        rnd.randint(20, 80), rnd, hole=i % 3 == 0))
+               for i in range(25)]
+    df = spark.createDataFrame(regions, "sa2_code21 string, sa2_name21 string, ste_name21 string, geometry_wkt string")
+    bounds = region_boundaries(df, "S")
+    lines = []
+    for i in range(40):
+        x, y = rnd.uniform(-0.5, 3.5), rnd.uniform(-0.5, 3.5)
+        pts = [(x, y)]
+        for _ in range(rnd.randint(0, 12)):
+            x, y = x + rnd.uniform(-0.1, 0.1), y + rnd.uniform(-0.1, 0.1)
+            pts.append((x, y))
+        lines.append((f"l{i}", pts))
+    ldf = spark.createDataFrame([(k, [{"x": a, "y": b} for a, b in pts]) for k, pts in lines],
+                                "segment_id string, line array<struct<x:double,y:double>>")
+    got = {r.segment_id: (r.sa2_code21, r.distance_deg) for r in spatial.nearest_region(ldf, "segment_id", bounds).collect()}
+    polys = [(r.sa2_code21, r.polygons) for r in bounds.collect()]
+    for key, pts in lines:
+        best = min((round(_distance(pts, poly), 9), code) for code, poly in polys)
+        assert got[key] == (best[1], pytest.approx(best[0], abs=1e-9)), key
