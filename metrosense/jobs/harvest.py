@@ -6,7 +6,6 @@ stream checkpoint. The returned DataFrame reads back what was written."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from metrosense.operators.store import ObservationStore, append_rejects
 from metrosense.plans import harvest as hv

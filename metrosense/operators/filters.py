@@ -8,8 +8,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrosense.functions.geo import (coordinate_pairs, line_from_json, linestring_first_point, pairs_are_line,
-                                      pairs_to_line)
+from metrosense.functions.geo import coordinate_pairs, linestring_first_point, pairs_are_line, pairs_to_line
 from metrosense.functions.periods import (MELBOURNE, Period, in_local_period, in_zoned_period,
                                           text_range, zoned_bounds)
 from metrosense.functions.text import first_key_word, words

@@ -1,6 +1,5 @@
 import json
 
-from pyspark.sql import functions as F
 
 from metrosense.schemas import AIR_PAYLOADS, TRAFFIC_PAYLOADS, WEATHER_PAYLOADS
 from metrosense.sources.air_feed import air_readings, air_site_names

@@ -2,7 +2,6 @@ import json
 import os
 from datetime import datetime
 
-from pyspark.sql import functions as F
 
 from metrosense.operators.store import ObservationStore
 from metrosense.plans import harvest as hv
