@@ -20,9 +20,9 @@ from metrosense.operators.store import absent_from, first_arrivals
 from metrosense.operators.summaries import local_wall_clock
 from metrosense.schemas import AIR_COLUMNS, TRAFFIC_COLUMNS, WEATHER_FIELDS, WEATHER_STORE_COLUMNS
 from metrosense.functions.text import dash_to_null
-from metrosense.sources.air_feed import air_payload_rejects, air_readings
-from metrosense.sources.traffic_feed import traffic_features, traffic_payload_rejects
-from metrosense.sources.weather_feed import station_register, weather_payload_rejects, weather_records
+from metrosense.sources.air_feed import parsed_air_payloads, readings_of_parsed
+from metrosense.sources.traffic_feed import features_of_parsed, parsed_traffic_payloads
+from metrosense.sources.weather_feed import parsed_weather_payloads, records_of_parsed, station_register
 
 REJECT_SCHEMA = "payload_id bigint, position int, reason string"
 
@@ -75,11 +75,12 @@ def _store_keys(existing_keys, candidates: DataFrame, date: Column) -> DataFrame
 
 def weather_load_plan(payloads: DataFrame, register_lines: DataFrame,
                       existing_keys: DataFrame, stage=_identity) -> tuple[DataFrame, DataFrame]:
-    recs = weather_records(payloads, keep_raw=True)
+    parsed = stage(parsed_weather_payloads(payloads))
+    recs = stage(records_of_parsed(parsed, keep_raw=True))
     reason = (F.when(F.col("wmo").isNull(), F.lit("null wmo"))
               .when(F.col("aifstime_utc").isNull(), F.lit("unparseable aifstime_utc")))
-    rejects = weather_payload_rejects(payloads).select("payload_id", F.lit(None).cast("int").alias("position"),
-                                                      "reason")
+    rejects = parsed.where(F.col("reason").isNotNull()).select(
+        "payload_id", F.lit(None).cast("int").alias("position"), "reason")
     rejects = rejects.unionByName(_rejects(recs, reason, F.col("position")))
     good = recs.where(reason.isNull()).withColumn(
         "obs_id", F.concat(F.col("wmo").cast("string"), F.lit("--"), F.col("aifstime_raw")))
@@ -101,16 +102,14 @@ def air_date(rows: DataFrame) -> Column:
 
 
 def air_load_plan(payloads: DataFrame, existing_keys: DataFrame, stage=_identity) -> tuple[DataFrame, DataFrame]:
-    readings = air_readings(payloads)
+    parsed = stage(parsed_air_payloads(payloads))
+    readings = readings_of_parsed(parsed)
     bad_time = F.when(F.col("since").isNull() | F.col("until").isNull(), F.lit("unparseable since or until"))
-    with_reading = readings.select("payload_id").distinct()
-    no_reading = (payloads.select("payload_id", "body").where(F.col("body").isNotNull())
-                  .join(with_reading, "payload_id", "left_anti")
-                  .join(air_payload_rejects(payloads).select("payload_id"), "payload_id", "left_anti")
-                  .select("payload_id", F.lit(None).cast("int").alias("position"),
-                          F.lit("no current hourly PM2.5 reading").alias("reason")))
-    rejects = (air_payload_rejects(payloads).select("payload_id", F.lit(None).cast("int").alias("position"), "reason")
-               .unionByName(no_reading).unionByName(_rejects(readings, bad_time)))
+    no_position = F.lit(None).cast("int").alias("position")
+    rejects = (parsed.where(F.col("reason").isNotNull()).select("payload_id", no_position, "reason")
+               .unionByName(parsed.where(F.col("reason").isNull() & F.col("r").isNull()).select(
+                   "payload_id", no_position, F.lit("no current hourly PM2.5 reading").alias("reason")))
+               .unionByName(_rejects(readings, bad_time)))
     good = readings.where(bad_time.isNull())
     values = [c for c in AIR_COLUMNS if c != "obs_id"]
     first = stage(first_arrivals(good, "obs_id", ["fetched_at", "payload_id"], values))
@@ -126,11 +125,13 @@ def traffic_date(rows: DataFrame) -> Column:
 
 def traffic_load_plan(payloads: DataFrame, existing_keys: DataFrame,
                       stage=_identity) -> tuple[DataFrame, DataFrame]:
-    feats = traffic_features(payloads)
+    parsed = stage(parsed_traffic_payloads(payloads))
+    feats = features_of_parsed(parsed)
     reason = (F.when(F.col("id").isNull(), F.lit("null id"))
               .when(F.col("published_raw").isNull(), F.lit("null publishedTime"))
               .when(F.col("publishedTime").isNull(), F.lit("unparseable publishedTime")))
-    rejects = (traffic_payload_rejects(payloads).select("payload_id", F.lit(None).cast("int").alias("position"), "reason")
+    rejects = (parsed.where(F.col("reason").isNotNull())
+               .select("payload_id", F.lit(None).cast("int").alias("position"), "reason")
                .unionByName(_rejects(feats, reason, F.col("position"))))
     good = feats.where(reason.isNull())
     values = [c for c in TRAFFIC_COLUMNS if c != "obs_id"]

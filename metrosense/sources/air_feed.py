@@ -46,18 +46,20 @@ def _current_reading(doc: Column) -> Column:
     return F.when((doc["siteType"] == "Standard") & (F.size(firsts) > 0), last_taken)
 
 
-def air_readings(payloads: DataFrame) -> DataFrame:
-    """At most one reading per readable payload (see :func:`_current_reading`),
-    with the site's name and coordinates; ``since_raw``/``until_raw`` keep the
-    original texts that form the observation id."""
+def parsed_air_payloads(payloads: DataFrame) -> DataFrame:
+    """Each payload parsed once: ``reason`` (null when readable), site name,
+    coordinates and ``r``, its current reading (null when none)."""
     doc = F.from_json("body", AIR_PAYLOAD_SCHEMA, JSON_OPTIONS)
-    parsed = (spread(payloads).select("payload_id", "site_id", "fetched_at", "body", doc.alias("doc"))
-              .where(_payload_reason().isNull()))
-    rows = parsed.select("payload_id", "site_id", "fetched_at",
+    parsed = spread(payloads).select("payload_id", "site_id", "fetched_at", "body", doc.alias("doc"))
+    return parsed.select("payload_id", "site_id", "fetched_at", _payload_reason().alias("reason"),
                          F.col("doc.siteName").alias("site_name"),
                          F.get(F.col("doc.geometry.coordinates"), 0).alias("latitude"),
                          F.get(F.col("doc.geometry.coordinates"), 1).alias("longitude"),
-                         _current_reading(F.col("doc")).alias("r")).where(F.col("r").isNotNull())
+                         _current_reading(F.col("doc")).alias("r"))
+
+
+def readings_of_parsed(parsed: DataFrame) -> DataFrame:
+    rows = parsed.where(F.col("reason").isNull() & F.col("r").isNotNull())
     return rows.select(
         "payload_id", "fetched_at",
         F.concat(F.col("site_id"), F.lit("--"), F.col("r.since"), F.lit("--"), F.col("r.until")).alias("obs_id"),
@@ -69,8 +71,13 @@ def air_readings(payloads: DataFrame) -> DataFrame:
         F.col("r.since").alias("since_raw"), F.col("r.until").alias("until_raw"))
 
 
+def air_readings(payloads: DataFrame) -> DataFrame:
+    """At most one reading per readable payload (see :func:`_current_reading`),
+    with the site's name and coordinates; ``since_raw``/``until_raw`` keep the
+    original texts that form the observation id."""
+    return readings_of_parsed(parsed_air_payloads(payloads))
+
+
 def air_payload_rejects(payloads: DataFrame) -> DataFrame:
-    doc = F.from_json("body", AIR_PAYLOAD_SCHEMA, JSON_OPTIONS)
-    return (payloads.select("payload_id", "body", doc.alias("doc"))
-            .select("payload_id", _payload_reason().alias("reason"))
+    return (parsed_air_payloads(payloads).select("payload_id", "reason")
             .where(F.col("reason").isNotNull()))

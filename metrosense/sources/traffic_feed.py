@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from metrosense.functions.geo import line_from_json
+from metrosense.functions.geo import coordinate_pairs, pairs_are_line, pairs_to_line
 from metrosense.functions.timeparse import iso_local
 from metrosense.session import spread
 from metrosense.schemas import JSON_OPTIONS, TRAFFIC_PAYLOAD_SCHEMA
@@ -22,14 +22,21 @@ def _parsed(payloads: DataFrame) -> DataFrame:
                            F.from_json("body", TRAFFIC_PAYLOAD_SCHEMA, JSON_OPTIONS).alias("doc"))
 
 
-def traffic_features(payloads: DataFrame) -> DataFrame:
-    """One row per feature of every readable collection, with 0-based
-    ``position``; the line is kept only for LineString geometry."""
-    feats = (_parsed(spread(payloads)).where(_payload_reason().isNull())
-             .select("payload_id", "fetched_at", F.posexplode("doc.features").alias("position", "f")))
+def parsed_traffic_payloads(payloads: DataFrame) -> DataFrame:
+    """Each collection parsed once: ``reason`` (null when readable) and its
+    ``features``."""
+    return _parsed(spread(payloads)).select("payload_id", "fetched_at", _payload_reason().alias("reason"),
+                                            F.col("doc.features").alias("features"))
+
+
+def features_of_parsed(parsed: DataFrame) -> DataFrame:
+    feats = (parsed.where(F.col("reason").isNull())
+             .select("payload_id", "fetched_at", F.posexplode("features").alias("position", "f")))
     p = F.col("f.properties")
     gtype = F.col("f.geometry.type")
-    return feats.select(
+    # The coordinates are parsed in their own projection: the check and the
+    # conversion below both use the parse, so it is not inlined twice.
+    feats = feats.select(
         "payload_id", "fetched_at", F.col("position").cast("int").alias("position"),
         p["id"].alias("id"),
         F.concat(p["id"], F.lit("---"), p["publishedTime"]).alias("obs_id"),
@@ -38,8 +45,17 @@ def traffic_features(payloads: DataFrame) -> DataFrame:
         p["condition"].alias("condition"), p["actualTravelTime"].alias("actualTravelTime"),
         p["averageSpeed"].alias("averageSpeed"), p["congestionIndex"].alias("congestionIndex"),
         gtype.alias("geometry_type"),
-        F.when(gtype == "LineString", line_from_json(F.col("f.geometry.coordinates"))).alias("line"),
+        F.when(gtype == "LineString", coordinate_pairs(F.col("f.geometry.coordinates"))).alias("_pairs"),
         p["publishedTime"].alias("published_raw"))
+    line = F.when(pairs_are_line(F.col("_pairs")), pairs_to_line(F.col("_pairs")))
+    keep = [c for c in feats.columns if c not in ("_pairs", "published_raw")]
+    return feats.select(*keep, line.alias("line"), "published_raw")
+
+
+def traffic_features(payloads: DataFrame) -> DataFrame:
+    """One row per feature of every readable collection, with 0-based
+    ``position``; the line is kept only for LineString geometry."""
+    return features_of_parsed(parsed_traffic_payloads(payloads))
 
 
 def traffic_payload_rejects(payloads: DataFrame) -> DataFrame:
