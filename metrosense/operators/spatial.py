@@ -17,9 +17,9 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrosense.functions.geo import (EARTH_RADIUS_KM, area_edges_sql, haversine_km, line_segments_sql,
+                                      ray_crossing_sql, segment_distance_sql, shoelace_totals_sql)
 from metrosense.session import materialize
-from metrosense.functions.geo import (EARTH_RADIUS_KM, area_edges_sql, shoelace_totals_sql, haversine_km,
-                                      line_segments_sql, ray_crossing_sql, segment_distance_sql)
 
 # Grid cell sizes (degrees) of the nearest-station search; each divides 360.
 STATION_LEVELS = (1.0, 10.0, 180.0)

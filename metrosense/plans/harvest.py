@@ -1,12 +1,13 @@
 """Harvest loads: landed payloads -> new rows of the observation stores.
 
 Each ``*_load_plan`` is a pure function of a batch of payloads and the
-store's existing keys; it returns the rows to append and the rejects (with a
-reason). The deduplicated candidates are used twice (their keys probe the
-store, then the survivors are appended); ``stage`` lets the caller
-materialise them once, e.g. with a reliable checkpoint, so payloads are
-parsed once. The batch jobs and the streaming jobs share these plans, so a stream
-read in one micro-batch equals the batch load."""
+store's existing keys (a frame, or ``ObservationStore.keys_for``, which reads
+only the batch's date partitions); it returns the rows to append and the
+rejects (with a reason). The parsed payloads and the deduplicated candidates
+are each used more than once (rows, rejects, the key probe); ``stage`` lets
+the caller materialise them once, e.g. with a reliable checkpoint, so every
+payload is parsed once. The batch jobs and the streaming jobs share these
+plans, so a stream read in one micro-batch equals the batch load."""
 
 from __future__ import annotations
 
@@ -15,11 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from metrosense.functions.periods import MELBOURNE
+from metrosense.functions.text import dash_to_null
 from metrosense.functions.timeparse import compact_local, compact_utc
 from metrosense.operators.store import absent_from, first_arrivals
 from metrosense.operators.summaries import local_wall_clock
 from metrosense.schemas import AIR_COLUMNS, TRAFFIC_COLUMNS, WEATHER_FIELDS, WEATHER_STORE_COLUMNS
-from metrosense.functions.text import dash_to_null
 from metrosense.sources.air_feed import parsed_air_payloads, readings_of_parsed
 from metrosense.sources.traffic_feed import features_of_parsed, parsed_traffic_payloads
 from metrosense.sources.weather_feed import parsed_weather_payloads, records_of_parsed, station_register
