@@ -93,3 +93,82 @@ def air_metadata_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
     repaired.write.parquet(f"{run}/air_obs")
     errors.write.parquet(f"{run}/errors")
     return spark.read.parquet(f"{run}/air_obs")
+
+
+# Reference SQL (DuckDB): each load is the first arrival per id among the
+# readable candidates, minus the ids already stored.
+
+def _reference_sql():
+    from metrosense.jobs.feeds import (PM25_READINGS_SQL, STATION_CATALOGUE_SQL, TRAFFIC_OBSERVATIONS_SQL,
+                                       WEATHER_OBSERVATIONS_SQL)
+    from metrosense.schemas import WEATHER_FIELDS
+    weather = f"""
+WITH o AS ({WEATHER_OBSERVATIONS_SQL}),
+raw AS (SELECT payload_id, CAST(i AS INTEGER) AS position,
+               json_extract_string(body, '$.observations.data[' || i || '].aifstime_utc') AS t
+        FROM weather_payloads, range(CAST(json_array_length(body, '$.observations.data') AS BIGINT)) x(i)
+        WHERE body IS NOT NULL AND json_valid(body) AND json_type(body, '$.observations.data') = 'ARRAY'),
+c AS (SELECT o.*, CAST(o.wmo AS VARCHAR) || '--' || raw.t AS obs_id FROM o JOIN raw USING (payload_id, position)
+      WHERE o.wmo IS NOT NULL AND o.aifstime_utc IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY fetched_at, payload_id, position) AS rn FROM c)
+SELECT k.obs_id, {", ".join("k." + n for n, _ in WEATHER_FIELDS)}, g.lat AS precise_lat, g.lon AS precise_lon
+FROM k LEFT JOIN ({STATION_CATALOGUE_SQL}) g ON g.wmo = k.wmo
+WHERE k.rn = 1 AND k.obs_id NOT IN (SELECT obs_id FROM weather_docs)
+"""
+    air = f"""
+WITH r AS ({PM25_READINGS_SQL}),
+c AS (SELECT r.*, p.fetched_at FROM r JOIN air_payloads p USING (payload_id)
+      WHERE r.since IS NOT NULL AND r.until IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY fetched_at, payload_id) AS rn FROM c)
+SELECT obs_id, site_id, site_name, latitude, longitude, averageValue, unit, since, until, confidence, totalSample,
+       healthAdvice FROM k WHERE rn = 1 AND obs_id NOT IN (SELECT obs_id FROM air_docs)
+"""
+    traffic = f"""
+WITH o AS ({TRAFFIC_OBSERVATIONS_SQL}),
+c AS (SELECT o.*, p.fetched_at FROM o JOIN traffic_payloads p USING (payload_id)
+      WHERE o.id IS NOT NULL AND o.obs_id IS NOT NULL AND o.publishedTime IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY obs_id ORDER BY fetched_at, payload_id, position) AS rn FROM c)
+SELECT obs_id, freewayName, segmentName, publishedTime, condition, actualTravelTime, averageSpeed, congestionIndex,
+       geometry_type, line FROM k WHERE rn = 1 AND obs_id NOT IN (SELECT obs_id FROM traffic_docs)
+"""
+    return weather, air, traffic
+
+
+WEATHER_HARVEST_LOAD_SQL, AIR_HARVEST_LOAD_SQL, TRAFFIC_HARVEST_LOAD_SQL = _reference_sql()
+
+AIR_METADATA_BACKFILL_SQL = """
+WITH ok AS (SELECT list_id, fetched_at, body FROM air_site_lists
+            WHERE json_valid(body) AND json_type(body, '$.records') = 'ARRAY'),
+r AS (SELECT list_id, fetched_at, unnest(from_json(json_extract(body, '$.records'),
+             '[{"siteID": "VARCHAR", "siteName": "VARCHAR"}]')) AS rec FROM ok),
+s AS (SELECT rec.siteID AS sid, rec.siteName AS sname,
+             row_number() OVER (PARTITION BY rec.siteID ORDER BY fetched_at DESC, list_id DESC) AS rn
+      FROM r WHERE rec.siteID IS NOT NULL),
+n AS (SELECT sid, sname FROM s WHERE rn = 1)
+SELECT a.obs_id,
+       CASE WHEN a.site_id IS NULL AND a.site_name IS NULL AND n.sid IS NOT NULL THEN n.sid ELSE a.site_id END AS site_id,
+       CASE WHEN a.site_id IS NULL AND a.site_name IS NULL AND n.sid IS NOT NULL THEN n.sname ELSE a.site_name END
+         AS site_name,
+       a.latitude, a.longitude, a.averageValue, a.unit, a.since, a.until, a.confidence, a.totalSample, a.healthAdvice
+FROM air_docs a LEFT JOIN n ON a.site_id IS NULL AND a.site_name IS NULL AND n.sid = substr(a.obs_id, 1, 36)
+"""
+
+
+def _retype_sql() -> str:
+    from metrosense.schemas import WEATHER_FIELDS
+    cols = ["obs_id"]
+    for name, kind in WEATHER_FIELDS:
+        if name in ("local_date_time_full", "aifstime_utc"):
+            t = f"nullif(nullif({name}, '-'), '')"
+            cols.append(f"CASE WHEN regexp_matches({t}, '^[0-9]{{14}}$') THEN try_strptime({t}, '%Y%m%d%H%M%S') END AS {name}")
+        elif name == "rain_trace":
+            cols.append(f"TRY_CAST(nullif(nullif({name}, '-'), '') AS DOUBLE) AS {name}")
+        elif kind == "string":
+            cols.append(f"nullif(nullif({name}, '-'), '') AS {name}")
+        else:
+            cols.append(name)
+    cols += ["precise_lat", "precise_lon"]
+    return f"SELECT {', '.join(cols)} FROM weather_docs"
+
+
+WEATHER_STORE_RETYPE_SQL = _retype_sql()
