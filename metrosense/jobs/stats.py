@@ -107,3 +107,14 @@ SELECT g.bin, w.lo + (g.bin - 1) * w.width AS lower,
        CASE WHEN g.bin = 30 THEN w.hi ELSE w.lo + g.bin * w.width END AS upper, coalesce(c.n, 0) AS count
 FROM g CROSS JOIN w LEFT JOIN c ON c.bin = g.bin
 """
+
+DENSITY_CURVE_SQL = """
+WITH v AS (SELECT CAST(air_temp AS DOUBLE) AS x FROM weather_docs WHERE air_temp IS NOT NULL),
+s AS (SELECT count(*) AS n, min(x) AS lo, max(x) AS hi, stddev_samp(x) AS sd FROM v),
+p AS (SELECT n, lo, hi, sd * pow(n, -0.2) AS h FROM s WHERE n >= 2 AND lo < hi),
+g AS (SELECT CAST(i AS INTEGER) AS point, lo + (hi - lo) * i / 199 AS gx, n, lo, hi, h FROM p, range(200) t(i)),
+k AS (SELECT point, gx, n, lo, hi, h, sum(exp(-pow((gx - v.x) / h, 2) / 2)) AS ksum FROM g, v
+      GROUP BY point, gx, n, lo, hi, h)
+SELECT point, gx AS x, ksum / (n * h * sqrt(2 * pi())) AS density,
+       ksum / (n * h * sqrt(2 * pi())) * n * (hi - lo) / 30 AS scaled FROM k
+"""
