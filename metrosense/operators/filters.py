@@ -35,6 +35,13 @@ def station_filter(docs: DataFrame, wmo_ids: list[int]) -> DataFrame:
     return _weather_projection(docs.where(F.col("wmo").isin([int(w) for w in wmo_ids])))
 
 
+def station_filter_frame(docs: DataFrame, wmo_ids: DataFrame) -> DataFrame:
+    """The same for a frame of WMO numbers (column ``wmo``) of any size: a
+    semi join, which AQE broadcasts when the id list is small."""
+    ids = wmo_ids.select(F.col("wmo").cast("int").alias("wmo")).where(F.col("wmo").isNotNull())
+    return _weather_projection(docs.join(ids, "wmo", "left_semi"))
+
+
 def weather_period_rows(docs: DataFrame, period: Period) -> DataFrame:
     """Weather docs whose local time lies in ``period``. The fixed-width text
     range is added so Parquet can skip row groups; the parsed test decides."""
@@ -80,6 +87,17 @@ def freeway_name_match(traffic: DataFrame, key: str) -> DataFrame:
             .select("obs_id", "freewayName"))
 
 
+def freeway_name_matches(traffic: DataFrame, keys: DataFrame) -> DataFrame:
+    """Many keys at once: (``freeway_key``, ``obs_id``, ``freewayName``) for
+    every row whose name has the key's first word as a whole word. Names are
+    exploded into words and equi-joined with the keys' probe words, so no
+    row meets every key."""
+    probes = keys.select("freeway_key", F.lower(F.split_part(F.col("freeway_key"), F.lit("_"), F.lit(1))).alias("word"))
+    named = traffic.where(F.col("freewayName").isNotNull()).select(
+        "obs_id", "freewayName", F.explode(F.array_distinct(words(F.col("freewayName")))).alias("word"))
+    return named.join(probes, "word").select("freeway_key", "obs_id", "freewayName")
+
+
 def name_matches(name: Column, freeway: str, match: str = "exact") -> Column:
     if match == "exact":
         return name == F.lit(freeway)

@@ -8,10 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def weather_stations(docs: DataFrame) -> DataFrame:
+def weather_stations(docs: DataFrame, require_precise: bool = False) -> DataFrame:
     """Distinct (wmo, name, latitude, longitude); register coordinates are
-    used when both are present, else the feed's coarse ones."""
+    used when both are present, else the feed's coarse ones.
+    ``require_precise`` keeps only stations found in the register."""
     precise = F.col("precise_lat").isNotNull() & F.col("precise_lon").isNotNull()
+    if require_precise:
+        docs = docs.where(precise)
     rows = docs.select("wmo", "name",
                        F.when(precise, F.col("precise_lat")).otherwise(F.col("lat")).alias("latitude"),
                        F.when(precise, F.col("precise_lon")).otherwise(F.col("lon")).alias("longitude"))

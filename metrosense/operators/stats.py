@@ -22,10 +22,12 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
 
 
-def column_profile(df: DataFrame) -> DataFrame:
+def column_profile(df: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Type and non-null count of every column; for numeric columns also
     mean, sample deviation, min, exact interpolated quartiles and max, all in
-    one aggregation pass."""
+    one aggregation pass. With ``approx_accuracy`` the quartiles come from
+    bounded-memory sketches (``percentile_approx``) instead of exact value
+    counts, for columns with very many distinct values."""
     nums = set(numeric_columns(df))
     aggs: list[Column] = []
     for i, f in enumerate(df.schema.fields):
@@ -35,7 +37,8 @@ def column_profile(df: DataFrame) -> DataFrame:
             d = c.cast("double")
             aggs += [F.avg(d).alias(f"mean{i}"), F.stddev_samp(d).alias(f"std{i}"),
                      F.min(d).alias(f"min{i}"), F.max(d).alias(f"max{i}"),
-                     F.percentile(d, [0.25, 0.5, 0.75]).alias(f"q{i}")]
+                     (F.percentile(d, [0.25, 0.5, 0.75]) if approx_accuracy is None else
+                      F.percentile_approx(d, [0.25, 0.5, 0.75], approx_accuracy).cast("array<double>")).alias(f"q{i}")]
     wide = df.agg(*aggs)
     rows = []
     for i, f in enumerate(df.schema.fields):

@@ -55,3 +55,14 @@ def test_peak_ties_and_empty_period(spark):
     assert all_null.max_congestion_index is None
     peaks = {r.freewayName: r for r in freeway_peaks(df, Period(2024, 5)).collect()}
     assert peaks["N Fwy"].max_congestion_index is None and peaks["M Fwy"].published_time == datetime(2024, 5, 2)
+
+
+def test_many_keys_by_token_join(spark):
+    from metrosense.operators.filters import freeway_name_matches
+    # Made-up names and keys.
+    df = _rows(spark, [(f"{i}", n, "s", "2024-05-01T00:00:00", "c", 1, 1, 0.0, None) for i, n in enumerate(
+        ["North Arden Fwy", "North Basin Link", "West Gate Fwy", "Western Ring Rd", None])])
+    keys = spark.createDataFrame([("North_Arden_Fwy",), ("West_Gate_Fwy",)], "freeway_key string")
+    got = sorted((r.freeway_key, r.freewayName) for r in freeway_name_matches(df, keys).collect())
+    assert got == [("North_Arden_Fwy", "North Arden Fwy"), ("North_Arden_Fwy", "North Basin Link"),
+                   ("West_Gate_Fwy", "West Gate Fwy")]

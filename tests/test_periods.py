@@ -71,3 +71,15 @@ def test_truncation_ignores_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert (row.hour, row.day, row.month) == (datetime(2024, 10, 6, 2), datetime(2024, 10, 6), datetime(2024, 10, 1))
+
+
+def test_station_filter_by_frame(spark):
+    from metrosense.operators.filters import station_filter, station_filter_frame
+    # Made-up store rows for the test.
+    docs = spark.createDataFrame([("a", 1, "x", "20240507000000", 1.0, 1), ("b", 2, "y", "-", 2.0, 2),
+                                  ("c", None, None, None, None, None)],
+                                 "obs_id string, wmo int, name string, local_date_time_full string, air_temp double, wind_spd_kmh int")
+    ids = spark.createDataFrame([(2,), (None,), (9,)], "wmo int")
+    assert [r.obs_id for r in station_filter_frame(docs, ids).collect()] == ["b"]
+    assert sorted(r.obs_id for r in station_filter(docs, [1, 2]).collect()) == ["a", "b"]
+    assert station_filter(docs, []).count() == 0

@@ -105,3 +105,10 @@ def test_prediction_carries_the_fit(spark):
     fit = stats.fit_least_squares(df, ["x"], "y")
     meta = stats.predict(df, fit, "p").schema["p"].metadata
     assert meta["intercept"] == pytest.approx(fit.intercept) and meta["coefficients"]["x"] == pytest.approx(fit.coefficients[0])
+
+
+def test_column_profile_approximate_option(values):
+    df, xs = values
+    exact = {r.column: r for r in stats.column_profile(df).collect()}
+    approx = {r.column: r for r in stats.column_profile(df, approx_accuracy=10000).collect()}
+    assert approx["v"].mean == exact["v"].mean and abs(approx["v"].p50 - exact["v"].p50) <= 0.5
