@@ -22,6 +22,7 @@ def _store(spark, run_dir, schema, base):
 
 
 def weather_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch load of weather payloads into a fresh store; returns the appended rows."""
     run = new_run_dir(spark, "weather-harvest")
     store = _store(spark, run, hv.WEATHER_STORE_SCHEMA, read_table(spark, base_dir, "weather_docs"))
     new, rejects = hv.weather_load_plan(read_table(spark, base_dir, "weather_payloads"),
@@ -32,6 +33,7 @@ def weather_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def air_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch load of air-site payloads into a fresh store; returns the appended rows."""
     run = new_run_dir(spark, "air-harvest")
     store = _store(spark, run, hv.AIR_STORE_SCHEMA, read_table(spark, base_dir, "air_docs"))
     new, rejects = hv.air_load_plan(read_table(spark, base_dir, "air_payloads"), store.keys_for, materialize)
@@ -41,6 +43,7 @@ def air_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def traffic_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Batch load of freeway collections into a fresh store; returns the appended rows."""
     run = new_run_dir(spark, "traffic-harvest")
     store = _store(spark, run, hv.TRAFFIC_STORE_SCHEMA, read_table(spark, base_dir, "traffic_docs"))
     new, rejects = hv.traffic_load_plan(read_table(spark, base_dir, "traffic_payloads"), store.keys_for, materialize)
@@ -60,6 +63,7 @@ def _stream(spark, base_dir, table, schema, plan, store_schema, base_table, date
 
 
 def weather_harvest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming load of weather payloads; returns every row it appended."""
     register = read_table(spark, base_dir, "station_lines")
     plan = lambda batch, keys: hv.weather_load_plan(batch, register, keys, materialize)
     return _stream(spark, base_dir, "weather_payloads", WEATHER_PAYLOADS, plan, hv.WEATHER_STORE_SCHEMA,
@@ -67,18 +71,21 @@ def weather_harvest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def air_harvest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming load of air-site payloads; returns every row it appended."""
     plan = lambda batch, keys: hv.air_load_plan(batch, keys, materialize)
     return _stream(spark, base_dir, "air_payloads", AIR_PAYLOADS, plan, hv.AIR_STORE_SCHEMA,
                    "air_docs", hv.air_date, AIR_COLUMNS)
 
 
 def traffic_harvest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Streaming load of freeway collections; returns every row it appended."""
     plan = lambda batch, keys: hv.traffic_load_plan(batch, keys, materialize)
     return _stream(spark, base_dir, "traffic_payloads", TRAFFIC_PAYLOADS, plan,
                    hv.TRAFFIC_STORE_SCHEMA, "traffic_docs", hv.traffic_date, TRAFFIC_COLUMNS)
 
 
 def weather_store_retype(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weather store copied with corrected types; rejects listed."""
     run = new_run_dir(spark, "weather-retype")
     typed, rejects = hv.retype_weather_store(read_table(spark, base_dir, "weather_docs"))
     typed.write.parquet(f"{run}/weather_obs")
@@ -87,6 +94,7 @@ def weather_store_retype(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def air_metadata_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The PM2.5 store with lost site ids and names repaired."""
     run = new_run_dir(spark, "air-backfill")
     names = air_site_names(read_table(spark, base_dir, "air_site_lists"))
     repaired, errors = hv.backfill_site_metadata(read_table(spark, base_dir, "air_docs"), names)

@@ -18,6 +18,7 @@ def _tables(spark: SparkSession, base_dir: str):
 
 
 def profile_frame(spark: SparkSession, base_dir: str, period: Period = Period(2024, 5)) -> DataFrame:
+    """The freeway profile of the top freeways, as a lazy plan."""
     traffic, sa2, air, docs, census = _tables(spark, base_dir)
     return pp.build_profile(spark, pp.top_freeway_peaks(traffic, period), sa2, air, docs, census)
 
@@ -33,38 +34,46 @@ def freeway_profile_build(spark: SparkSession, base_dir: str, period: Period = P
 
 
 def all_freeway_profiles(spark: SparkSession, base_dir: str, period: Period = Period(2024, 5)) -> DataFrame:
+    """The freeway profile for every observed freeway."""
     traffic, sa2, air, docs, census = _tables(spark, base_dir)
     return pp.build_profile(spark, pp.every_freeway_peaks(traffic, period), sa2, air, docs, census)
 
 
 def profile_csv_roundtrip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The profile written as CSV and read back with declared types."""
     path = new_run_dir(spark, "profile-roundtrip")
     pp.write_profile_csv(profile_frame(spark, base_dir), path)
     return pp.read_profile_csv(spark, path)
 
 
 def complete_cases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Profile rows with every regression feature and the target."""
     return filters.complete_cases(profile_frame(spark, base_dir))
 
 
 def line_start_points(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first vertex of each profile line, as a map point."""
     return filters.line_start_points(profile_frame(spark, base_dir))
 
 
 def air_station_report(spark: SparkSession, base_dir: str, period: Period = reports.REPORT_PERIOD) -> DataFrame:
+    """Air sites in the Melbourne box with one month's PM2.5 statistics."""
     return reports.air_station_report(read_table(spark, base_dir, "air_docs"), period)
 
 
 def weather_station_report(spark: SparkSession, base_dir: str, period: Period = reports.REPORT_PERIOD) -> DataFrame:
+    """Weather stations in the Melbourne box with one month's statistics."""
     return reports.weather_station_report(read_table(spark, base_dir, "weather_docs"), period)
 
 
 def station_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Chosen weather and air stations' summaries, stacked in one table."""
     return reports.station_comparison(spark, read_table(spark, base_dir, "weather_docs"),
                                       read_table(spark, base_dir, "air_docs"))
 
 
 def map_marker_layer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Air, weather and freeway markers for the combined map."""
     return reports.marker_layer(air_station_report(spark, base_dir), weather_station_report(spark, base_dir),
                                 profile_frame(spark, base_dir))
 

@@ -12,43 +12,52 @@ from metrosense.sources.tables import read_table
 
 
 def region_boundaries(spark: SparkSession, base_dir: str, state: str = "Victoria") -> DataFrame:
+    """Statistical-area polygons of one state, with bounding boxes."""
     return parse_regions(read_table(spark, base_dir, "sa2_regions"), state)
 
 
 def region_centroids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Planar area-weighted centroid and area of each statistical area."""
     return spatial.region_centroids(region_boundaries(spark, base_dir))
 
 
 def vehicle_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One census row per statistical-area code."""
     return parse_census(read_table(spark, base_dir, "census_records"))
 
 
 def nearest_region(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per road segment, the nearest statistical area by planar distance."""
     lines = rj.segment_lines(read_table(spark, base_dir, "traffic_docs"))
     bounds = region_boundaries(spark, base_dir)
     return rj.nearest_region(lines, "segment_id", bounds, spatial.region_centroids(bounds))
 
 
 def region_overrides(spark: SparkSession, base_dir: str, overrides: dict[str, str] = rj.DEFAULT_OVERRIDES) -> DataFrame:
+    """Hand-picked statistical areas for some freeways, with centroids."""
     bounds = region_boundaries(spark, base_dir)
     return rj.region_overrides(spark, bounds, spatial.region_centroids(bounds), overrides)
 
 
 def nearest_air_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per statistical area, the nearest air site to its centroid."""
     return rj.nearest_air_station(region_centroids(spark, base_dir), read_table(spark, base_dir, "air_docs"))
 
 
 def nearest_weather_station(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per statistical area, the nearest weather station to its centroid."""
     return rj.nearest_weather_station(region_centroids(spark, base_dir), read_table(spark, base_dir, "weather_docs"))
 
 
 def attach_station_stats(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per statistical area, the yearly statistics of its nearest stations."""
     bounds = region_boundaries(spark, base_dir)
     return rj.attach_station_stats(bounds, spatial.region_centroids(bounds),
                                    read_table(spark, base_dir, "weather_docs"), read_table(spark, base_dir, "air_docs"))
 
 
 def attach_vehicle_census(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per statistical area, the census dwelling counts."""
     return rj.attach_vehicle_census(region_boundaries(spark, base_dir), vehicle_census(spark, base_dir))
 
 

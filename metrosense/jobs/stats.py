@@ -16,22 +16,27 @@ QUANTILE_COLUMNS = ["air_temp", "wind_spd_kmh", "rel_hum", "press"]
 
 
 def column_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Type, count and distribution statistics of every weather store column."""
     return stats.column_profile(read_table(spark, base_dir, "weather_docs"))
 
 
 def value_histogram(spark: SparkSession, base_dir: str, column: str = "air_temp", bins: int = 30) -> DataFrame:
+    """Equal-width histogram of a weather column, empty bins included."""
     return stats.value_histogram(read_table(spark, base_dir, "weather_docs"), column, bins)
 
 
 def density_curve(spark: SparkSession, base_dir: str, column: str = "air_temp", bins: int = 30) -> DataFrame:
+    """Gaussian kernel density of a weather column on a 200-point grid."""
     return stats.density_curve(read_table(spark, base_dir, "weather_docs"), column, bins)
 
 
 def column_quantiles_approx(spark: SparkSession, base_dir: str, columns: list[str] = QUANTILE_COLUMNS) -> DataFrame:
+    """Approximate quartiles of the main weather measures."""
     return stats.column_quantiles_approx(read_table(spark, base_dir, "weather_docs"), columns)
 
 
 def correlation_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pearson correlation of every pair of numeric profile columns."""
     return stats.correlation_matrix(profile_frame(spark, base_dir))
 
 
@@ -39,28 +44,32 @@ def _cases(spark: SparkSession, base_dir: str) -> DataFrame:
     return materialize(filters.complete_cases(profile_frame(spark, base_dir)))
 
 
-def pm25_regression_fit(spark: SparkSession, base_dir: str):
+def _pm25_regression_fit(spark: SparkSession, base_dir: str):
     cases = _cases(spark, base_dir)
     return cases, stats.fit_least_squares(cases, filters.REGRESSION_FEATURES, filters.REGRESSION_TARGET)
 
 
 def pm25_regression(spark: SparkSession, base_dir: str) -> DataFrame:
-    cases, fit = pm25_regression_fit(spark, base_dir)
+    """Least-squares fit of average PM2.5, predicted on the training rows."""
+    cases, fit = _pm25_regression_fit(spark, base_dir)
     if fit.n == 0:
         return cases.select("Segment", "avg_pm25", F.lit(None).cast("double").alias("predicted_pm25")).limit(0)
     return stats.predict(cases, fit, "predicted_pm25").select("Segment", "avg_pm25", "predicted_pm25")
 
 
 def pm25_regression_coefficients(spark: SparkSession, base_dir: str) -> DataFrame:
-    cases, fit = pm25_regression_fit(spark, base_dir)
+    """The intercept and coefficients of the PM2.5 fit."""
+    cases, fit = _pm25_regression_fit(spark, base_dir)
     return stats.coefficients_frame(cases, fit)
 
 
 def calibration_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Straight line of predicted against actual PM2.5."""
     return stats.calibration_line(materialize(pm25_regression(spark, base_dir)))
 
 
 def station_clusters(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """k-means clusters of weather stations by latitude and longitude."""
     st = materialize(stations.weather_stations(read_table(spark, base_dir, "weather_docs")))
     labelled, centres = stats.kmeans_fixed_point(st, k)
     table = spark.createDataFrame([(i, cx, cy) for i, (cx, cy) in enumerate(centres)],

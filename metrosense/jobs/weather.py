@@ -16,40 +16,49 @@ def _docs(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def station_filter(spark: SparkSession, base_dir: str, wmo_ids: list[int] = DEFAULT_WMOS) -> DataFrame:
+    """Stored weather observations of the given WMO numbers."""
     return filters.station_filter(_docs(spark, base_dir), wmo_ids)
 
 
 def weather_period_filter(spark: SparkSession, base_dir: str,
                           period: Period = Period(2024, 4, 7)) -> DataFrame:
+    """Stored weather observations in a local calendar period."""
     return filters.weather_period_filter(_docs(spark, base_dir), period)
 
 
 def weather_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct weather stations with name and best-known coordinates."""
     return stations.weather_stations(_docs(spark, base_dir))
 
 
 def unique_weather_stations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One weather station per WMO, with the number of names seen."""
     return stations.unique_weather_stations(weather_stations(spark, base_dir))
 
 
 def station_name_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Weather stations per name, most frequent first."""
     return stations.station_name_counts(weather_stations(spark, base_dir))
 
 
 def weather_summary(spark: SparkSession, base_dir: str, period: Period = Period(2024, 5)) -> DataFrame:
+    """Temperature and wind statistics per WMO over a local period."""
     return summaries.weather_summary(_docs(spark, base_dir), period)
 
 
 def melt_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The weather summary in long form: one row per station and metric."""
     wide = weather_summary(spark, base_dir)
     return filters.melt_metrics(wide, ["wmo"], filters.WEATHER_METRICS)
 
 
 def category_means(spark: SparkSession, base_dir: str, period: Period = Period(2024)) -> DataFrame:
+    """Mean and count of each weather metric per station over a period."""
     return summaries.category_means(_docs(spark, base_dir), period)
 
 
 def weather_period_series(spark: SparkSession, base_dir: str, grain: str = "day") -> DataFrame:
+    """Weather statistics per station and local day (or hour, month)."""
     return summaries.weather_period_series(_docs(spark, base_dir), grain)
 
 
