@@ -1,5 +1,6 @@
 import json
 import os
+import tempfile
 from datetime import datetime
 
 
@@ -128,3 +129,32 @@ def test_keys_for_reads_only_batch_dates(spark, scratch_dir):
     assert "PartitionFilters: [isnotnull(obs_date" in plan and "2024-05-01" in plan
     assert sorted(r.obs_id for r in keys.collect()) == ["1---2024-05-01T10:00:00", "2---2024-05-01T10:00:00"]
     assert store.keys_for(cand.where("false"), hv.traffic_date(cand)).count() == 0
+
+
+from hypothesis import given, settings
+from hypothesis import strategies as st
+
+
+@given(st.lists(st.tuples(st.integers(1, 4), st.integers(0, 3), st.floats(0, 5, allow_nan=False)),
+                min_size=1, max_size=12),
+       st.randoms(use_true_random=False))
+@settings(max_examples=6, deadline=None)
+def test_load_ignores_order_and_replays(spark, feats, rnd):
+    # Made-up collections: (payload, feature id, index); ids repeat across payloads.
+    by_payload = {}
+    for pid, fid, idx in feats:
+        by_payload.setdefault(pid, []).append(_feature(str(fid), "2024-05-01T10:00:00", idx))
+    rows = [(pid, datetime(2024, 5, 1, 0, pid % 3), _collection(fs)) for pid, fs in by_payload.items()]
+    shuffled = rows[:]
+    rnd.shuffle(shuffled)
+    a = spark.createDataFrame(rows, TRAFFIC_PAYLOADS)
+    b = spark.createDataFrame(shuffled, TRAFFIC_PAYLOADS).repartition(3)
+    none = spark.createDataFrame([], "obs_id string")
+    first, _ = hv.traffic_load_plan(a, none)
+    second, _ = hv.traffic_load_plan(b, none)
+    assert sorted(map(tuple, first.collect())) == sorted(map(tuple, second.collect()))
+    store = ObservationStore(spark, tempfile.mkdtemp(prefix="metrosense-prop-"), hv.TRAFFIC_STORE_SCHEMA)
+    new, _ = hv.traffic_load_plan(a, store.keys())
+    store.append(new, hv.traffic_date(new))
+    again, _ = hv.traffic_load_plan(b, store.keys_for)
+    assert again.count() == 0
