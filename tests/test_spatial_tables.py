@@ -27,12 +27,18 @@ def _shoelace(polygons):
     return area, x0 + mx / area, y0 + my / area
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables(request, sf001, odd_dir):
+    return sf001 if request.param == "sf0.01" else odd_dir
+
+
 @pytest.fixture(scope="module")
-def bounds(spark, sf001):
-    return [r for r in spatial.region_boundaries(spark, sf001).collect()]
+def bounds(spark, tables):
+    return [r for r in spatial.region_boundaries(spark, tables).collect()]
 
 
-def test_centroids_match_python(spark, sf001, bounds):
+def test_centroids_match_python(spark, tables, bounds):
+    sf001 = tables
     got = {r.sa2_code21: r for r in spatial.region_centroids(spark, sf001).collect()}
     for b in bounds:
         if b.polygons is None:
@@ -45,7 +51,8 @@ def test_centroids_match_python(spark, sf001, bounds):
         assert (r.area_deg2, r.centroid_lon, r.centroid_lat) == (pytest.approx(area), pytest.approx(cx), pytest.approx(cy))
 
 
-def test_nearest_region_matches_python(spark, sf001, bounds):
+def test_nearest_region_matches_python(spark, tables, bounds):
+    sf001 = tables
     lines = {r.segment_id: [(p.x, p.y) for p in r.line]
              for r in rj.segment_lines(read_table(spark, sf001, "traffic_docs")).collect()}
     got = {r.segment_id: r for r in spatial.nearest_region(spark, sf001).collect()}
@@ -57,7 +64,8 @@ def test_nearest_region_matches_python(spark, sf001, bounds):
 
 
 @pytest.mark.parametrize("kind", ["air", "weather"])
-def test_nearest_stations_match_python(spark, sf001, kind):
+def test_nearest_stations_match_python(spark, tables, kind):
+    sf001 = tables
     cents = spatial.region_centroids(spark, sf001).collect()
     if kind == "air":
         cands = [(r.site_id, r.site_name, r.latitude, r.longitude) for r in air.air_stations(spark, sf001).collect()]
