@@ -5,7 +5,7 @@ inclusive end that reports echo is ``end - 1 second``. A part is ignored when a
 coarser part is absent, and no year means no period at all (every row).
 
 Zoned periods are given in a local zone (Melbourne by default) and compared
-against UTC instants. The bounds are converted once, on the driver, as two
+against UTC instants. The bounds are converted once, on the Spark driver, as two
 literals, never the column: a local time that a clock change skips or repeats
 is read as standard time."""
 

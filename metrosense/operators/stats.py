@@ -2,7 +2,7 @@
 quantiles, correlation, least squares and k-means.
 
 Every data pass is a Spark aggregation with partial (map-side) aggregation.
-Only fixed-size results reach the driver: a handful of scalars (bounds,
+Only fixed-size results reach the Spark driver: a handful of scalars (bounds,
 moments) or a k-by-k matrix; the rows never do."""
 
 from __future__ import annotations
@@ -174,7 +174,7 @@ def fit_least_squares(df: DataFrame, features: list[str], target: str) -> Linear
     on centred features and target.
 
     Spark computes the means, then the centred cross-product matrix, in two
-    aggregation passes; only the (p+1)-square matrix reaches the driver,
+    aggregation passes; only the (p+1)-square matrix reaches the Spark driver,
     where NumPy's pseudo-inverse solves it."""
     cols = features + [target]
     m = df.agg(F.count(F.lit(1)).alias("n"), *[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
@@ -229,7 +229,7 @@ def kmeans_fixed_point(points: DataFrame, k: int = 3, x: str = "latitude", y: st
     """k-means on raw (x, y) refined to an exact fixed point.
 
     Spark ML's k-means|| gives the start; Lloyd rounds then run as Spark
-    aggregations (k centres on the driver) until assignments stop changing.
+    aggregations (k centres on the Spark driver) until assignments stop changing.
     Labels are ordered by centre x, then y; ties go to the lower label."""
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
