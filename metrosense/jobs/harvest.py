@@ -180,3 +180,9 @@ def _retype_sql() -> str:
 
 
 WEATHER_STORE_RETYPE_SQL = _retype_sql()
+
+
+def rejects_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rejected payloads and records per feed and reason."""
+    t = lambda n: read_table(spark, base_dir, n)
+    return hv.rejects_summary(t("weather_payloads"), t("station_lines"), t("air_payloads"), t("traffic_payloads"))

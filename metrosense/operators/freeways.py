@@ -109,3 +109,17 @@ def congestion_period_series(traffic: DataFrame, grain: str = "hour") -> DataFra
                  F.max("congestionIndex").alias("max_congestion_index"),
                  F.avg("actualTravelTime").alias("avg_travel_time"),
                  F.count(F.lit(1)).alias("n_obs"))
+
+
+def freeway_peak_hours(traffic: DataFrame, period: Period = Period(2024)) -> DataFrame:
+    """Per freeway, the local hour of day with the highest mean congestion
+    index over a period (ties to the earlier hour), with that mean and the
+    number of observations behind it."""
+    rows = period_rows(traffic.where(F.col("freewayName").isNotNull() & F.col("congestionIndex").isNotNull()),
+                       period)
+    hourly = rows.groupBy("freewayName", F.hour(iso_local(F.col("publishedTime"))).alias("hour")).agg(
+        F.avg("congestionIndex").alias("mean_congestion_index"), F.count(F.lit(1)).alias("n_obs"))
+    best = hourly.groupBy("freewayName").agg(F.min(F.struct(
+        F.negative("mean_congestion_index").alias("neg"), "hour", "n_obs")).alias("b"))
+    return best.select("freewayName", F.col("b.hour").alias("peak_hour"),
+                       F.negative(F.col("b.neg")).alias("mean_congestion_index"), F.col("b.n_obs").alias("n_obs"))

@@ -87,3 +87,15 @@ def pm25_period_series(air: DataFrame, grain: str = "day", zone: str = MELBOURNE
     g = rows.groupBy("site_id", truncate_local(F.col("ts"), _check_grain(grain)).alias("period_start"))
     return g.agg(F.avg("averageValue").alias("avg_pm25"), F.max("averageValue").alias("max_pm25"),
                  F.min("averageValue").alias("min_pm25"), F.count(F.lit(1)).alias("n_obs"))
+
+
+def pm25_exceedances(air: DataFrame, threshold: float = 25.0, zone: str = MELBOURNE) -> DataFrame:
+    """Per site and local day: readings, readings above ``threshold``
+    (µg/m³) and the day's highest hourly value."""
+    local = local_wall_clock(iso_instant(F.col("since")), zone)
+    rows = air.where(F.col("site_id").isNotNull()).select("site_id", "averageValue", local.alias("ts"))
+    rows = rows.where(F.col("ts").isNotNull())
+    g = rows.groupBy("site_id", F.col("ts").cast("date").alias("local_date"))
+    return g.agg(F.count(F.lit(1)).alias("n_readings"),
+                 F.count(F.when(F.col("averageValue") > threshold, True)).alias("n_above"),
+                 F.max("averageValue").alias("max_pm25"))

@@ -188,3 +188,20 @@ def backfill_site_metadata(air: DataFrame, site_names: DataFrame) -> tuple[DataF
     errors = (j.where(F.col("_cid").isNotNull() & F.col("_known").isNull())
               .select("obs_id", F.col("_cid").alias("candidate_site_id")))
     return repaired, errors
+
+
+def rejects_summary(weather_payloads: DataFrame, register_lines: DataFrame, air_payloads: DataFrame,
+                    traffic_payloads: DataFrame) -> DataFrame:
+    """Rejected payloads and records per feed and reason, with how many
+    payloads they came from: the quality view of the landed feeds."""
+    none = weather_payloads.sparkSession.createDataFrame([], "obs_id string")
+    parts = [("weather", weather_load_plan(weather_payloads, register_lines, none)[1]),
+             ("air", air_load_plan(air_payloads, none)[1]),
+             ("traffic", traffic_load_plan(traffic_payloads, none)[1])]
+    out = None
+    for feed, rej in parts:
+        g = rej.groupBy("reason").agg(F.count(F.lit(1)).alias("n_rejects"),
+                                      F.count_distinct("payload_id").alias("n_payloads"))
+        g = g.select(F.lit(feed).alias("feed"), "reason", "n_rejects", "n_payloads")
+        out = g if out is None else out.unionByName(g)
+    return out

@@ -141,3 +141,21 @@ def test_traffic_load_matches_python(spark, tables):
         else:
             assert got[k].line is None
         assert got[k].congestionIndex == f["properties"].get("congestionIndex")
+
+
+def test_rejects_summary_counts(spark, tables):
+    from metrosense.jobs import harvest as jobs
+    got = {(r.feed, r.reason): r for r in jobs.rejects_summary(spark, tables).collect()}
+    for feed, table in (("weather", "weather_payloads"), ("air", "air_payloads"), ("traffic", "traffic_payloads")):
+        rows = read_table(spark, tables, table).collect()
+        nulls = sum(1 for r in rows if r.body is None)
+        bad = sum(1 for r in rows if r.body is not None and _loads(r.body) is None)
+        assert (got[(feed, "null body")].n_rejects if (feed, "null body") in got else 0) == nulls
+        assert (got[(feed, "unreadable json")].n_rejects if (feed, "unreadable json") in got else 0) == bad
+    weather_nulls = 0
+    for p in read_table(spark, tables, "weather_payloads").collect():
+        doc = _loads(p.body)
+        data = doc.get("observations", {}).get("data") if isinstance(doc, dict) and isinstance(doc.get("observations"), dict) else None
+        if isinstance(data, list):
+            weather_nulls += sum(1 for rec in data if isinstance(rec, dict) and _int(rec.get("wmo")) is None)
+    assert (got[("weather", "null wmo")].n_rejects if ("weather", "null wmo") in got else 0) == weather_nulls
