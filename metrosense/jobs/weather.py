@@ -135,3 +135,15 @@ SELECT wmo, date_trunc('day', {_LOCAL_TS}) AS period_start,
 FROM weather_docs WHERE wmo IS NOT NULL AND {_LOCAL_TS} IS NOT NULL
 GROUP BY wmo, date_trunc('day', {_LOCAL_TS})
 """
+
+
+def weather_name_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per WMO and reported name, first and last observation time."""
+    return stations.weather_name_history(_docs(spark, base_dir))
+
+
+WEATHER_NAME_HISTORY_SQL = f"""
+WITH g AS (SELECT wmo, name, min({_LOCAL_TS}) AS first_seen, max({_LOCAL_TS}) AS last_seen, count(*) AS n_obs
+           FROM weather_docs WHERE wmo IS NOT NULL AND name IS NOT NULL GROUP BY wmo, name)
+SELECT wmo, name, first_seen, last_seen, n_obs, CAST(count(*) OVER (PARTITION BY wmo) AS INTEGER) AS names_used FROM g
+"""

@@ -68,3 +68,17 @@ def map_centre(markers: DataFrame) -> DataFrame:
 def station_name_counts(stations: DataFrame) -> DataFrame:
     return (stations.groupBy("name").agg(F.count(F.lit(1)).alias("station_count"))
             .orderBy(F.desc("station_count"), F.asc("name")))
+
+
+def weather_name_history(docs: DataFrame) -> DataFrame:
+    """Per WMO and reported name: first and last local observation time and
+    the number of rows, with how many names the WMO has used."""
+    from pyspark.sql.window import Window
+    from metrosense.functions.timeparse import compact_local
+    ts = compact_local(F.col("local_date_time_full"))
+    g = (docs.where(F.col("wmo").isNotNull() & F.col("name").isNotNull())
+         .groupBy("wmo", "name").agg(F.min(ts).alias("first_seen"), F.max(ts).alias("last_seen"),
+                                     F.count(F.lit(1)).alias("n_obs")))
+    # One row per (station, name): the window runs over a station's names only.
+    names = F.count(F.lit(1)).over(Window.partitionBy("wmo"))
+    return g.select("wmo", "name", "first_seen", "last_seen", "n_obs", names.cast("int").alias("names_used"))
