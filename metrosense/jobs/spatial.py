@@ -8,9 +8,16 @@ from metrosense.operators import spatial
 from metrosense.plans import regions as rj
 from metrosense.sources.census import vehicle_census as parse_census
 from metrosense.sources.regions import region_boundaries as parse_regions
+from metrosense.session import materialize
 from metrosense.sources.tables import read_table
 
 
+def _parsed_regions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Regions parsed once for jobs that use them several times (a bounded
+    reference table, checkpointed to the shared folder)."""
+    return materialize(region_boundaries(spark, base_dir))
+
+
 def region_boundaries(spark: SparkSession, base_dir: str, state: str = "Victoria") -> DataFrame:
     """Statistical-area polygons of one state, with bounding boxes."""
     return parse_regions(read_table(spark, base_dir, "sa2_regions"), state)
@@ -29,13 +36,13 @@ def vehicle_census(spark: SparkSession, base_dir: str) -> DataFrame:
 def nearest_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per road segment, the nearest statistical area by planar distance."""
     lines = rj.segment_lines(read_table(spark, base_dir, "traffic_docs"))
-    bounds = region_boundaries(spark, base_dir)
+    bounds = _parsed_regions(spark, base_dir)
     return rj.nearest_region(lines, "segment_id", bounds, spatial.region_centroids(bounds))
 
 
 def region_overrides(spark: SparkSession, base_dir: str, overrides: dict[str, str] = rj.DEFAULT_OVERRIDES) -> DataFrame:
     """Hand-picked statistical areas for some freeways, with centroids."""
-    bounds = region_boundaries(spark, base_dir)
+    bounds = _parsed_regions(spark, base_dir)
     return rj.region_overrides(spark, bounds, spatial.region_centroids(bounds), overrides)
 
 
@@ -51,8 +58,8 @@ def nearest_weather_station(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def attach_station_stats(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per statistical area, the yearly statistics of its nearest stations."""
-    bounds = region_boundaries(spark, base_dir)
-    return rj.attach_station_stats(bounds, spatial.region_centroids(bounds),
+    bounds = _parsed_regions(spark, base_dir)
+    return rj.attach_station_stats(bounds, materialize(spatial.region_centroids(bounds)),
                                    read_table(spark, base_dir, "weather_docs"), read_table(spark, base_dir, "air_docs"))
 
 
