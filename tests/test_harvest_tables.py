@@ -159,3 +159,35 @@ def test_rejects_summary_counts(spark, tables):
         if isinstance(data, list):
             weather_nulls += sum(1 for rec in data if isinstance(rec, dict) and _int(rec.get("wmo")) is None)
     assert (got[("weather", "null wmo")].n_rejects if ("weather", "null wmo") in got else 0) == weather_nulls
+
+
+def test_weather_stream_restart_equals_batch(spark, sf001, scratch_dir):
+    import os
+    from metrosense.operators.store import ObservationStore
+    from metrosense.schemas import WEATHER_PAYLOADS, WEATHER_STORE_COLUMNS
+    from metrosense.streaming.harvest import payload_stream, start_harvest
+    payloads = read_table(spark, sf001, "weather_payloads")
+    register = read_table(spark, sf001, "station_lines")
+    base = read_table(spark, sf001, "weather_docs")
+    landing = os.path.join(scratch_dir, "landing")
+    cut = payloads.selectExpr("percentile_approx(payload_id, 0.5)").first()[0]
+    payloads.where(f"payload_id <= {cut}").coalesce(1).write.parquet(os.path.join(landing, "a"))
+    store_dir, ck = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ck")
+    plan = lambda batch, keys: hv.weather_load_plan(batch, register, keys)
+
+    def run():
+        store = ObservationStore(spark, store_dir, hv.WEATHER_STORE_SCHEMA, base=base)
+        q = start_harvest(payload_stream(spark, landing + "/*", WEATHER_PAYLOADS, "*.parquet"), plan, store,
+                          hv.weather_date, os.path.join(scratch_dir, "rejects"), ck)
+        q.awaitTermination()
+        return store
+
+    run()
+    payloads.where(f"payload_id > {cut}").coalesce(1).write.parquet(os.path.join(landing, "b"))
+    streamed_rows = [r.obs_id for r in run().appended().select("obs_id").collect()]
+    streamed = set(streamed_rows)
+    assert len(streamed_rows) == len(streamed)
+    batch, _ = hv.weather_load_plan(payloads, register, base)
+    batch_ids = [r.obs_id for r in batch.select("obs_id").collect()]
+    # Every key once; the same key set as one batch over everything.
+    assert len(batch_ids) == len(set(batch_ids)) and streamed == set(batch_ids)
