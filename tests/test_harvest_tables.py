@@ -164,7 +164,7 @@ def test_rejects_summary_counts(spark, tables):
 def test_weather_stream_restart_equals_batch(spark, sf001, scratch_dir):
     import os
     from metrosense.operators.store import ObservationStore
-    from metrosense.schemas import WEATHER_PAYLOADS, WEATHER_STORE_COLUMNS
+    from metrosense.schemas import WEATHER_PAYLOADS
     from metrosense.streaming.harvest import payload_stream, start_harvest
     payloads = read_table(spark, sf001, "weather_payloads")
     register = read_table(spark, sf001, "station_lines")
