@@ -117,6 +117,8 @@ def hash_strings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Every string of the segments listed in ``places``."""
     for pdf in batches:
         for name, text, places in zip(pdf["id"], pdf["text"], pdf["places"]):
+            if text is None or places is None or not len(places):
+                continue
             data = np.frombuffer(text.encode("utf-8", "surrogatepass") + bytes(WINDOW + LENGTH), np.uint8)
             views = np.lib.stride_tricks.sliding_window_view(data, WINDOW + LENGTH - 1)
             for i in range(0, len(places), 1_000):
@@ -170,14 +172,14 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     places = lambda again: F.collect_list(F.when(F.col("again") == again, F.col("place")))
     marks = materialize(found.groupBy("id").agg(places(True).alias("places"), places(False).alias("edges")))
 
-    edges = named.join(marks.where(F.size("edges") > 0).select("id", F.col("edges").alias("places")), "id")
+    # both joins below read the documents by the same exchange, so that texts are shuffled once
+    edges = docs.join(marks.select("id", F.col("edges").alias("places")), "id", "left")
     strings = edges.mapInPandas(hash_strings, f"hash bigint, id {kind}, at bigint")
     later = F.rank().over(Window.partitionBy("hash").orderBy("id", "at")) > 1
     single = (strings.withColumn("again", later).where("again").groupBy("id")
               .agg(F.collect_list(F.col("at") * 256).alias("strings")))
-    spans = materialize(marks.select("id", "places").join(single, "id", "left").select(
+    spans = marks.select("id", "places").join(single, "id", "left").select(
         "id", F.concat("places", F.coalesce("strings", F.array().cast("array<bigint>"))).alias("places"))
-        .where(F.size("places") > 0))
     return docs.join(spans, "id", "left").mapInPandas(
         cut, f"id {kind}, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
     ).withColumnRenamed("id", id_col)
