@@ -10,9 +10,9 @@ but about two in a million at similarity 0.8.
 
 Documents that share a key are candidates, and links between them are confirmed
 on their full shingle sets. Groups of copies never become all pairs: equal sets
-are one class, the members of a key are compared with its first member only,
-and by the triangle inequality of the Jaccard distance just those that may
-still have an unknown link are compared further."""
+are one class, documents are first compared with the one that most others
+resemble, and only pairs that are not connected by then, and that the triangle
+inequality of the Jaccard distance does not rule out, are compared further."""
 
 from __future__ import annotations
 
@@ -137,8 +137,13 @@ def find_links(keyed: DataFrame, docs: DataFrame, size: int, similarity: int) ->
     """Confirmed links (a, b) that connect whatever links exist among documents
     with a common key. keyed: id and keys; docs: id and text."""
     rows = keyed.select("id", F.explode("keys").alias("key"))
-    hubs = rows.groupBy("key").agg(F.min("id").alias("hub"), F.max("id").alias("last")).where("hub <> last").select("key", "hub")
-    rows = materialize(rows.join(hubs, "key"))
+    shared = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
+    rows = materialize(rows.join(shared, "key"))
+    # the document that shares most with others, often what they were copied from, is the best to compare them with
+    weight = rows.groupBy("id").agg(F.sum("n").alias("weight"))
+    rows = rows.join(weight, "id").select("key", "id", F.struct(-F.col("weight"), "id").alias("place"))
+    hubs = rows.groupBy("key").agg(F.min("place").alias("hub"))
+    rows = materialize(rows.join(hubs, "key").select("key", "id", "hub"))
     sets = materialize(full_sets(docs.join(rows.select("id").distinct(), "id", "left_semi"), size).dropDuplicates(["id"]))
     far = 1 - similarity / 100
 
@@ -153,34 +158,41 @@ def find_links(keyed: DataFrame, docs: DataFrame, size: int, similarity: int) ->
             .select("a", "b", (1 - F.col("common") / F.col("union")).alias("d"),
                     (100 * F.col("common") >= similarity * F.col("union")).alias("linked")))
 
-    # first each document with the smallest it shares a key with; keys within one star are done
-    tested = compare(rows.groupBy(F.col("id").alias("b")).agg(F.min("hub").alias("a")).where("a <> b"))
-    links = [tested.where("linked").select("a", "b")]
-    star = links[0].select(F.col("b").alias("id"), F.col("a").alias("centre"))
-    label = rows.select("id", "key").join(star, "id", "left").select("id", "key", F.coalesce("centre", "id").alias("centre"))
-    open_keys = label.groupBy("key").agg(F.min("centre").alias("x"), F.max("centre").alias("y")).where("x <> y").select("key")
-    rows = materialize(rows.select("id", "key").join(open_keys, "key", "left_semi"))
+    # First each document with the best it shares a key with. A label names a group that is known to be connected.
+    first = rows.groupBy(F.col("id").alias("b")).agg(F.min("hub").alias("hub"))
+    tested = compare(first.select("b", F.col("hub.id").alias("a")).where("a <> b"))
+    links, new = [tested.where("linked").select("a", "b")], True
+    star = tested.select(F.col("b").alias("id"), F.when(F.col("linked"), F.col("a")).alias("to"), F.col("a").alias("centre"), "d")
+    rows = rows.select("key", "id").join(star, "id", "left").select(
+        "key", "id", F.coalesce("to", "id").alias("label"), F.coalesce("centre", "id").alias("centre"), F.coalesce("d", F.lit(0.0)).alias("d"))
+    turn = 0
     while True:
-        left = rows.groupBy("key").agg(F.count("*").alias("n")).agg(
-            F.sum("n").alias("rows"), F.sum(F.col("n") * (F.col("n") - 1) / 2).alias("pairs")).first()
+        # keys whose members are all connected are done
+        turn += 1
+        groups = rows.groupBy("key", "label").agg(F.count("*").alias("n"), F.min(F.struct(F.xxhash64("id", F.lit(turn)), "id")).alias("one"))
+        keys = groups.groupBy("key").agg(F.max(F.struct("n", "label", "one")).alias("main"), F.count("*").alias("groups"), (
+            F.sum("n") * F.sum("n") - F.sum(F.col("n") * F.col("n"))).alias("pairs")).where("groups > 1")
+        rows = materialize(rows.join(keys.select("key", "pairs", F.col("main.label").alias("main"), F.col("main.one.id").alias("other")), "key"))
+        left = rows.agg(F.count("*").alias("rows"), F.sum(F.col("pairs") * (F.col("label") == F.col("main")).cast("int")).alias("pairs")).first()
         if not left["rows"]:
             break
-        if left["pairs"] <= 4 * left["rows"]:
-            other = rows.select("key", F.col("id").alias("b"))
-            pairs = rows.withColumnRenamed("id", "a").join(other, "key").where("a < b").select("a", "b").distinct()
-            links.append(compare(pairs).where("linked").select("a", "b"))
+        if not new or left["pairs"] <= 4 * left["rows"]:
+            # every pair that is not known to be connected and, by its distances from a common centre, may be linked
+            mine = rows.select("key", F.col("id").alias("a"), F.col("label").alias("la"), F.col("centre").alias("ca"), F.col("d").alias("da"))
+            near = (F.col("ca") != F.col("centre")) | (F.abs(F.col("da") - F.col("d")) <= far + 1e-9)
+            pairs = mine.join(rows.select("key", F.col("id").alias("b"), "label", "centre", "d"), "key").where(
+                (F.col("a") < F.col("b")) & (F.col("la") != F.col("label")) & near)
+            links.append(compare(pairs.select("a", "b").distinct()).where("linked").select("a", "b"))
             break
-        hubs = rows.groupBy("key").agg(F.min("id").alias("a"))
-        spokes = rows.withColumnRenamed("id", "b").join(hubs, "key").where("a <> b")
-        tested = compare(spokes.select("a", "b").distinct())
-        links.append(tested.where("linked").select("a", "b"))
-        spokes = spokes.join(tested, ["a", "b"])
-        nearest = spokes.where("not linked").groupBy("key").agg(F.min("d").alias("nearest"))
-        # a member linked with the hub matters only if one that isn't may be linked with it
-        rows = materialize(spokes.join(nearest, "key").where(~F.col("linked") | (F.col("d") >= F.col("nearest") - far - 1e-9))
-                           .select(F.col("b").alias("id"), "key"))
-        several = rows.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
-        rows = rows.join(several, "key", "left_semi")
+        # members outside a key's largest group try one member of it, another in each key and turn
+        asked = rows.where("label <> main").select("label", "main", F.col("other").alias("a"), F.col("id").alias("b"))
+        tested = compare(asked.select("a", "b").distinct())
+        found = tested.where("linked").select("a", "b")
+        links.append(found)
+        joined = materialize(asked.join(found, ["a", "b"]).groupBy(F.greatest("label", "main").alias("label")).agg(
+            F.min(F.least("label", "main")).alias("to")))
+        new = 10 * found.count() >= tested.count()  # another turn pays while many find their group
+        rows = rows.join(joined, "label", "left").select("key", "id", F.coalesce("to", "label").alias("label"), "centre", "d")
     every = links[0]
     for more in links[1:]:
         every = every.union(more)
