@@ -130,11 +130,11 @@ def instant_literal(value: datetime) -> Column:
 
 
 def in_local_period(ts: Column, period: Period) -> Column:
-    """Predicate: zoneless ``ts`` lies in ``period`` (true for every non-null
-    ``ts`` when the period has no year)."""
+    """Predicate: zoneless ``ts`` lies in ``period`` (true for every row,
+    unparseable times included, when the period has no year)."""
     b = period.bounds()
     if b is None:
-        return ts.isNotNull()
+        return F.lit(True)
     return (ts >= ntz_literal(b[0])) & (ts < ntz_literal(b[1]))
 
 
@@ -142,7 +142,7 @@ def in_zoned_period(ts: Column, period: Period, zone: str = MELBOURNE) -> Column
     """Predicate: instant ``ts`` lies in the local ``period`` of ``zone``."""
     b = zoned_bounds(period, zone)
     if b is None:
-        return ts.isNotNull()
+        return F.lit(True)
     return (ts >= instant_literal(b[0])) & (ts < instant_literal(b[1]))
 
 

@@ -56,7 +56,9 @@ def _stream(spark, base_dir, table, schema, plan, store_schema, base_table, date
             max_files_per_trigger=None):
     run = new_run_dir(spark, f"{table}-stream")
     store = _store(spark, run, store_schema, read_table(spark, base_dir, base_table))
-    stream = payload_stream(spark, base_dir, schema, f"{table}.parquet", max_files_per_trigger)
+    read_table(spark, base_dir, table)  # fails if there is no such table
+    # the pattern stands for the table's own path, be it one file or a folder of files
+    stream = payload_stream(spark, f"{base_dir.rstrip('/')}/{table}.parque[t]", schema, None, max_files_per_trigger)
     q = start_harvest(stream, plan, store, date_of, f"{run}/rejects", f"{run}/checkpoint")
     q.awaitTermination()
     return store.appended().select(*columns)

@@ -12,7 +12,6 @@ from metrosense.functions.geo import coordinate_pairs, linestring_first_point, p
 from metrosense.functions.periods import (MELBOURNE, Period, in_local_period, in_zoned_period,
                                           text_range, zoned_bounds)
 from metrosense.functions.text import first_key_word, words
-from metrosense.session import spread
 from metrosense.functions.timeparse import compact_local, iso_instant
 
 WEATHER_OBS_COLUMNS = ["obs_id", "wmo", "name", "local_date_time_full", "air_temp", "wind_spd_kmh"]
@@ -42,6 +41,13 @@ def station_filter_frame(docs: DataFrame, wmo_ids: DataFrame) -> DataFrame:
     return _weather_projection(docs.join(ids, "wmo", "left_semi"))
 
 
+def air_site_filter(air: DataFrame, site_ids: list[str]) -> DataFrame:
+    """Stored PM2.5 readings of the given sites, ids compared exactly (pushed to
+    the scan as an IN filter; null ids never match)."""
+    rows = air.where(F.col("site_id").isin(list(site_ids))) if site_ids else air.limit(0)
+    return rows.select("obs_id", "site_id", "site_name", iso_instant(F.col("since")).alias("since"), "averageValue")
+
+
 def weather_period_rows(docs: DataFrame, period: Period) -> DataFrame:
     """Weather docs whose local time lies in ``period``. The fixed-width text
     range is added so Parquet can skip row groups; the parsed test decides."""
@@ -119,8 +125,8 @@ def with_stored_pairs(traffic: DataFrame, *keep: str) -> DataFrame:
 
     The check runs inside an outer generator rather than a filter: Catalyst
     would push a filter below the parse's projection and inline the parse
-    into it, parsing every row twice (and before the rows are spread)."""
-    rows = spread(traffic.where(F.col("geometry.type") == "LineString").select(*keep, "geometry"))
+    into it, parsing every row twice."""
+    rows = traffic.where(F.col("geometry.type") == "LineString").select(*keep, "geometry")
     rows = rows.select(*keep, coordinate_pairs(F.col("geometry.coordinates")).alias("_p"))
     checked = F.explode_outer(F.when(pairs_are_line(F.col("_p")), F.array(F.col("_p"))))
     return rows.select(*keep, checked.alias("pairs")).where(F.col("pairs").isNotNull())

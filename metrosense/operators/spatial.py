@@ -24,6 +24,8 @@ from metrosense.session import materialize
 # Grid cell sizes (degrees) of the nearest-station search; each divides 360.
 STATION_LEVELS = (1.0, 10.0, 180.0)
 # Search margins (degrees) of the nearest-region search.
+#: Distances are compared after rounding to 9 decimals, so candidates this much farther can still tie.
+ROUNDING = 2e-9
 REGION_MARGINS = (0.1, 2.0, 1000.0)
 REGION_MIN_CELL = 0.25
 ROUND_DIGITS = 9
@@ -168,7 +170,7 @@ def line_region_distances(pairs: DataFrame, edges: DataFrame, key: str) -> DataF
     e = F.col("e")
     near = _bbox_gap(F.col("l_minx"), F.col("l_maxx"), F.col("l_miny"), F.col("l_maxy"),
                      F.least(e["ax"], e["bx"]), F.greatest(e["ax"], e["bx"]),
-                     F.least(e["ay"], e["by"]), F.greatest(e["ay"], e["by"])) <= F.col("bound") + 1e-12
+                     F.least(e["ay"], e["by"]), F.greatest(e["ay"], e["by"])) <= F.col("bound") + ROUNDING
     on_ray = (e["ay"] > F.col("fy")) != (e["by"] > F.col("fy"))
     j = j.where(near | on_ray).select(key, "sa2_code21", "line", "fx", "fy", "e", near.alias("near"))
     segs = line_segments_sql("line")
@@ -220,7 +222,7 @@ def nearest_region(lines: DataFrame, key: str, boundaries: DataFrame,
                                                     lambda a2, q: F.least(a2, F.hypot(p["x"] - q["x"], p["y"] - q["y"])))))
         cand = cand.where(gap <= m).select(key, "sa2_code21", gap.alias("gap"), sample_ub.alias("ub"))
         bound = cand.groupBy(key).agg(F.min("ub").alias("bound"))
-        pairs = (cand.join(bound, key).where(F.col("gap") <= F.col("bound") + 1e-12)
+        pairs = (cand.join(bound, key).where(F.col("gap") <= F.col("bound") + ROUNDING)
                  .select(key, "sa2_code21", "bound")
                  .join(remaining.select(key, "line", "fx", "fy", "l_minx", "l_maxx", "l_miny", "l_maxy"), key))
         dist = line_region_distances(pairs, edges, key)

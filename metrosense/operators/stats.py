@@ -225,7 +225,7 @@ def calibration_line(pred: DataFrame, actual: str = "avg_pm25", predicted: str =
 
 
 def kmeans_fixed_point(points: DataFrame, k: int = 3, x: str = "latitude", y: str = "longitude",
-                       seed: int = 7, max_rounds: int = 100) -> tuple[DataFrame, list[tuple[float, float]]]:
+                       seed: int = 7) -> tuple[DataFrame, list[tuple[float, float]]]:
     """k-means on raw (x, y) refined to an exact fixed point.
 
     Spark ML's k-means|| gives the start; Lloyd rounds then run as Spark
@@ -236,7 +236,10 @@ def kmeans_fixed_point(points: DataFrame, k: int = 3, x: str = "latitude", y: st
 
     pts = points.where(F.col(x).isNotNull() & F.col(y).isNotNull())
     distinct = pts.select(x, y).distinct().count()
-    kk = max(1, min(k, distinct))
+    if distinct < 2:  # Spark ML needs two clusters
+        centres = [(float(r[x]), float(r[y])) for r in pts.select(x, y).distinct().collect()]
+        return pts.withColumn("cluster", F.lit(0)), centres
+    kk = min(k, distinct)
     vec = VectorAssembler(inputCols=[x, y], outputCol="_features").transform(pts.select(x, y))
     model = KMeans(k=kk, seed=seed, featuresCol="_features", maxIter=50, tol=0.0).fit(vec)
     centres = sorted((float(c[0]), float(c[1])) for c in model.clusterCenters())
@@ -250,7 +253,7 @@ def kmeans_fixed_point(points: DataFrame, k: int = 3, x: str = "latitude", y: st
             best_d = F.least(best_d, d[i])
         return best
 
-    for _ in range(max_rounds):
+    while True:
         stats = pts.groupBy(assign(centres).alias("c")).agg(F.avg(x).alias("cx"), F.avg(y).alias("cy")).collect()
         moved = {int(r["c"]): (float(r["cx"]), float(r["cy"])) for r in stats}
         new = [moved.get(i, centres[i]) for i in range(len(centres))]
@@ -262,7 +265,8 @@ def kmeans_fixed_point(points: DataFrame, k: int = 3, x: str = "latitude", y: st
             missing = [i for i in range(len(new)) if i not in moved][0]
             new[missing] = (float(far[x]), float(far[y]))
         new = sorted(new)
-        if new == centres:
+        still = all(abs(a - b) <= 1e-12 for p, q in zip(new, centres) for a, b in zip(p, q))
+        if still:
             break
         centres = new
     labelled = pts.select("*", assign(centres).alias("cluster"))

@@ -47,6 +47,17 @@ def pm25_summary(air: DataFrame, period: Period, zone: str = MELBOURNE) -> DataF
                     "avg_pm25", "max_pm25", "min_pm25")
 
 
+def air_category_means(air: DataFrame, period: Period, zone: str = MELBOURNE) -> DataFrame:
+    """Mean, maximum and minimum PM2.5 per site over a local period, one row
+    each, with the number of readings behind them. Sites without readings in the
+    period keep their rows."""
+    v = F.when(in_zoned_period(iso_instant(F.col("since")), period, zone), F.col("averageValue"))
+    sites = air.where(F.col("site_id").isNotNull()).groupBy("site_id").agg(
+        F.avg(v).alias("avg_pm25"), F.max(v).alias("max_pm25"), F.min(v).alias("min_pm25"), F.count(v).alias("n"))
+    return sites.unpivot(["site_id", "n"], ["avg_pm25", "max_pm25", "min_pm25"], "metric", "value").select(
+        "site_id", "metric", "value", "n")
+
+
 def category_means(docs: DataFrame, period: Period, metrics=("air_temp", "wind_spd_kmh")) -> DataFrame:
     """Mean and non-null count of each metric per station over a period,
     in long form (the numbers behind the bar charts)."""

@@ -94,10 +94,14 @@ def every_freeway_peaks(traffic: DataFrame, period: Period = Period(2024, 5)) ->
     return out.select(key_of_name(F.col("freewayName")).alias("Segment"), "freewayName", *freeways.PEAK_FIELDS)
 
 
+#: Keeps outer white space, line breaks, and the difference between null and empty text.
+CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+               "nullValue": "\\N"}
+
+
 def write_profile_csv(profile: DataFrame, path: str) -> None:
     """The profile as one CSV folder with a header row; geometry is WKT text."""
-    profile.select(*PROFILE_COLUMNS).write.mode("errorifexists").option("header", True) \
-        .option("escape", '"').csv(path)
+    profile.select(*PROFILE_COLUMNS).write.mode("errorifexists").options(**CSV_OPTIONS).csv(path)
 
 
 def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -107,6 +111,5 @@ def read_profile_csv(spark: SparkSession, path: str) -> DataFrame:
     trimmed = [c.strip() for c in raw_header]
     if trimmed != PROFILE_COLUMNS:
         raise ValueError(f"unexpected profile header: {raw_header}")
-    df = (spark.read.schema(PROFILE_SCHEMA).option("header", True).option("escape", '"')
-          .option("enforceSchema", True).csv(path))
+    df = (spark.read.schema(PROFILE_SCHEMA).options(**CSV_OPTIONS, multiLine=True, enforceSchema=True).csv(path))
     return df.toDF(*trimmed)

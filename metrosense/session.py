@@ -65,14 +65,3 @@ def materialize(df):
     small intermediate frames that iterative plans reuse."""
     ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
-
-
-def spread(df):
-    """Round-robin a frame that has fewer partitions than the cluster has
-    task slots, before CPU-heavy per-row work (JSON parsing, array
-    functions). Large inputs already arrive in many splits and pass through
-    unchanged, so this never adds a shuffle at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrosense.functions.timeparse import iso_instant
-from metrosense.session import spread
 from metrosense.schemas import AIR_PAYLOAD_SCHEMA, AIR_SITE_LIST_SCHEMA, JSON_OPTIONS
 
 
@@ -50,7 +49,7 @@ def parsed_air_payloads(payloads: DataFrame) -> DataFrame:
     """Each payload parsed once: ``reason`` (null when readable), site name,
     coordinates and ``r``, its current reading (null when none)."""
     doc = F.from_json("body", AIR_PAYLOAD_SCHEMA, JSON_OPTIONS)
-    parsed = spread(payloads).select("payload_id", "site_id", "fetched_at", "body", doc.alias("doc"))
+    parsed = payloads.select("payload_id", "site_id", "fetched_at", "body", doc.alias("doc"))
     return parsed.select("payload_id", "site_id", "fetched_at", _payload_reason().alias("reason"),
                          F.col("doc.siteName").alias("site_name"),
                          F.get(F.col("doc.geometry.coordinates"), 0).alias("latitude"),

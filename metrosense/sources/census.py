@@ -15,7 +15,7 @@ def vehicle_census(records: DataFrame) -> DataFrame:
     doc = F.from_json("body", CENSUS_BODY_SCHEMA)
     rows = records.select("record_id", doc.alias("d")).select(
         "record_id",
-        F.trim(F.col("d").getField(" sa2_code_2021")).alias("sa2_code"),
+        F.regexp_replace(F.col("d").getField(" sa2_code_2021"), r"^\s+|\s+$", "").alias("sa2_code"),
         F.col("d").getField(" total_dwellings").try_cast("int").alias("total_dwellings"),
         F.col("d").getField("num_mot_veh_per_dwg_tot_dwgs").try_cast("int").alias("num_mot_veh_per_dwg_tot_dwgs"),
     ).where(F.col("sa2_code").isNotNull() & (F.col("sa2_code") != ""))

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from metrosense.functions.geo import coordinate_pairs, pairs_are_line, pairs_to_line
 from metrosense.functions.timeparse import iso_local
-from metrosense.session import spread
 from metrosense.schemas import JSON_OPTIONS, TRAFFIC_PAYLOAD_SCHEMA
 
 
@@ -25,7 +24,7 @@ def _parsed(payloads: DataFrame) -> DataFrame:
 def parsed_traffic_payloads(payloads: DataFrame) -> DataFrame:
     """Each collection parsed once: ``reason`` (null when readable) and its
     ``features``."""
-    return _parsed(spread(payloads)).select("payload_id", "fetched_at", _payload_reason().alias("reason"),
+    return _parsed(payloads).select("payload_id", "fetched_at", _payload_reason().alias("reason"),
                                             F.col("doc.features").alias("features"))
 
 

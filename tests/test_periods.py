@@ -58,7 +58,7 @@ def test_period_filter_keeps_hour_zero_and_last_second(spark):
     assert day == ["a", "b"]
     hour0 = [r.obs_id for r in weather_period_filter(docs, Period(2024, 5, 7, 0)).collect()]
     assert hour0 == ["a"]
-    assert len(weather_period_filter(docs, Period()).collect()) == 3
+    assert len(weather_period_filter(docs, Period()).collect()) == 5  # no year: every row
 
 
 def test_truncation_ignores_session_zone(spark):
