@@ -68,10 +68,11 @@ def fit_machine(terms: list[np.ndarray], y: np.ndarray, rank: int = 4, steps: in
     errors, of those in ``least_docs`` documents or more. With one class or
     none the result is a constant."""
     positive = (y.sum() + 0.5) / (len(y) + 1)
-    every = np.concatenate(terms).astype(np.int64) if terms else np.zeros(0, np.int64)
-    rows = np.repeat(np.arange(len(terms)), [len(t) for t in terms])
-    known, places, count = np.unique(every, return_inverse=True, return_counts=True)
-    toxic = np.bincount(places, y[rows], len(known)) if len(known) else np.zeros(0)
+    every = np.concatenate(terms) if terms else np.zeros(0, np.int32)
+    rows = np.repeat(np.arange(len(terms), dtype=np.int32), [len(t) for t in terms])
+    count = np.bincount(every, minlength=BUCKETS)
+    known = np.flatnonzero(count)
+    count, toxic = count[known], np.bincount(every, y[rows], BUCKETS)[known]
     mean = y.mean() if len(y) else 0
     apart = np.abs(toxic - count * mean) / np.sqrt(np.maximum(count * (1 - count / (len(y) + 1)), 1e-9))
     apart[count < least_docs] = -1
@@ -113,7 +114,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sampl
     sample = labelled_sample(docs, labels, label, sample_rows, id_col, text_col)
     got = sample.mapInPandas(describe, "x array<int>, y int").toPandas()
     order = sorted(range(len(got)), key=lambda i: (got["y"].iat[i], bytes(np.asarray(got["x"].iat[i], np.int32))))
-    return fit_machine([np.asarray(got["x"].iat[i], np.int64) for i in order], got["y"].to_numpy(float)[order])
+    return fit_machine([np.asarray(got["x"].iat[i], np.int32) for i in order], got["y"].to_numpy(float)[order])
 
 
 def score_toxicity(docs: DataFrame, model: Machine, text_col: str = "text", score_col: str = "score") -> DataFrame:
