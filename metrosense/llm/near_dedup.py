@@ -11,8 +11,10 @@ but about two in a million at similarity 0.8.
 Documents that share a key are candidates, and links between them are confirmed
 on their full shingle sets. Groups of copies never become all pairs: equal sets
 are one class, documents are first compared with the one that most others
-resemble, and only pairs that are not connected by then, and that the triangle
-inequality of the Jaccard distance does not rule out, are compared further."""
+resemble, and only pairs that are not connected by then are compared further.
+Most of these are ruled out inside the join, before a row is made of them: by
+the triangle inequality of the Jaccard distance, and by how many parity bits of
+the two sets differ, which is never more than the shingles that only one has."""
 
 from __future__ import annotations
 
@@ -29,6 +31,7 @@ from metrosense.session import materialize
 CHUNKS, SLOTS, BITS = 10, 5, 14
 SIMILARITY = 80  # per cent
 REMEMBERED = 400_000
+PARITY_BITS = 1024
 
 _random = np.random.RandomState(97)
 MULTIPLY = (_random.randint(0, 2 ** 31, CHUNKS * SLOTS, dtype=np.int64) * 2 + 1).astype(np.uint32)
@@ -106,14 +109,22 @@ def sign_documents(docs: DataFrame, size: int) -> DataFrame:
     return docs.mapInPandas(sign, f"id {kind}, n bigint, mark binary, keys array<bigint>")
 
 
+def parity_bits(shingles: np.ndarray) -> np.ndarray:
+    """Whether an odd number of shingles falls into each of PARITY_BITS buckets, as 64-bit words."""
+    counts = np.bincount((shingles % np.uint64(PARITY_BITS)).astype(np.int64), minlength=PARITY_BITS)
+    return np.packbits((counts & 1).astype(np.uint8)).view(np.int64)
+
+
 def full_sets(docs: DataFrame, size: int) -> DataFrame:
+    """id, the set s and its parity bits, from (id, text)."""
     def build(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
         for pdf in batches:
             for rows, texts in chunks(pdf):
-                yield pd.DataFrame({"id": rows["id"], "s": [s.view(np.int64) for s in shingle_sets(texts, size, hashes)]})
+                sets = shingle_sets(texts, size, hashes)
+                yield pd.DataFrame({"id": rows["id"], "s": [s.view(np.int64) for s in sets], "parity": [parity_bits(s) for s in sets]})
 
-    return docs.mapInPandas(build, f"id {docs.schema['id'].dataType.simpleString()}, s array<bigint>")
+    return docs.mapInPandas(build, f"id {docs.schema['id'].dataType.simpleString()}, s array<bigint>, parity array<bigint>")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -149,7 +160,7 @@ def find_links(keyed: DataFrame, docs: DataFrame, size: int, similarity: int) ->
 
     def compare(pairs: DataFrame) -> DataFrame:
         """a, b, their Jaccard distance and whether they are linked."""
-        left, right = sets.toDF("a", "left"), sets.toDF("b", "right")
+        left, right = (sets.select(F.col("id").alias(i), F.col("s").alias(s)) for i, s in (("a", "left"), ("b", "right")))
         common = F.size(F.array_intersect("left", "right"))
         every = F.size("left") + F.size("right") - F.col("common")
         return materialize(pairs.join(left, "a").join(right, "b").select(
@@ -177,11 +188,14 @@ def find_links(keyed: DataFrame, docs: DataFrame, size: int, similarity: int) ->
         if not left["rows"]:
             break
         if not new or left["pairs"] <= 4 * left["rows"]:
-            # every pair that is not known to be connected and, by its distances from a common centre, may be linked
-            mine = rows.select("key", F.col("id").alias("a"), F.col("label").alias("la"), F.col("centre").alias("ca"), F.col("d").alias("da"))
+            # every pair that is not known to be connected and, by its distances from a common centre and its parity bits, may be linked
+            rows = rows.join(sets.select("id", F.size("s").alias("n"), "parity"), "id").select("key", "id", "label", "centre", "d", "n", "parity")
+            mine = rows.toDF("key", "a", "la", "ca", "da", "na", "pa")
             near = (F.col("ca") != F.col("centre")) | (F.abs(F.col("da") - F.col("d")) <= far + 1e-9)
-            pairs = mine.join(rows.select("key", F.col("id").alias("b"), "label", "centre", "d"), "key").where(
-                (F.col("a") < F.col("b")) & (F.col("la") != F.col("label")) & near)
+            differ = sum(F.bit_count(F.col("pa")[i].bitwiseXOR(F.col("parity")[i])) for i in range(PARITY_BITS // 64))
+            alike = (100 + similarity) * differ <= (100 - similarity) * (F.col("na") + F.col("n"))
+            pairs = mine.join(rows.withColumnRenamed("id", "b"), "key").where(
+                (F.col("a") < F.col("b")) & (F.col("la") != F.col("label")) & near & alike)
             links.append(compare(pairs.select("a", "b").distinct()).where("linked").select("a", "b"))
             break
         # members outside a key's largest group try one member of it, another in each key and turn

@@ -42,6 +42,33 @@ def test_groups_equal_those_of_all_pairs(spark):
         assert [found[i] for i in range(len(texts))] == groups(texts, size)
 
 
+def test_copies_just_below_the_threshold_are_told_apart(spark):
+    """Made-up copies of one text, most of which differ from each other by a little too much."""
+    rnd = random.Random(5)
+    word = lambda: "".join(rnd.choices("abcdefgh", k=5))
+    words = [word() for _ in range(150)]
+    texts = []
+    for i in range(150):
+        changed = list(words)
+        for at in rnd.sample(range(150), rnd.choice((7, 8, 9, 12))):
+            changed[at] = word()
+        texts.append(" ".join(changed))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs, size=2).collect()}
+    assert [found[i] for i in range(len(texts))] == groups(texts, 2)
+    assert len(set(found.values())) > 1
+
+
+def test_parity_bits_never_overstate_a_difference():
+    import numpy as np
+
+    rnd = np.random.default_rng(4)
+    for size in (1, 50, 5_000):
+        a, b = (np.unique(rnd.integers(0, 10_000, size).astype(np.uint64)) for _ in range(2))
+        bits = sum(int(x).bit_count() for x in (near_dedup.parity_bits(a) ^ near_dedup.parity_bits(b)).view(np.uint64))
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def test_signatures_within_the_distance_share_a_key():
     import numpy as np
 
