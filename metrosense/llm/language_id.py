@@ -19,6 +19,7 @@ import re
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -70,22 +71,22 @@ class Segmenter:
     def __init__(self, pieces: list[str]):
         self.size = len(pieces)
         self.known = set(pieces)
+        self.length = np.fromiter(map(len, pieces), np.int64, len(pieces))
         self.automaton = ahocorasick.Automaton()
         for number, piece in enumerate(pieces[256:], 256):
-            self.automaton.add_word(piece, (number, len(piece)))
+            self.automaton.add_word(piece, number)
         self.automaton.make_automaton()
 
     def edges(self, words: list[str]):
         joined = "".join([START + w + "\n" for w in words])
-        found = np.array([(number, end + 1 - size, end + 1) for end, (number, size) in self.automaton.iter(joined)],
-                         np.int64).reshape(-1, 3)
+        last, piece = np.fromiter(chain.from_iterable(self.automaton.iter(joined)), np.int64).reshape(-1, 2).T
         size = np.fromiter(map(len, words), np.int64, len(words)) + 1
         start = np.cumsum(size + 1) - size - 1
         missing = set(joined) - self.known - {"\n"}
         spelled = [(i, list(c.encode("utf-8", "surrogatepass"))) for i, c in enumerate(joined) if c in missing] if missing else []
-        left = np.r_[found[:, 1], np.array([i for i, _ in spelled], np.int64)]
-        right = np.r_[found[:, 2], np.array([i + 1 for i, _ in spelled], np.int64)]
-        return found[:, 0], left, right, [b for _, b in spelled], start, start + size, len(joined)
+        left = np.r_[last + 1 - self.length[piece], np.array([i for i, _ in spelled], np.int64)]
+        right = np.r_[last + 1, np.array([i + 1 for i, _ in spelled], np.int64)]
+        return piece, left, right, [b for _, b in spelled], start, start + size, len(joined)
 
     def log_probability(self, words: list[str], p: np.ndarray) -> np.ndarray:
         """words x languages, from piece probabilities (pieces x languages)."""
@@ -194,7 +195,7 @@ def identify_language(docs: DataFrame, model: LanguageModel, id_col: str = "doc_
                 table = np.vstack([table, *(segmenter.log_probability(new[i:i + 50_000], model.probability)
                                             for i in range(0, len(new), 50_000))])
                 ends = np.cumsum([0, *map(len, words)])
-                found = np.fromiter((place[w] for ws in words for w in ws), np.int64, ends[-1])
+                found = np.fromiter(map(place.__getitem__, chain.from_iterable(words)), np.int64, ends[-1])
                 total = np.vstack([np.zeros(len(model.languages)), table[found].cumsum(0)])
                 margin = total[ends[1:]] - total[ends[:-1]] + model.prior
                 some = np.diff(ends) > 0
