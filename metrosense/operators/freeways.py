@@ -123,3 +123,22 @@ def freeway_peak_hours(traffic: DataFrame, period: Period = Period(2024)) -> Dat
         F.negative("mean_congestion_index").alias("neg"), "hour", "n_obs")).alias("b"))
     return best.select("freewayName", F.col("b.hour").alias("peak_hour"),
                        F.negative(F.col("b.neg")).alias("mean_congestion_index"), F.col("b.n_obs").alias("n_obs"))
+
+
+def segment_travel_reliability(traffic: DataFrame) -> DataFrame:
+    """Per segment and local hour of day: mean, median and 95th percentile of
+    travel time, and the share of the mean to add so as to arrive in time on
+    nineteen days of twenty. The name is the segment's latest."""
+    ts = iso_local(F.col("publishedTime"))
+    rows = traffic.where(F.col("obs_id").contains("---") & F.col("actualTravelTime").isNotNull()).select(
+        F.substring_index("obs_id", "---", 1).alias("segment_id"), ts.alias("ts"), "obs_id", "segmentName", "actualTravelTime")
+    hourly = rows.where((F.col("segment_id") != "None") & F.col("ts").isNotNull()).groupBy(
+        "segment_id", F.hour("ts").alias("hour_of_day")).agg(
+        F.count("*").alias("n_obs"), F.avg("actualTravelTime").alias("mean"),
+        F.percentile("actualTravelTime", F.array(F.lit(0.5), F.lit(0.95))).alias("q"),
+        F.max(F.when(F.col("segmentName").isNotNull(), F.struct("ts", "obs_id", "segmentName"))).alias("latest"))
+    latest = F.max("latest").over(Window.partitionBy("segment_id"))
+    return hourly.withColumn("latest", latest).select(
+        "segment_id", "hour_of_day", F.col("latest.segmentName").alias("segment_name"), "n_obs",
+        F.col("mean").alias("mean_travel_time"), F.col("q")[0].alias("median_travel_time"), F.col("q")[1].alias("p95_travel_time"),
+        ((F.col("q")[1] - F.col("mean")) / F.nullif("mean", F.lit(0.0))).alias("buffer_index"))
