@@ -48,10 +48,11 @@ WEATHER_PAYLOAD_SCHEMA = T.StructType([
     T.StructField("_corrupt_record", STR),
 ])
 
+# Numbers are read as text and converted one by one, so that a value of the wrong kind costs only itself.
 AIR_READING = T.StructType([
     T.StructField("since", STR), T.StructField("until", STR),
-    T.StructField("averageValue", DBL), T.StructField("unit", STR),
-    T.StructField("confidence", DBL), T.StructField("totalSample", INT),
+    T.StructField("averageValue", STR), T.StructField("unit", STR),
+    T.StructField("confidence", STR), T.StructField("totalSample", STR),
     T.StructField("healthAdvice", STR),
 ])
 
@@ -80,8 +81,8 @@ TRAFFIC_PAYLOAD_SCHEMA = T.StructType([
         T.StructField("properties", T.StructType([
             T.StructField("id", STR), T.StructField("freewayName", STR),
             T.StructField("segmentName", STR), T.StructField("publishedTime", STR),
-            T.StructField("condition", STR), T.StructField("actualTravelTime", INT),
-            T.StructField("averageSpeed", INT), T.StructField("congestionIndex", DBL),
+            T.StructField("condition", STR), T.StructField("actualTravelTime", STR),
+            T.StructField("averageSpeed", STR), T.StructField("congestionIndex", STR),
         ])),
         T.StructField("geometry", T.StructType([
             T.StructField("type", STR), T.StructField("coordinates", STR)])),

@@ -39,7 +39,7 @@ def _current_reading(doc: Column) -> Column:
     pm25 = F.get(F.filter(doc["parameters"], lambda p: p["name"] == "PM2.5"), 0)
     hourly = F.filter(pm25["timeSeriesReadings"], lambda s: s["timeSeriesName"] == "1HR_AV")
     firsts = F.filter(F.transform(hourly, lambda s: F.get(s["readings"], 0)), lambda r: r.isNotNull())
-    stop = F.array_position(F.transform(firsts, lambda r: F.coalesce(r["totalSample"] == 0, F.lit(False))), True)
+    stop = F.array_position(F.transform(firsts, lambda r: F.coalesce(r["totalSample"].try_cast("int") == 0, F.lit(False))), True)
     last_taken = (F.when(stop == 0, F.element_at(firsts, -1))
                   .when(stop > 1, F.element_at(firsts, (stop - 1).cast("int"))))
     return F.when((doc["siteType"] == "Standard") & (F.size(firsts) > 0), last_taken)
@@ -63,9 +63,9 @@ def readings_of_parsed(parsed: DataFrame) -> DataFrame:
         "payload_id", "fetched_at",
         F.concat(F.col("site_id"), F.lit("--"), F.col("r.since"), F.lit("--"), F.col("r.until")).alias("obs_id"),
         "site_id", "site_name", "latitude", "longitude",
-        F.col("r.averageValue").alias("averageValue"), F.col("r.unit").alias("unit"),
+        F.col("r.averageValue").try_cast("double").alias("averageValue"), F.col("r.unit").alias("unit"),
         iso_instant(F.col("r.since")).alias("since"), iso_instant(F.col("r.until")).alias("until"),
-        F.col("r.confidence").alias("confidence"), F.col("r.totalSample").alias("totalSample"),
+        F.col("r.confidence").try_cast("double").alias("confidence"), F.col("r.totalSample").try_cast("int").alias("totalSample"),
         F.col("r.healthAdvice").alias("healthAdvice"),
         F.col("r.since").alias("since_raw"), F.col("r.until").alias("until_raw"))
 

@@ -41,8 +41,8 @@ def features_of_parsed(parsed: DataFrame) -> DataFrame:
         F.concat(p["id"], F.lit("---"), p["publishedTime"]).alias("obs_id"),
         p["freewayName"].alias("freewayName"), p["segmentName"].alias("segmentName"),
         iso_local(p["publishedTime"]).alias("publishedTime"),
-        p["condition"].alias("condition"), p["actualTravelTime"].alias("actualTravelTime"),
-        p["averageSpeed"].alias("averageSpeed"), p["congestionIndex"].alias("congestionIndex"),
+        p["condition"].alias("condition"), p["actualTravelTime"].try_cast("int").alias("actualTravelTime"),
+        p["averageSpeed"].try_cast("int").alias("averageSpeed"), p["congestionIndex"].try_cast("double").alias("congestionIndex"),
         gtype.alias("geometry_type"),
         F.when(gtype == "LineString", coordinate_pairs(F.col("f.geometry.coordinates"))).alias("_pairs"),
         p["publishedTime"].alias("published_raw"))

@@ -194,3 +194,16 @@ def test_feed_links_match_html_parser(spark, sf001, odd_dir):
             got.setdefault(r.page_id, []).append(r.feed_path)
         for page in pages.collect():
             assert got.get(page.page_id, []) == _python_links(page.html), page.page_id
+
+
+def test_a_value_of_the_wrong_kind_costs_only_itself(spark):
+    # Made-up payloads: a fractional speed among features, a text value under another parameter.
+    feature = '{"properties": {"id": "%s", "publishedTime": "2024-05-01T00:00:00", "averageSpeed": %s, "congestionIndex": 0.5}, "geometry": null}'
+    body = '{"type": "FeatureCollection", "features": [' + ", ".join([feature % ("a", 80), feature % ("b", 80.5), feature % ("c", 70)]) + "]}"
+    rows = traffic_features(spark.createDataFrame([(1, None, body)], "payload_id bigint, fetched_at timestamp, body string"))
+    assert [(r.id, r.averageSpeed, r.congestionIndex) for r in rows.collect()] == [("a", 80, 0.5), ("b", None, 0.5), ("c", 70, 0.5)]
+    parameter = ('{"name": "%s", "timeSeriesReadings": [{"timeSeriesName": "1HR_AV", "readings": '
+                 '[{"since": "2024-05-01T00:00:00Z", "until": "2024-05-01T01:00:00Z", "averageValue": %s, "totalSample": 4}]}]}')
+    body = '{"siteType": "Standard", "parameters": [' + parameter % ("O3", '"low"') + ", " + parameter % ("PM2.5", 7.25) + "]}"
+    rows = air_readings(spark.createDataFrame([(1, "s", None, body)], "payload_id bigint, site_id string, fetched_at timestamp, body string"))
+    assert [(r.averageValue, r.totalSample) for r in rows.collect()] == [(7.25, 4)]
