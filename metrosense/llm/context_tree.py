@@ -11,8 +11,7 @@ sum over its bytes and an end mark; A-Z count as lower case.
 A byte's probability depends on it and the DEPTH bytes before it, its gram. So
 documents are taken in blocks: each block sends its distinct grams, in parts
 that hold whole subtrees of contexts, and gets their probabilities back. Words
-and their counts, for comparison with a model of single words, travel likewise.
-Nothing depends on the size of the corpus but the number of blocks."""
+and their counts, for comparison with a model of single words, travel likewise."""
 
 from __future__ import annotations
 
@@ -22,83 +21,112 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, functions as F
 
-from metrosense.llm.texts import chunks
 from metrosense.session import new_run_dir
 
-DEPTH = 5
-PARTS = 64
-BLOCK_DOCS = 8_192
+DEPTH = 8  # a context fills one 64-bit number
+PARTS = 128
+BLOCK_CHARS = 8_000_000
 #: Blocks whose counts are summed, or whose grams are looked up, in one task.
-FAN = 64
+FAN = 32
 END_BYTE, END_WORD = 0xFF, b""  # neither occurs in a text
 SEEN = "part int, items binary, counts binary"
 
 
-def text_grams(texts: list[bytes]) -> np.ndarray:
-    """One number per byte and end mark: the byte with the DEPTH bytes before
-    it, zeros before a text's start."""
-    data = np.frombuffer(b"".join([bytes(DEPTH) + t + bytes([END_BYTE]) for t in texts]), np.uint8).astype(np.int64)
-    gram = data[DEPTH:].copy()
+def text_grams(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte and end mark the DEPTH bytes before it as one number, the
+    nearest highest and zeros before a text's start, and the byte itself."""
+    data = np.frombuffer(b"".join([bytes(DEPTH) + t + bytes([END_BYTE]) for t in texts]), np.uint8)
+    context = np.zeros(max(len(data) - DEPTH, 0), np.uint64)
     for i in range(1, DEPTH + 1):
-        gram |= data[DEPTH - i:len(data) - i] << (8 * i)
+        context |= data[DEPTH - i:len(data) - i].astype(np.uint64) << np.uint64(64 - 8 * i)
+    last = data[DEPTH:]
     if len(texts) > 1:  # places that belong to the zeros before the next text
         ends = np.cumsum([len(t) + 1 + DEPTH for t in texts])[:-1]
-        keep = np.ones(len(gram), bool)
+        keep = np.ones(len(last), bool)
         keep[(ends[:, None] - DEPTH + np.arange(DEPTH)).ravel()] = False
-        gram = gram[keep]
-    return gram
+        context, last = context[keep], last[keep]
+    return context, last
 
 
-def summed(items: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    unique, at = np.unique(items, return_inverse=True)
-    return unique, np.bincount(at, counts, len(unique)).astype(np.int64)
+def distinct(context: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order that brings equal grams together, and where in it each distinct one starts."""
+    order = np.argsort(context)
+    order = order[np.argsort(last[order], kind="stable")]
+    context, last = context[order], last[order]
+    new = np.ones(len(order), bool)
+    new[1:] = (context[1:] != context[:-1]) | (last[1:] != last[:-1])
+    return order, np.flatnonzero(new)
 
 
-def lowered(texts: list) -> list[bytes]:
-    return [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
+def sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return np.add.reduceat(values, starts) if len(starts) else values[:0]
 
 
-def gram_part(grams: np.ndarray) -> np.ndarray:
-    """Grams with the same two bytes before the last are in one part."""
-    return (((grams >> 8) & 0xFFFF) * 40503 >> 5) % PARTS
+def spread(values: np.ndarray, starts: np.ndarray, n: int) -> np.ndarray:
+    """Each value for all of the n places from its start to the next."""
+    return np.repeat(values, np.diff(starts, append=n))
 
 
-def distinct_features(pdf: pd.DataFrame) -> tuple[Counter, np.ndarray, np.ndarray]:
-    """A block's distinct words with their training counts, and its sorted
-    distinct grams with theirs."""
-    words: Counter = Counter()
-    grams, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-    for rows, texts in chunks(pdf):
-        for train in (True, False):
-            some = lowered([t for t, own in zip(texts, rows["train"]) if own == train])
-            if not some:
-                continue
-            for text in some:
-                found = text.split()
-                found.append(END_WORD)
-                if train:
-                    words.update(found)
-                else:
-                    for word in found:
-                        words.setdefault(word, 0)
-            unique, n = np.unique(text_grams(some), return_counts=True)
-            grams.append(unique)
-            counts.append(n * train)
-    return words, *summed(np.concatenate(grams), np.concatenate(counts))
+def pack(values: np.ndarray) -> bytes:
+    """Numbers byte by byte, all first bytes first, which compresses neighbours well."""
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes() if len(values) else b""
+    return len(planes).to_bytes(8, "little") + pa.compress(planes, codec="zstd", asbytes=True)
+
+
+def unpack(packed: bytes, kind: type) -> np.ndarray:
+    planes = pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True)
+    width = np.dtype(kind).itemsize
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, -1).T).view(kind).ravel()
+
+
+def pack_grams(context: np.ndarray, last: np.ndarray) -> bytes:
+    head = pack(last)
+    return len(head).to_bytes(8, "little") + head + pack(context)
+
+
+def unpack_grams(packed: bytes) -> tuple[np.ndarray, np.ndarray]:
+    end = 8 + int.from_bytes(packed[:8], "little")
+    return unpack(packed[end:], np.uint64), unpack(packed[8:end], np.uint8)
+
+
+def lowered(texts: list) -> list[bytes]:
+    return [(t or "").encode("utf-8", "surrogatepass").lower() for t in texts]
+
+
+def by_part(context: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An order of grams by part, and the parts' bounds in it. Grams with the
+    same two bytes before the last are in one part."""
+    part = (((context >> np.uint64(48)).astype(np.int64) * 40503 >> 5) % PARTS).astype(np.uint8)
+    return np.argsort(part, kind="stable"), np.concatenate([[0], np.cumsum(np.bincount(part, minlength=PARTS))])
 
 
 def observe(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
-    """A block's features in parts: words in negative parts, grams in others."""
-    words, grams, counts = distinct_features(pdf)
+    """A block's distinct features with their training counts, in parts: words
+    in negative parts, grams in others."""
+    texts, train = lowered(pdf["text"]), pdf["train"].to_numpy(bool)
+    words: Counter = Counter()
+    for text, own in zip(texts, train):
+        found = text.split()
+        found.append(END_WORD)
+        if own:
+            words.update(found)
+        else:
+            for word in found:
+                words.setdefault(word, 0)
     out = []
     for part, items in enumerate(word_parts(words)):
         out.append((key[0], -1 - part, b"\n".join(items), np.array([words[w] for w in items], np.int64).tobytes()))
-    parts = gram_part(grams)
+    context, last = text_grams(texts)
+    order, starts = distinct(context, last)
+    counts = sums(np.repeat(train, [len(t) + 1 for t in texts])[order].astype(np.int64), starts)
+    context, last = context[order[starts]], last[order[starts]]
+    order, bounds = by_part(context)
     for part in range(PARTS):
-        own = parts == part
-        out.append((key[0], part, grams[own].tobytes(), counts[own].tobytes()))
+        own = order[bounds[part]:bounds[part + 1]]
+        out.append((key[0], part, pack_grams(context[own], last[own]), pack(counts[own])))
     return pd.DataFrame(out, columns=["block", "part", "items", "counts"])
 
 
@@ -112,19 +140,23 @@ def word_parts(words) -> list[list[bytes]]:
 def add_up(pdf: pd.DataFrame) -> pd.DataFrame:
     """The sums of one part over several blocks, features never seen in training left out."""
     part = int(pdf["part"].iat[0])
-    counts = np.concatenate([np.frombuffer(c, np.int64) for c in pdf["counts"]])
     if part < 0:
+        counts = np.concatenate([np.frombuffer(c, np.int64) for c in pdf["counts"]])
         total: dict[bytes, int] = {}
         words = (w for items, c in zip(pdf["items"], pdf["counts"]) if c for w in items.split(b"\n"))
         for word, n in zip(words, counts.tolist()):
             if n:
                 total[word] = total.get(word, 0) + n
-        items, sums = b"\n".join(total), np.fromiter(total.values(), np.int64, len(total))
+        items, sent = b"\n".join(total), np.fromiter(total.values(), np.int64, len(total)).tobytes()
     else:
-        grams = np.concatenate([np.frombuffer(i, np.int64) for i in pdf["items"]])
-        unique, sums = summed(grams[counts > 0], counts[counts > 0])
-        items = unique.tobytes()
-    return pd.DataFrame({"block": pdf["block"].iat[0] // FAN, "part": part, "items": [items], "counts": [sums.tobytes()]})
+        grams = []
+        for packed, c in zip(pdf["items"], pdf["counts"]):
+            context, last, n = *unpack_grams(packed), unpack(c, np.int64)
+            grams.append((context[n > 0], last[n > 0], n[n > 0]))
+        context, last, n = (np.concatenate(column) for column in zip(*grams))
+        order, starts = distinct(context, last)
+        items, sent = pack_grams(context[order[starts]], last[order[starts]]), pack(sums(n[order], starts))
+    return pd.DataFrame({"block": pdf["block"].iat[0] // FAN, "part": part, "items": [items], "counts": [sent]})
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -134,80 +166,100 @@ def log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) - shift
 
 
-def log_kt(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
-    """Log-probability that the Krichevsky-Trofimov estimator gives to so many zeros and ones."""
-    return log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - np.log(np.pi)
+#: log_gamma of n + 1/2 and n + 1 for small n, which most counts are.
+HALVES, WHOLES = log_gamma(np.arange(4096) + 0.5), log_gamma(np.arange(4096) + 1.0)
 
 
-class Level:
-    """The nodes of one context length: sorted keys (context, place in the byte),
-    counts of zeros and ones, the log-probability that the tree below gives to
-    them, and the share of the node's own estimate in the mixture."""
-
-    def __init__(self, keys: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None):
-        self.keys, at = np.unique(keys, return_inverse=True)
-        add = lambda v: np.bincount(at, v, len(self.keys))
-        self.zeros, self.ones = add(zeros), add(ones)
-        own = log_kt(self.zeros, self.ones)
-        if below is None:
-            self.weighted, self.own_share = own, np.ones(len(own))
-        else:
-            deeper = add(below)
-            self.weighted = np.logaddexp(own, deeper) - np.log(2)
-            self.own_share = np.exp(own - np.logaddexp(own, deeper))
-
-    def shorter(self, length: int) -> "Level":
-        """The level of contexts of ``length`` bytes, one less than this one's."""
-        return Level(self.keys & (1 << 8 * (length + 1)) - 1, self.zeros, self.ones, self.weighted)
-
-    def mix(self, keys: np.ndarray, bits: np.ndarray, deeper: np.ndarray | None) -> np.ndarray:
-        """Probability of each bit; ``deeper``: that of the longer contexts, NaN
-        where they were never seen and so have no say, as here."""
-        if not len(self.keys):
-            return np.full(len(keys), np.nan)
-        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
-        own = (np.where(bits, self.ones[at], self.zeros[at]) + 0.5) / (self.zeros[at] + self.ones[at] + 1)
-        if deeper is not None:
-            own = np.where(np.isnan(deeper), own, self.own_share[at] * own + (1 - self.own_share[at]) * deeper)
-        return np.where(self.keys[at] == keys, own, np.nan)
-
-
-def binary_steps(grams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each bit of the last byte, from the highest: the key (context, bits so
-    far behind a leading one) and the bit."""
-    for bit in range(7, -1, -1):
-        yield (grams & ~0xFF) | (1 << (7 - bit)) | ((grams & 0xFF) >> (bit + 1)), (grams >> bit) & 1
+def log_factor(n: np.ndarray, table: np.ndarray, more: float) -> np.ndarray:
+    value, large = table[np.minimum(n, len(table) - 1)], n >= len(table)
+    value[large] = log_gamma(n[large] + more)
+    return value
 
 
-def subtree(grams: np.ndarray, counts: np.ndarray) -> list[Level]:
-    """Levels of contexts from DEPTH down to 2 bytes."""
-    steps = list(binary_steps(grams))
-    keys = np.concatenate([k for k, _ in steps])
-    bits, n = np.concatenate([b for _, b in steps]), np.tile(counts, 8)
-    levels = [Level(keys, n * (1 - bits), n * bits, None)]
-    for length in range(DEPTH - 1, 1, -1):
-        levels.append(levels[-1].shorter(length))
-    return levels
+class Level:
+    """The nodes of one context length: counts of zeros and ones, the
+    log-probability that the tree from there on gives to them (``below``: that of
+    the longer contexts alone), the node's own probability of a one, and the
+    share of that in the mixture."""
+
+    def __init__(self, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray | None = None):
+        self.zeros, self.ones, self.seen = zeros, ones, zeros + ones > 0
+        self.own = (ones + 0.5) / (zeros + ones + 1)
+        self.weighted = (log_factor(zeros, HALVES, 0.5) + log_factor(ones, HALVES, 0.5)
+                         - log_factor(zeros + ones, WHOLES, 1.0) - np.log(np.pi))
+        self.share = np.ones(len(zeros))
+        if below is not None:
+            both = np.logaddexp(self.weighted, below)
+            self.share, self.weighted = np.exp(self.weighted - both), both - np.log(2)
+
+
+class Top:
+    """The tree's contexts of one and no byte. ``base``, ``rest``: the mixture of
+    all shorter contexts is base + rest * (probability at this node)."""
+
+    def __init__(self, key: np.ndarray, zeros: np.ndarray, ones: np.ndarray, below: np.ndarray):
+        full = lambda values, kind: np.bincount(key, values, 2 ** 16).astype(kind)
+        one = self.level = Level(full(zeros, np.int64), full(ones, np.int64), full(below, float))
+        add = lambda values: values.reshape(256, 256).sum(0)
+        none = Level(add(one.zeros), add(one.ones), add(one.weighted))
+        node = np.tile(np.arange(256), 256)
+        self.base, self.rest = hand_down(np.zeros(2 ** 16), np.ones(2 ** 16), none.own[node], none.share[node], one.seen)
+
+
+def hand_down(base: np.ndarray, rest: np.ndarray, own: np.ndarray, share: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``base`` and ``rest`` of longer contexts from those of the next shorter
+    ones. Contexts never ``seen`` in training have no say."""
+    return base + rest * np.where(seen, share, 1) * own, rest * np.where(seen, 1 - share, 0)
+
+
+def subtrees(context: np.ndarray, last: np.ndarray, counts: np.ndarray) -> Iterator[tuple]:
+    """For each bit of the last byte, from the highest: an order of the grams, the
+    levels of contexts from DEPTH down to 2 bytes, where each node starts among
+    those of the level before (first: among the grams), and the keys of the
+    nodes of the last level: the nearest byte, then the bits so far behind a
+    leading one."""
+    sorted_ = np.argsort(context)
+    for bit in range(7, -1, -1):
+        node = (1 << (7 - bit) | last.astype(np.int64) >> (bit + 1)).astype(np.uint8)
+        order = sorted_[np.argsort(node[sorted_], kind="stable")]
+        near, node, ones = context[order], node[order], (last[order] >> bit & 1) * counts[order]
+        differs = np.full(len(order), 2 ** 64 - 1, np.uint64)  # from the gram before
+        differs[1:] = np.where(node[1:] == node[:-1], near[1:] ^ near[:-1], differs[1:])
+        zeros, below, levels, starts = counts[order] - ones, None, [], []
+        for length in range(DEPTH, 1, -1):
+            start = np.flatnonzero(differs >> np.uint64(64 - 8 * length))
+            differs, near, node = differs[start], near[start], node[start]
+            zeros, ones = sums(zeros, start), sums(ones, start)
+            levels.append(Level(zeros, ones, None if below is None else sums(below, start)))
+            starts.append(start)
+            below = levels[-1].weighted
+        yield bit, order, levels, starts, (near >> np.uint64(56)).astype(np.int64) << 8 | node
 
 
 def top_nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The nodes of two-byte contexts, from which the driver builds the top of the tree."""
+    """What the nodes of two-byte contexts add to those of one byte, from which
+    the driver builds the top of the tree."""
     for pdf in batches:
         for items, counts in zip(pdf["items"], pdf["counts"]):
-            top = subtree(np.frombuffer(items, np.int64), np.frombuffer(counts, np.int64))[-1]
-            short = Level(top.keys & 0xFFFF, top.zeros, top.ones, top.weighted)
-            yield pd.DataFrame({"key": short.keys, "zeros": short.zeros, "ones": short.ones,
-                                "below": np.bincount(np.searchsorted(short.keys, top.keys & 0xFFFF), top.weighted, len(short.keys))})
-
-
-def gram_log10(grams: np.ndarray, levels: list[Level]) -> np.ndarray:
-    """log10 of the probability of each gram's last byte after the others."""
-    total = np.zeros(len(grams))
-    for keys, bits in binary_steps(grams):
-        p = None
-        for length, level in zip(range(DEPTH, -1, -1), levels):
-            p = level.mix(keys & (1 << 8 * (length + 1)) - 1, bits, p)
-        total += np.log10(np.where(np.isnan(p), 0.5, p))
+            for _, _, levels, _, key in subtrees(*unpack_grams(items), unpack(counts, np.int64)):
+                short, at = np.unique(key, return_inverse=True)
+                yield pd.DataFrame({"key": short} | {name: np.bincount(at, values, len(short)) for name, values in (
+                    ("zeros", levels[-1].zeros), ("ones", levels[-1].ones), ("below", levels[-1].weighted))})
+
+
+def gram_log10(context: np.ndarray, last: np.ndarray, counts: np.ndarray, top: Top) -> np.ndarray:
+    """log10 of the probability of each gram's last byte after its context.
+    The grams are distinct and hold all that training saw of their two nearest
+    bytes; those that it never saw have a count of zero."""
+    total = np.zeros(len(last))
+    for bit, order, levels, starts, key in subtrees(context, last, counts):
+        base, rest = hand_down(top.base[key], top.rest[key], top.level.own[key], top.level.share[key], levels[-1].seen)
+        for i in range(len(levels) - 1, 0, -1):
+            above, longer = levels[i], levels[i - 1]
+            down = lambda values: spread(values, starts[i], len(longer.own))
+            base, rest = hand_down(down(base), down(rest), down(above.own), down(above.share), longer.seen)
+        one = spread(base + rest * levels[0].own, starts[0], len(order))
+        total[order] += np.log10(np.where(last[order] >> bit & 1, one, 1 - one))
     return total
 
 
@@ -221,7 +273,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     empty: only its end is scored. Without training rows every bit has
     probability one half."""
     spark = docs.sparkSession
-    blocks = max(1, -(-docs.count() // BLOCK_DOCS))
+    chars = docs.agg(F.sum(F.coalesce(F.length(text_col), F.lit(0)) + F.lit(1))).first()[0] or 0
+    blocks = max(1, -(-chars // BLOCK_CHARS))
     kind = docs.schema[id_col].dataType.simpleString()
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.coalesce(train, F.lit(False)).alias("train"),
                        F.pmod(F.xxhash64(F.col(id_col)), F.lit(blocks)).cast("int").alias("block"))
@@ -239,9 +292,8 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
     model = stored(model, "context-tree-model").drop("block")
 
     top = model.where("part >= 0").mapInPandas(top_nodes, "key bigint, zeros double, ones double, below double")
-    top = top.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).orderBy("key").toPandas()
-    one = Level(top["key"].to_numpy(np.int64), top["zeros"].to_numpy(), top["ones"].to_numpy(), top["below"].to_numpy())
-    short = [one, one.shorter(0)]  # at most 2 ** 16 and 2 ** 8 nodes
+    top = top.groupBy("key").agg(*(F.sum(c).alias(c) for c in ("zeros", "ones", "below"))).toPandas()
+    top = Top(top["key"].to_numpy(np.int64), *(top[c].to_numpy(float) for c in ("zeros", "ones", "below")))  # 2 ** 16 nodes
     words = model.where("part < 0").mapInPandas(word_totals, "n bigint, v bigint").agg(F.sum("n"), F.sum("v")).first()
     n_words, n_distinct = words[0] or 0, words[1] or 0
 
@@ -250,15 +302,23 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         if not len(asked):
             return pd.DataFrame({"block": [], "part": [], "found": []})
         part = int(asked["part"].iat[0])
-        items, counts = (known["items"].iat[0], np.frombuffer(known["counts"].iat[0], np.int64)) if len(known) else (b"", np.zeros(0, np.int64))
+        items, counts = (known["items"].iat[0], known["counts"].iat[0]) if len(known) else (b"", b"")
         if part < 0:
-            count = dict(zip(items.split(b"\n"), counts.tolist()))
+            count = dict(zip(items.split(b"\n"), np.frombuffer(counts, np.int64).tolist()))
             found = [np.array([count.get(w, 0) for w in i.split(b"\n")], np.int64).tobytes() for i in asked["items"]]
         else:
-            grams = [np.frombuffer(i, np.int64) for i in asked["items"]]
-            every = np.unique(np.concatenate(grams))
-            score = gram_log10(every, [*subtree(np.frombuffer(items, np.int64), counts), *short])
-            found = [score[np.searchsorted(every, g)].astype(np.float32).tobytes() for g in grams]
+            grams = [unpack_grams(i) for i in [*asked["items"], *([items] if len(known) else [])]]
+            ends = np.cumsum([len(last) for _, last in grams])
+            context, last = (np.concatenate(column) for column in zip(*grams))
+            n = np.zeros(len(last), np.int64)
+            if len(known):
+                n[len(n) - len(grams[-1][1]):] = unpack(counts, np.int64)
+            del grams
+            order, starts = distinct(context, last)
+            score = gram_log10(context[order[starts]], last[order[starts]], sums(n[order], starts), top).astype(np.float32)
+            each = np.empty(len(order), np.float32)
+            each[order] = spread(score, starts, len(order))
+            found = [pack(each[end - size:end]) for end, size in zip(ends, np.diff(ends[:len(asked)], prepend=0))]
         return pd.DataFrame({"block": asked["block"], "part": part, "found": found})
 
     fans = -(-blocks // FAN)
@@ -268,28 +328,27 @@ def score_texts(docs: DataFrame, train: Column, id_col: str = "doc_id", text_col
         look_up, "block int, part int, found binary"), "context-tree-found")
 
     def score(pdf: pd.DataFrame, found: pd.DataFrame) -> pd.DataFrame:
-        answers = dict(zip(found["part"], found["found"]))
-        words, grams, _ = distinct_features(pdf)
+        if not len(pdf):
+            return pd.DataFrame({c: [] for c in ("id", "n_tokens", "n_known", "train_tokens", "base_score", "score")})
+        answers, texts = dict(zip(found["part"], found["found"])), lowered(pdf["text"])
+        tokens = [[*t.split(), END_WORD] for t in texts]
         count: dict[bytes, int] = {}
-        for part, items in enumerate(word_parts(words)):
+        for part, items in enumerate(word_parts({w for t in tokens for w in t})):
             count.update(zip(items, np.frombuffer(answers[-1 - part], np.int64).tolist()))
-        parts, value = gram_part(grams), np.zeros(len(grams))
-        for part in range(PARTS):
-            value[parts == part] = np.frombuffer(answers[part], np.float32)
-        out = []
-        for rows, texts in chunks(pdf):
-            texts = lowered(texts)
-            tokens = [[count[w] for w in t.split()] + [count[END_WORD]] for t in texts]
-            size = np.array([len(t) for t in tokens])
-            c = np.concatenate(tokens)
-            start = np.cumsum(size) - size
-            base = np.add.reduceat(np.log10((c + 0.5) / (n_words + 0.5 * (n_distinct + 1))), start)
-            length = np.array([len(t) + 1 for t in texts])
-            each = value[np.searchsorted(grams, text_grams(texts))]
-            out.append(pd.DataFrame({
-                "id": rows["id"], "n_tokens": size, "n_known": np.add.reduceat((c > 0).astype(np.int64), start),
-                "train_tokens": n_words, "base_score": base, "score": np.add.reduceat(each, np.cumsum(length) - length)}))
-        return pd.concat(out) if out else pd.DataFrame({c: [] for c in ("id", "n_tokens", "n_known", "train_tokens", "base_score", "score")})
+        size = np.array([len(t) for t in tokens])
+        c = np.fromiter((count[w] for t in tokens for w in t), np.int64, size.sum())
+        start = np.cumsum(size) - size
+        base = np.add.reduceat(np.log10((c + 0.5) / (n_words + 0.5 * (n_distinct + 1))), start)
+        context, last = text_grams(texts)
+        order, starts = distinct(context, last)  # the same grams in the same order as when they were asked for
+        value = np.empty(len(starts), np.float32)
+        value[by_part(context[order[starts]])[0]] = np.concatenate([unpack(answers[part], np.float32) for part in range(PARTS)])
+        each = np.empty(len(order))
+        each[order] = spread(value, starts, len(order))
+        length = np.array([len(t) + 1 for t in texts])
+        return pd.DataFrame({
+            "id": pdf["id"], "n_tokens": size, "n_known": np.add.reduceat((c > 0).astype(np.int64), start),
+            "train_tokens": n_words, "base_score": base, "score": np.add.reduceat(each, np.cumsum(length) - length)})
 
     return docs.groupBy("block").cogroup(found.groupBy("block")).applyInPandas(
         score, f"id {kind}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"

@@ -4,6 +4,7 @@ import itertools
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,20 +66,30 @@ def test_languages(spark, odd_docs):
 
 
 def test_context_tree_is_a_probability_and_learns(spark, odd_docs):
-    grams = context_tree.text_grams([b"abracadabra", b"", b"abra"])
-    assert len(grams) == 12 + 1 + 5
-    unique, counts = np.unique(grams, return_counts=True)
-    levels = context_tree.subtree(unique, counts)
-    levels += [levels[-1].shorter(1)]
-    levels += [levels[-1].shorter(0)]
-    context = unique[3] & ~0xFF
-    assert math.isclose((10 ** context_tree.gram_log10(context + np.arange(256), levels)).sum(), 1, rel_tol=1e-9)
+    context, last = context_tree.text_grams([b"abracadabra", b"", b"abra"])
+    assert len(context) == len(last) == 12 + 1 + 5
+    order, starts = context_tree.distinct(context, last)
+    context, last, counts = context[order[starts]], last[order[starts]], np.diff(starts, append=len(order))
+    nodes = pd.concat(context_tree.top_nodes([pd.DataFrame({
+        "items": [context_tree.pack_grams(context, last)], "counts": [context_tree.pack(counts)]})]))
+    top = context_tree.Top(*(nodes[c].to_numpy() for c in ("key", "zeros", "ones", "below")))
+    other = np.setdiff1d(np.arange(256), last[context == context[3]]).astype(np.uint8)
+    every = np.append(context, np.full(len(other), context[3])), np.append(last, other), np.append(counts, 0 * other.astype(int))
+    p = 10 ** context_tree.gram_log10(*every, top)
+    assert math.isclose(p[every[0] == context[3]].sum(), 1, rel_tol=1e-9)
     docs = spark.createDataFrame([(i, "abracadabra " * 20) for i in range(20)] + [(50, "zqxjkvbw " * 20)], "doc_id bigint, text string")
     found = {r.doc_id: r for r in context_tree.score_texts(docs, F.col("doc_id") < 10).collect()}
     assert found[15].score > found[50].score / 5 and found[15].n_known == 21 and found[50].n_known == 1
     assert found[15].train_tokens == 210
 
 
+def test_context_tree_learns_from_eight_bytes_back(spark):
+    same, other = ["a.......a", "b.......b"], ["a.......b", "b.......a"]  # only the first byte tells the last
+    docs = spark.createDataFrame(list(enumerate(same * 50 + same + other)), "doc_id bigint, text string")
+    score = {r.doc_id: r.score for r in context_tree.score_texts(docs, F.col("doc_id") < 100).collect()}
+    assert min(score[100], score[101]) > max(score[102], score[103]) + 1
+
+
 def test_context_tree_on_odd_and_empty_tables(spark, odd_docs):
     for train in (F.lit(True), F.lit(False), F.lit(None).cast("boolean")):
         assert context_tree.score_texts(odd_docs, train).where("score < 0 and base_score <= 0").count() == 8
