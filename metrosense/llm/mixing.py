@@ -44,12 +44,17 @@ def leaf_budgets(leaves: DataFrame, weights: dict[str, Column], epochs: int, bud
     """Add each leaf's ``budget`` in tokens. leaves: LEVELS and ``tokens``;
     weights: per level, a node's weight among its siblings (absent: all alike;
     null or negative: none)."""
+    below = leaves.withColumns({"tokens": F.col("tokens").cast("double"), "capacity": F.col("tokens").cast("double") * epochs})
+    tree = []
+    for depth in range(len(LEVELS), 0, -1):  # what a node can take: nothing without a weight, else what its children can
+        weight = weights.get(LEVELS[depth - 1], F.lit(1.0)).cast("double")
+        below = (below.groupBy(*LEVELS[:depth]).agg(F.sum("tokens").alias("tokens"), F.sum("capacity").alias("capacity"))
+                 .withColumn("weight", F.greatest(F.coalesce(weight, F.lit(0.0)), F.lit(0.0)))
+                 .withColumn("capacity", F.when(F.col("weight") > 0, F.col("capacity")).otherwise(0.0)))
+        tree.insert(0, below)
     above = None
-    for depth in range(1, len(LEVELS) + 1):
-        level, parent = LEVELS[depth - 1], list(LEVELS[:depth - 1])
-        nodes = leaves.groupBy(*LEVELS[:depth]).agg(F.sum("tokens").cast("double").alias("tokens")).withColumns({
-            "capacity": F.col("tokens") * epochs,
-            "weight": F.greatest(F.coalesce(weights.get(level, F.lit(1.0)).cast("double"), F.lit(0.0)), F.lit(0.0))})
+    for depth, nodes in enumerate(tree, 1):
+        parent = list(LEVELS[:depth - 1])
         if parent:
             nodes = nodes.join(above.select(*parent, "budget"), parent)
         else:

@@ -35,6 +35,16 @@ def test_shortages_go_to_siblings_first(spark):
         ("a", "en", "1"): 10, ("a", "en", "2"): 180, ("a", "fr", "1"): 190, ("b", "en", "1"): 20}
 
 
+def test_children_without_weight_hold_nothing_for_their_parent(spark):
+    leaves = spark.createDataFrame([("a", "en", "1", 100), ("a", "fr", "1", 1000), ("a", "de", "1", 1000), ("b", "en", "1", 1000), ("c", "fr", "1", 500)],
+                                   "domain string, lang string, source string, tokens bigint")
+    weights = {"lang": F.when(F.col("lang") == "en", 1.0).when(F.col("lang") == "fr", 0.0)}
+    got = {tuple(r)[:3]: r.budget for r in mixing.leaf_budgets(leaves, weights, epochs=1, budget_share=900 / 3600).collect()}
+    # a can use only the 100 tokens of its English texts and c none, so b gets the rest
+    assert {k: round(v, 6) for k, v in got.items()} == {
+        ("a", "en", "1"): 100, ("a", "fr", "1"): 0, ("a", "de", "1"): 0, ("b", "en", "1"): 800, ("c", "fr", "1"): 0}
+
+
 def test_leaves_give_the_tokens_of_their_budget(spark):
     rows = [(i, "w " * (1 + i % 7), "en" if i % 4 else "fr", f"s{i % 3}") for i in range(600)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string")
