@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from metrosense.llm import (context_tree, decontaminate, language_id, mixing, near_dedup, quality, repeats, secrets,
-                            topk_search, toxicity)
+from metrosense.llm import (context_tree, decontaminate, language_id, mixing, near_dedup, packing, quality, repeats,
+                            secrets, topk_search, toxicity)
 from metrosense.llm.texts import in_fold
 from metrosense.sources.tables import read_table
 
@@ -97,3 +97,9 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
     removed = F.aggregate("spans", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return found.select("doc_id", "n_bytes", removed.alias("n_removed"), F.size("spans").cast("long").alias("n_spans"),
                         F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Where the pieces of every document lie in training sequences of 2,048 tokens."""
+    pieces = packing.token_pieces(read_table(spark, base_dir, "documents"))
+    return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))

@@ -44,3 +44,11 @@ def utf8_bytes(texts: list) -> tuple[np.ndarray, np.ndarray]:
 def in_fold(key: str, folds: int, fold: int) -> Column:
     """True for rows whose crc32 of the key's text leaves ``fold``; false for null keys."""
     return F.coalesce(F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold, F.lit(False))
+
+
+def unused_name(name: str, taken: list[str]) -> str:
+    """``name``, with underscores before it as long as a column is called so in any case."""
+    names = {t.lower() for t in taken}
+    while name.lower() in names:
+        name = "_" + name
+    return name
