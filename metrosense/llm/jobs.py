@@ -5,8 +5,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from metrosense.llm import (context_tree, decontaminate, language_id, mixing, near_dedup, packing, quality, repeats,
-                            secrets, topk_search, toxicity)
+from metrosense.llm import (collocations, context_tree, decontaminate, language_id, mixing, near_dedup, packing,
+                            quality, repeats, secrets, topk_search, toxicity)
 from metrosense.llm.texts import in_fold
 from metrosense.sources.tables import read_table
 
@@ -103,3 +103,8 @@ def packed_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Where the pieces of every document lie in training sequences of 2,048 tokens."""
     pieces = packing.token_pieces(read_table(spark, base_dir, "documents"))
     return packing.pack_pieces(pieces.select("doc_id", "piece", "start", "length", F.crc32("tokens").alias("ids_crc32")))
+
+
+def document_phrases(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 2,000 most tightly bound phrases of each language."""
+    return collocations.mine_phrases(read_table(spark, base_dir, "documents"))
