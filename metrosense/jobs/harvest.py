@@ -5,85 +5,138 @@ stream checkpoint. The returned DataFrame reads back what was written."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from metrosense.operators.store import ObservationStore, append_rejects
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql.types import StructType
+
+from metrosense.operators.store import LoadPlan, ObservationStore, load_run
 from metrosense.plans import harvest as hv
 from metrosense.schemas import AIR_COLUMNS, AIR_PAYLOADS, TRAFFIC_COLUMNS, TRAFFIC_PAYLOADS, WEATHER_PAYLOADS, \
     WEATHER_STORE_COLUMNS
-from metrosense.session import materialize, new_run_dir
+from metrosense.session import new_run_dir
 from metrosense.sources.air_feed import air_site_names
 from metrosense.sources.tables import read_table
 from metrosense.streaming.harvest import payload_stream, start_harvest
 
 
-def _store(spark, run_dir, schema, base):
-    return ObservationStore(spark, f"{run_dir}/store", schema, base=base)
+@dataclass(frozen=True)
+class Feed:
+    """How one feed's payloads become rows of its store."""
+    payloads: str
+    payload_schema: str
+    stored: str
+    store_schema: StructType
+    columns: list[str]
+    date_of: Callable[[DataFrame], Column]
+    date_of_key: Callable[[Column], Column]
+    plan: Callable[..., tuple[DataFrame, DataFrame]]
+    reference: str | None = None
+
+    def plan_for(self, spark: SparkSession, base_dir: str) -> LoadPlan:
+        if self.reference is None:
+            return self.plan
+        reference = read_table(spark, base_dir, self.reference)
+        return lambda payloads, keys, stage: self.plan(payloads, reference, keys, stage)
+
+    def open_store(self, spark: SparkSession, base_dir: str, folder: str) -> ObservationStore:
+        """The feed's store in ``folder``, new or as earlier runs left it, on top of the stored table."""
+        return ObservationStore(spark, f"{folder}/store", self.store_schema, base=read_table(spark, base_dir, self.stored))
+
+
+FEEDS = {
+    "weather": Feed("weather_payloads", WEATHER_PAYLOADS, "weather_docs", hv.WEATHER_STORE_SCHEMA, WEATHER_STORE_COLUMNS,
+                    hv.weather_date, hv.weather_key_date, hv.weather_load_plan, "station_lines"),
+    "air": Feed("air_payloads", AIR_PAYLOADS, "air_docs", hv.AIR_STORE_SCHEMA, AIR_COLUMNS,
+                hv.air_date, hv.air_key_date, hv.air_load_plan),
+    "traffic": Feed("traffic_payloads", TRAFFIC_PAYLOADS, "traffic_docs", hv.TRAFFIC_STORE_SCHEMA, TRAFFIC_COLUMNS,
+                    hv.traffic_date, hv.traffic_key_date, hv.traffic_load_plan),
+}
+
+
+def _load(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    feed, run = FEEDS[name], new_run_dir(spark, f"{name}-harvest")
+    store = feed.open_store(spark, base_dir, run)
+    load_run(read_table(spark, base_dir, feed.payloads), feed.plan_for(spark, base_dir), store, feed.date_of, f"{run}/rejects")
+    return store.appended().select(*feed.columns)
 
 
 def weather_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch load of weather payloads into a fresh store; returns the appended rows."""
-    run = new_run_dir(spark, "weather-harvest")
-    store = _store(spark, run, hv.WEATHER_STORE_SCHEMA, read_table(spark, base_dir, "weather_docs"))
-    new, rejects = hv.weather_load_plan(read_table(spark, base_dir, "weather_payloads"),
-                                        read_table(spark, base_dir, "station_lines"), store.keys_for, materialize)
-    store.append(new, hv.weather_date(new))
-    append_rejects(rejects, f"{run}/rejects")
-    return store.appended().select(*WEATHER_STORE_COLUMNS)
+    return _load(spark, base_dir, "weather")
 
 
 def air_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch load of air-site payloads into a fresh store; returns the appended rows."""
-    run = new_run_dir(spark, "air-harvest")
-    store = _store(spark, run, hv.AIR_STORE_SCHEMA, read_table(spark, base_dir, "air_docs"))
-    new, rejects = hv.air_load_plan(read_table(spark, base_dir, "air_payloads"), store.keys_for, materialize)
-    store.append(new, hv.air_date(new))
-    append_rejects(rejects, f"{run}/rejects")
-    return store.appended().select(*AIR_COLUMNS)
+    return _load(spark, base_dir, "air")
 
 
 def traffic_harvest_load(spark: SparkSession, base_dir: str) -> DataFrame:
     """Batch load of freeway collections into a fresh store; returns the appended rows."""
-    run = new_run_dir(spark, "traffic-harvest")
-    store = _store(spark, run, hv.TRAFFIC_STORE_SCHEMA, read_table(spark, base_dir, "traffic_docs"))
-    new, rejects = hv.traffic_load_plan(read_table(spark, base_dir, "traffic_payloads"), store.keys_for, materialize)
-    store.append(new, hv.traffic_date(new))
-    append_rejects(rejects, f"{run}/rejects")
-    return store.appended().select(*TRAFFIC_COLUMNS)
-
-
-def _stream(spark, base_dir, table, schema, plan, store_schema, base_table, date_of, columns,
-            max_files_per_trigger=None):
-    run = new_run_dir(spark, f"{table}-stream")
-    store = _store(spark, run, store_schema, read_table(spark, base_dir, base_table))
+    return _load(spark, base_dir, "traffic")
+
+
+def table_stream(spark: SparkSession, base_dir: str, table: str, schema: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stored table read as a stream of the files that land in it."""
     read_table(spark, base_dir, table)  # fails if there is no such table
     # the pattern stands for the table's own path, be it one file or a folder of files
-    stream = payload_stream(spark, f"{base_dir.rstrip('/')}/{table}.parque[t]", schema, None, max_files_per_trigger)
-    q = start_harvest(stream, plan, store, date_of, f"{run}/rejects", f"{run}/checkpoint")
+    return payload_stream(spark, f"{base_dir.rstrip('/')}/{table}.parque[t]", schema, None, max_files_per_trigger)
+
+
+def _stream(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    feed, run = FEEDS[name], new_run_dir(spark, f"{name}-stream")
+    store = feed.open_store(spark, base_dir, run)
+    stream = table_stream(spark, base_dir, feed.payloads, feed.payload_schema, max_files_per_trigger)
+    q = start_harvest(stream, feed.plan_for(spark, base_dir), store, feed.date_of, f"{run}/rejects", f"{run}/checkpoint")
     q.awaitTermination()
-    return store.appended().select(*columns)
+    return store.appended().select(*feed.columns)
 
 
 def weather_harvest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming load of weather payloads; returns every row it appended."""
-    register = read_table(spark, base_dir, "station_lines")
-    plan = lambda batch, keys: hv.weather_load_plan(batch, register, keys, materialize)
-    return _stream(spark, base_dir, "weather_payloads", WEATHER_PAYLOADS, plan, hv.WEATHER_STORE_SCHEMA,
-                   "weather_docs", hv.weather_date, WEATHER_STORE_COLUMNS)
+    return _stream(spark, base_dir, "weather")
 
 
 def air_harvest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming load of air-site payloads; returns every row it appended."""
-    plan = lambda batch, keys: hv.air_load_plan(batch, keys, materialize)
-    return _stream(spark, base_dir, "air_payloads", AIR_PAYLOADS, plan, hv.AIR_STORE_SCHEMA,
-                   "air_docs", hv.air_date, AIR_COLUMNS)
+    return _stream(spark, base_dir, "air")
 
 
 def traffic_harvest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     """Streaming load of freeway collections; returns every row it appended."""
-    plan = lambda batch, keys: hv.traffic_load_plan(batch, keys, materialize)
-    return _stream(spark, base_dir, "traffic_payloads", TRAFFIC_PAYLOADS, plan,
-                   hv.TRAFFIC_STORE_SCHEMA, "traffic_docs", hv.traffic_date, TRAFFIC_COLUMNS)
+    return _stream(spark, base_dir, "traffic")
+
+
+#: Payloads fetched before the first time are run 1, and so on.
+RUN_CUTOFFS = tuple(datetime(2024, month, 1, tzinfo=timezone.utc) for month in (4, 7, 10))
+
+
+def harvest_runs(spark: SparkSession, base_dir: str, store_dir: str | None = None,
+                 cutoffs: tuple[datetime, ...] = RUN_CUTOFFS) -> DataFrame:
+    """Poll all three feeds into one lasting store, run after run, and report what
+    each run took and appended.
+
+    The cutoffs split each feed's payloads by fetch time into runs; a last run takes
+    all of them again, which appends nothing. ``store_dir`` names the store to go on
+    with (default: a new one in the shared folder). Runs that it has taken are not
+    repeated, and one that was stopped is."""
+    store_dir = store_dir or new_run_dir(spark, "harvest")
+    report = []
+    for name, feed in FEEDS.items():
+        store = feed.open_store(spark, base_dir, f"{store_dir}/{name}")
+        store.index_base(feed.date_of_key)
+        payloads, plan = read_table(spark, base_dir, feed.payloads), feed.plan_for(spark, base_dir)
+        number = sum(((F.col("fetched_at") >= F.lit(c)).cast("int") for c in cutoffs), F.lit(1))
+        stored = store.base.count()
+        for run in range(1, len(cutoffs) + 3):
+            taken = payloads.where(number == run) if run < len(cutoffs) + 2 else payloads
+            stored += load_run(taken, plan, store, feed.date_of, f"{store_dir}/{name}/rejects", str(run))
+            done = store.log.done()[str(run)]
+            report.append((name, run, done["payloads"], done["appended"], stored))
+    return spark.createDataFrame(report, "feed string, run int, payloads bigint, appended bigint, stored bigint")
 
 
 def weather_store_retype(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,9 +3,8 @@
 Each ``*_load_plan`` is a pure function of a batch of payloads and the
 store's existing keys (a frame, or ``ObservationStore.keys_for``, which reads
 only the batch's date partitions); it returns the rows to append and the
-rejects (with a reason). The parsed payloads and the deduplicated candidates
-are each used more than once (rows, rejects, the key probe); ``stage`` lets
-the caller materialise them once, e.g. with a reliable checkpoint, so every
+rejects (with a reason). The parsed records are used more than once (rows,
+rejects, the key probe); ``stage`` lets the caller write them once, so every
 payload is parsed once. The batch jobs and the streaming jobs share these
 plans, so a stream read in one micro-batch equals the batch load."""
 
@@ -17,7 +16,7 @@ from pyspark.sql import types as T
 
 from metrosense.functions.periods import MELBOURNE
 from metrosense.functions.text import dash_to_null
-from metrosense.functions.timeparse import compact_local, compact_utc
+from metrosense.functions.timeparse import compact_local, compact_utc, iso_instant, iso_local
 from metrosense.operators.store import absent_from, first_arrivals
 from metrosense.operators.summaries import local_wall_clock
 from metrosense.schemas import AIR_COLUMNS, TRAFFIC_COLUMNS, WEATHER_FIELDS, WEATHER_STORE_COLUMNS
@@ -64,6 +63,11 @@ def weather_date(rows: DataFrame) -> Column:
     return local_wall_clock(F.col("aifstime_utc"), MELBOURNE).cast("date")
 
 
+def weather_key_date(key: Column) -> Column:
+    """:func:`weather_date` from the key alone, which ends in the UTC time."""
+    return local_wall_clock(compact_utc(F.substring_index(key, "--", -1)), MELBOURNE).cast("date")
+
+
 def _identity(df: DataFrame) -> DataFrame:
     return df
 
@@ -74,25 +78,32 @@ def _store_keys(existing_keys, candidates: DataFrame, date: Column) -> DataFrame
     return existing_keys(candidates, date) if callable(existing_keys) else existing_keys
 
 
-def weather_load_plan(payloads: DataFrame, register_lines: DataFrame,
-                      existing_keys: DataFrame, stage=_identity) -> tuple[DataFrame, DataFrame]:
-    parsed = stage(parsed_weather_payloads(payloads))
-    recs = stage(records_of_parsed(parsed, keep_raw=True))
-    reason = (F.when(F.col("wmo").isNull(), F.lit("null wmo"))
-              .when(F.col("aifstime_utc").isNull(), F.lit("unparseable aifstime_utc")))
-    rejects = parsed.where(F.col("reason").isNotNull()).select(
-        "payload_id", F.lit(None).cast("int").alias("position"), "reason")
-    rejects = rejects.unionByName(_rejects(recs, reason, F.col("position")))
-    good = recs.where(reason.isNull()).withColumn(
+def weather_candidates(payloads: DataFrame, stage=_identity) -> tuple[DataFrame, DataFrame]:
+    """Records that can be stored, with their ``obs_id``, and the rejects."""
+    recs = stage(records_of_parsed(parsed_weather_payloads(payloads), keep_raw=True, keep_unread=True))
+    is_record = F.col("position").isNotNull()
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(is_record & F.col("wmo").isNull(), F.lit("null wmo"))
+              .when(is_record & F.col("aifstime_utc").isNull(), F.lit("unparseable aifstime_utc")))
+    good = recs.where(is_record & reason.isNull()).withColumn(
         "obs_id", F.concat(F.col("wmo").cast("string"), F.lit("--"), F.col("aifstime_raw")))
-    values = [n for n, _ in WEATHER_FIELDS]
-    first = stage(first_arrivals(good, "obs_id", ["fetched_at", "payload_id", "position"], values))
-    new = absent_from(first, _store_keys(existing_keys, first, weather_date(first)), "obs_id")
-    # The register is a bounded reference table (one row per station).
+    return good, _rejects(recs, reason, F.col("position"))
+
+
+def with_register(rows: DataFrame, register_lines: DataFrame) -> DataFrame:
+    """Add the register's coordinates; it is a bounded reference table (one row per station)."""
     reg = station_register(register_lines).select("wmo", F.col("lat").alias("precise_lat"),
                                                   F.col("lon").alias("precise_lon"))
-    new = new.join(F.broadcast(reg), "wmo", "left").select(*WEATHER_STORE_COLUMNS)
-    return new, rejects
+    return rows.join(F.broadcast(reg), "wmo", "left")
+
+
+def weather_load_plan(payloads: DataFrame, register_lines: DataFrame,
+                      existing_keys: DataFrame, stage=_identity) -> tuple[DataFrame, DataFrame]:
+    good, rejects = weather_candidates(payloads, stage)
+    values = [n for n, _ in WEATHER_FIELDS]
+    first = first_arrivals(good, "obs_id", ["fetched_at", "payload_id", "position"], values)
+    new = absent_from(first, _store_keys(existing_keys, good, weather_date(good)), "obs_id")
+    return with_register(new, register_lines).select(*WEATHER_STORE_COLUMNS), rejects
 
 
 # ---------------------------------------------------------------------- air
@@ -102,6 +113,12 @@ def air_date(rows: DataFrame) -> Column:
     return local_wall_clock(F.col("since"), "UTC").cast("date")
 
 
+def air_key_date(key: Column) -> Column:
+    """:func:`air_date` from the key alone, which ends in the two times."""
+    start = F.substring_index(F.substring_index(key, "--", -2), "--", 1)
+    return local_wall_clock(iso_instant(start), "UTC").cast("date")
+
+
 def air_load_plan(payloads: DataFrame, existing_keys: DataFrame, stage=_identity) -> tuple[DataFrame, DataFrame]:
     parsed = stage(parsed_air_payloads(payloads))
     readings = readings_of_parsed(parsed)
@@ -113,8 +130,8 @@ def air_load_plan(payloads: DataFrame, existing_keys: DataFrame, stage=_identity
                .unionByName(_rejects(readings, bad_time)))
     good = readings.where(bad_time.isNull())
     values = [c for c in AIR_COLUMNS if c != "obs_id"]
-    first = stage(first_arrivals(good, "obs_id", ["fetched_at", "payload_id"], values))
-    new = absent_from(first, _store_keys(existing_keys, first, air_date(first)), "obs_id").select(*AIR_COLUMNS)
+    first = first_arrivals(good, "obs_id", ["fetched_at", "payload_id"], values)
+    new = absent_from(first, _store_keys(existing_keys, good, air_date(good)), "obs_id").select(*AIR_COLUMNS)
     return new, rejects
 
 
@@ -124,20 +141,28 @@ def traffic_date(rows: DataFrame) -> Column:
     return F.col("publishedTime").cast("date")
 
 
+def traffic_key_date(key: Column) -> Column:
+    """:func:`traffic_date` from the key alone, which ends in the published time."""
+    return iso_local(F.substring_index(key, "---", -1)).cast("date")
+
+
+def traffic_candidates(payloads: DataFrame, stage=_identity) -> tuple[DataFrame, DataFrame]:
+    """Features that can be stored, and the rejects."""
+    feats = stage(features_of_parsed(parsed_traffic_payloads(payloads), keep_unread=True))
+    is_feature = F.col("position").isNotNull()
+    reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
+              .when(is_feature & F.col("id").isNull(), F.lit("null id"))
+              .when(is_feature & F.col("published_raw").isNull(), F.lit("null publishedTime"))
+              .when(is_feature & F.col("publishedTime").isNull(), F.lit("unparseable publishedTime")))
+    return feats.where(is_feature & reason.isNull()), _rejects(feats, reason, F.col("position"))
+
+
 def traffic_load_plan(payloads: DataFrame, existing_keys: DataFrame,
                       stage=_identity) -> tuple[DataFrame, DataFrame]:
-    parsed = stage(parsed_traffic_payloads(payloads))
-    feats = features_of_parsed(parsed)
-    reason = (F.when(F.col("id").isNull(), F.lit("null id"))
-              .when(F.col("published_raw").isNull(), F.lit("null publishedTime"))
-              .when(F.col("publishedTime").isNull(), F.lit("unparseable publishedTime")))
-    rejects = (parsed.where(F.col("reason").isNotNull())
-               .select("payload_id", F.lit(None).cast("int").alias("position"), "reason")
-               .unionByName(_rejects(feats, reason, F.col("position"))))
-    good = feats.where(reason.isNull())
+    good, rejects = traffic_candidates(payloads, stage)
     values = [c for c in TRAFFIC_COLUMNS if c != "obs_id"]
-    first = stage(first_arrivals(good, "obs_id", ["fetched_at", "payload_id", "position"], values))
-    new = absent_from(first, _store_keys(existing_keys, first, traffic_date(first)), "obs_id").select(*TRAFFIC_COLUMNS)
+    first = first_arrivals(good, "obs_id", ["fetched_at", "payload_id", "position"], values)
+    new = absent_from(first, _store_keys(existing_keys, good, traffic_date(good)), "obs_id").select(*TRAFFIC_COLUMNS)
     return new, rejects
 
 

@@ -28,15 +28,18 @@ def parsed_traffic_payloads(payloads: DataFrame) -> DataFrame:
                                             F.col("doc.features").alias("features"))
 
 
-def features_of_parsed(parsed: DataFrame) -> DataFrame:
-    feats = (parsed.where(F.col("reason").isNull())
-             .select("payload_id", "fetched_at", F.posexplode("features").alias("position", "f")))
+def features_of_parsed(parsed: DataFrame, keep_unread: bool = False) -> DataFrame:
+    """One row per feature of :func:`parsed_traffic_payloads`. ``keep_unread``
+    keeps a row without position for each payload without features, and the column ``reason``."""
+    kept = ["payload_id", "fetched_at"] + ["reason"] * keep_unread
+    explode = F.posexplode_outer if keep_unread else F.posexplode
+    feats = parsed.select(*kept, explode(F.when(F.col("reason").isNull(), F.col("features"))).alias("position", "f"))
     p = F.col("f.properties")
     gtype = F.col("f.geometry.type")
     # The coordinates are parsed in their own projection: the check and the
     # conversion below both use the parse, so it is not inlined twice.
     feats = feats.select(
-        "payload_id", "fetched_at", F.col("position").cast("int").alias("position"),
+        *kept, F.col("position").cast("int").alias("position"),
         p["id"].alias("id"),
         F.concat(p["id"], F.lit("---"), p["publishedTime"]).alias("obs_id"),
         p["freewayName"].alias("freewayName"), p["segmentName"].alias("segmentName"),

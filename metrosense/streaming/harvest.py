@@ -3,9 +3,9 @@ micro-batch is loaded with the same plan as the batch job.
 
 Progress is kept in a checkpoint folder, so a stopped stream restarts where
 it left off. Each micro-batch is loaded against the store's keys including
-everything appended by earlier micro-batches; if a micro-batch is re-run
-after a failure, the rows it already appended are found in the store and not
-appended again, so the sink is effectively exactly-once."""
+everything appended by earlier micro-batches. It is a run of the store, named
+by checkpoint and number: one that is repeated after a failure is skipped if it was
+done, and loaded anew if it was not, so the sink is exactly-once."""
 
 from __future__ import annotations
 
@@ -14,13 +14,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from metrosense.operators.store import ObservationStore, append_rejects
-
-# A load plan takes a batch of payloads and the store's keys (a frame, or a
-# function of the candidates and their partition date, see
-# ObservationStore.keys_for) and returns the rows to append and the rejects.
-LoadPlan = Callable[[DataFrame, object], tuple[DataFrame, DataFrame]]
-
+from metrosense.operators.store import LoadPlan, ObservationStore, load_run
 
 def payload_stream(spark: SparkSession, source_dir: str, schema: str, file_glob: str | None = None,
                    max_files_per_trigger: int | None = None) -> DataFrame:
@@ -38,13 +32,7 @@ def start_harvest(stream: DataFrame, plan: LoadPlan, store: ObservationStore,
     """Start the stream; ``available_now`` drains the input and stops."""
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            new, rejects = plan(batch, store.keys_for)
-            store.append(new, date_of(new))
-            append_rejects(rejects, rejects_path)
-        finally:
-            batch.unpersist()
+        load_run(batch, plan, store, date_of, rejects_path, f"{checkpoint} {batch_id}")
 
     writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
     if available_now:

@@ -173,7 +173,7 @@ def test_weather_stream_restart_equals_batch(spark, sf001, scratch_dir):
     cut = payloads.selectExpr("percentile_approx(payload_id, 0.5)").first()[0]
     payloads.where(f"payload_id <= {cut}").coalesce(1).write.parquet(os.path.join(landing, "a"))
     store_dir, ck = os.path.join(scratch_dir, "store"), os.path.join(scratch_dir, "ck")
-    plan = lambda batch, keys: hv.weather_load_plan(batch, register, keys)
+    plan = lambda batch, keys, stage: hv.weather_load_plan(batch, register, keys, stage)
 
     def run():
         store = ObservationStore(spark, store_dir, hv.WEATHER_STORE_SCHEMA, base=base)
