@@ -6,10 +6,13 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from metrosense.session import new_run_dir
 
-LOG_SCHEMA = "run string, mark string, done boolean, payloads bigint, appended bigint, parts array<string>"
+LOG_COLUMNS = {"number": "bigint", "run": "string", "mark": "string", "done": "boolean", "payloads": "bigint",
+               "appended": "bigint", "parts": "array<string>"}
+LOG_SCHEMA = ", ".join(f"{name} {kind}" for name, kind in LOG_COLUMNS.items())
 
 
 class LoadLog:
@@ -21,26 +24,29 @@ class LoadLog:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark, self.path = spark, path
-        self._write([])
 
-    def _write(self, rows: list[tuple]) -> None:
-        self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+    def _write(self, *values) -> None:
+        number = len(self._rows())
+        cells = (F.lit(v).cast(kind).alias(name) for v, (name, kind) in zip((number, *values), LOG_COLUMNS.items()))
+        self.spark.range(1, numPartitions=1).select(*cells).write.mode("append").parquet(self.path)
 
     def _rows(self) -> list[Row]:
+        if not folder_exists(self.spark, self.path):
+            return []
         return self.spark.read.schema(LOG_SCHEMA).parquet(self.path).collect()
 
     def begin(self, run: str) -> str:
         mark = uuid.uuid4().hex
-        self._write([(run, mark, False, None, None, None)])
+        self._write(run, mark, False, None, None, None)
         return mark
 
     def finish(self, run: str, mark: str, payloads: int | None = None, appended: int | None = None,
                parts: list[str] | None = None) -> None:
-        self._write([(run, mark, True, payloads, appended, parts)])
+        self._write(run, mark, True, payloads, appended, parts)
 
     def done(self) -> dict[str, Row]:
-        """The finished load of each run."""
-        return {r["run"]: r for r in self._rows() if r["done"]}
+        """The finished load of each run, in the order in which they finished."""
+        return {r["run"]: r for r in sorted(self._rows(), key=lambda r: r["number"]) if r["done"]}
 
     def stopped(self) -> list[str]:
         """Marks of loads that began and did not finish; rows under them don't count."""
@@ -48,10 +54,20 @@ class LoadLog:
         return sorted({r["mark"] for r in rows} - {r["mark"] for r in rows if r["done"]})
 
 
+def _located(spark: SparkSession, path: str) -> tuple:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    files, target = _located(spark, path)
+    return files.exists(target)
+
+
 def delete_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the caller made in this run."""
-    target = spark._jvm.org.apache.hadoop.fs.Path(path)
-    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+    files, target = _located(spark, path)
+    files.delete(target, True)
 
 
 class Staging:

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from metrosense.operators.loads import LoadLog, Staging
+from metrosense.operators.loads import LoadLog, Staging, folder_exists
 
 # A load plan takes payloads, the store's keys (a frame, or a function of the
 # candidates and their partition date, see ObservationStore.keys_for) and a
@@ -149,7 +149,8 @@ def append_rejects(rejects: DataFrame, path: str) -> None:
     """Keep rejects that ``path`` does not hold yet: a payload that is taken
     again, or a load that is repeated, adds no second one."""
     spark = rejects.sparkSession
-    spark.createDataFrame([], rejects.schema).write.mode("append").parquet(path)
-    known = spark.read.schema(rejects.schema).parquet(path).select(*(F.col(c).alias(f"known_{c}") for c in rejects.columns))
-    same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in rejects.columns))
-    rejects.join(known, same, "left_anti").write.mode("append").parquet(path)
+    if folder_exists(spark, path):
+        known = spark.read.schema(rejects.schema).parquet(path).select(*(F.col(c).alias(f"known_{c}") for c in rejects.columns))
+        same = reduce(lambda a, b: a & b, (F.col(c).eqNullSafe(F.col(f"known_{c}")) for c in rejects.columns))
+        rejects = rejects.join(known, same, "left_anti")
+    rejects.write.mode("append").parquet(path)

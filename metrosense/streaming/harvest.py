@@ -26,17 +26,21 @@ def payload_stream(spark: SparkSession, source_dir: str, schema: str, file_glob:
     return reader.parquet(source_dir)
 
 
-def start_harvest(stream: DataFrame, plan: LoadPlan, store: ObservationStore,
-                  date_of: Callable[[DataFrame], Column], rejects_path: str, checkpoint: str,
+def start_batches(stream: DataFrame, load: Callable[[DataFrame, int], None], checkpoint: str,
                   available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-    """Start the stream; ``available_now`` drains the input and stops."""
-
-    def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load_run(batch, plan, store, date_of, rejects_path, f"{checkpoint} {batch_id}")
-
-    writer = stream.writeStream.foreachBatch(load_batch).option("checkpointLocation", checkpoint)
+    """Start a stream that hands each micro-batch and its number to ``load``;
+    ``available_now`` drains the input and stops."""
+    writer = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
     return writer.start()
+
+
+def start_harvest(stream: DataFrame, plan: LoadPlan, store: ObservationStore,
+                  date_of: Callable[[DataFrame], Column], rejects_path: str, checkpoint: str,
+                  available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Start the stream that loads payloads into a store."""
+    load = lambda batch, number: load_run(batch, plan, store, date_of, rejects_path, f"{checkpoint} {number}")
+    return start_batches(stream, load, checkpoint, available_now, processing_time)
