@@ -14,6 +14,12 @@ def dash_to_null(text: Column) -> Column:
     return F.when(~text.isin("-", ""), text)
 
 
+def whole_number(text: Column) -> Column:
+    """An int in any notation (``50``, ``50.0``, ``5e1``); null for other text and broken numbers."""
+    number = text.try_cast("double")
+    return F.coalesce(text.try_cast("int"), F.when(number == F.floor(number), number.try_cast("int")))
+
+
 def words(text: Column) -> Column:
     """Lower-cased words of a name, in order."""
     return F.regexp_extract_all(F.lower(text), F.lit(WORD_PATTERN), 0)

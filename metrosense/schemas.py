@@ -24,21 +24,11 @@ WEATHER_FIELDS: list[tuple[str, str]] = [
     ("wind_dir", "string"), ("wind_spd_kmh", "int"), ("wind_spd_kt", "int"),
 ]
 
-# Fields that arrive as text and are converted: dates in yyyyMMddHHmmss, and
-# rain_trace, a number written as text.
-WEATHER_TEXT_CONVERTED = {"local_date_time_full", "aifstime_utc", "rain_trace"}
-
-_SPARK = {"int": INT, "double": DBL, "string": STR}
-
 
 def weather_record_json_schema() -> T.StructType:
-    """A weather record as it appears in the feed JSON."""
-    fields = []
-    for name, kind in WEATHER_FIELDS:
-        raw = STR if name in WEATHER_TEXT_CONVERTED else _SPARK[kind]
-        fields.append(T.StructField(name, raw))
-    fields.append(T.StructField("_corrupt_record", STR))
-    return T.StructType(fields)
+    """A weather record as it appears in the feed JSON. Every field is read as
+    text and converted by itself, so that a value of the wrong kind costs only itself."""
+    return T.StructType([T.StructField(name, STR) for name, _ in WEATHER_FIELDS] + [T.StructField("_corrupt_record", STR)])
 
 
 WEATHER_PAYLOAD_SCHEMA = T.StructType([
@@ -60,15 +50,12 @@ AIR_PAYLOAD_SCHEMA = T.StructType([
     T.StructField("siteID", STR), T.StructField("siteName", STR), T.StructField("siteType", STR),
     T.StructField("geometry", T.StructType([
         T.StructField("type", STR), T.StructField("coordinates", T.ArrayType(DBL))])),
-    T.StructField("parameters", T.ArrayType(T.StructType([
-        T.StructField("name", STR),
-        T.StructField("timeSeriesReadings", T.ArrayType(T.StructType([
-            T.StructField("timeSeriesName", STR),
-            T.StructField("readings", T.ArrayType(AIR_READING)),
-        ]))),
-    ]))),
+    T.StructField("parameters", T.ArrayType(STR)),
     T.StructField("_corrupt_record", STR),
 ])
+# Parameters and their series are parsed one by one, so that an odd one leaves the others alone.
+AIR_PARAMETER = T.StructType([T.StructField("name", STR), T.StructField("timeSeriesReadings", T.ArrayType(STR))])
+AIR_SERIES = T.StructType([T.StructField("timeSeriesName", STR), T.StructField("readings", T.ArrayType(AIR_READING))])
 
 AIR_SITE_LIST_SCHEMA = T.StructType([
     T.StructField("records", T.ArrayType(T.StructType([
@@ -76,18 +63,17 @@ AIR_SITE_LIST_SCHEMA = T.StructType([
     T.StructField("_corrupt_record", STR),
 ])
 
-TRAFFIC_PAYLOAD_SCHEMA = T.StructType([
-    T.StructField("features", T.ArrayType(T.StructType([
-        T.StructField("properties", T.StructType([
-            T.StructField("id", STR), T.StructField("freewayName", STR),
-            T.StructField("segmentName", STR), T.StructField("publishedTime", STR),
-            T.StructField("condition", STR), T.StructField("actualTravelTime", STR),
-            T.StructField("averageSpeed", STR), T.StructField("congestionIndex", STR),
-        ])),
-        T.StructField("geometry", T.StructType([
-            T.StructField("type", STR), T.StructField("coordinates", STR)])),
-    ]))),
-    T.StructField("_corrupt_record", STR),
+# Features are parsed one by one as well.
+TRAFFIC_PAYLOAD_SCHEMA = T.StructType([T.StructField("features", T.ArrayType(STR)), T.StructField("_corrupt_record", STR)])
+TRAFFIC_FEATURE = T.StructType([
+    T.StructField("properties", T.StructType([
+        T.StructField("id", STR), T.StructField("freewayName", STR),
+        T.StructField("segmentName", STR), T.StructField("publishedTime", STR),
+        T.StructField("condition", STR), T.StructField("actualTravelTime", STR),
+        T.StructField("averageSpeed", STR), T.StructField("congestionIndex", STR),
+    ])),
+    T.StructField("geometry", T.StructType([
+        T.StructField("type", STR), T.StructField("coordinates", STR)])),
 ])
 
 CENSUS_BODY_SCHEMA = T.StructType([

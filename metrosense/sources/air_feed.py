@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from metrosense.functions.text import whole_number
 from metrosense.functions.timeparse import iso_instant
-from metrosense.schemas import AIR_PAYLOAD_SCHEMA, AIR_SITE_LIST_SCHEMA, JSON_OPTIONS
+from metrosense.schemas import AIR_PARAMETER, AIR_PAYLOAD_SCHEMA, AIR_SERIES, AIR_SITE_LIST_SCHEMA, JSON_OPTIONS
 
 
 def air_site_names(site_lists: DataFrame) -> DataFrame:
@@ -36,10 +37,12 @@ def _current_reading(doc: Column) -> Column:
     ``1HR_AV`` series are walked in order taking each one's first reading;
     the walk stops at a first reading with ``totalSample`` 0, and the last
     reading taken is the result."""
-    pm25 = F.get(F.filter(doc["parameters"], lambda p: p["name"] == "PM2.5"), 0)
-    hourly = F.filter(pm25["timeSeriesReadings"], lambda s: s["timeSeriesName"] == "1HR_AV")
+    parameters = F.transform(doc["parameters"], lambda p: F.from_json(p, AIR_PARAMETER))
+    pm25 = F.get(F.filter(parameters, lambda p: p["name"] == "PM2.5"), 0)
+    hourly = F.filter(F.transform(pm25["timeSeriesReadings"], lambda s: F.from_json(s, AIR_SERIES)),
+                      lambda s: s["timeSeriesName"] == "1HR_AV")
     firsts = F.filter(F.transform(hourly, lambda s: F.get(s["readings"], 0)), lambda r: r.isNotNull())
-    stop = F.array_position(F.transform(firsts, lambda r: F.coalesce(r["totalSample"].try_cast("int") == 0, F.lit(False))), True)
+    stop = F.array_position(F.transform(firsts, lambda r: F.coalesce(whole_number(r["totalSample"]) == 0, F.lit(False))), True)
     last_taken = (F.when(stop == 0, F.element_at(firsts, -1))
                   .when(stop > 1, F.element_at(firsts, (stop - 1).cast("int"))))
     return F.when((doc["siteType"] == "Standard") & (F.size(firsts) > 0), last_taken)
@@ -65,7 +68,7 @@ def readings_of_parsed(parsed: DataFrame) -> DataFrame:
         "site_id", "site_name", "latitude", "longitude",
         F.col("r.averageValue").try_cast("double").alias("averageValue"), F.col("r.unit").alias("unit"),
         iso_instant(F.col("r.since")).alias("since"), iso_instant(F.col("r.until")).alias("until"),
-        F.col("r.confidence").try_cast("double").alias("confidence"), F.col("r.totalSample").try_cast("int").alias("totalSample"),
+        F.col("r.confidence").try_cast("double").alias("confidence"), whole_number(F.col("r.totalSample")).alias("totalSample"),
         F.col("r.healthAdvice").alias("healthAdvice"),
         F.col("r.since").alias("since_raw"), F.col("r.until").alias("until_raw"))
 

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metrosense.functions.geo import coordinate_pairs, pairs_are_line, pairs_to_line
+from metrosense.functions.text import whole_number
 from metrosense.functions.timeparse import iso_local
-from metrosense.schemas import JSON_OPTIONS, TRAFFIC_PAYLOAD_SCHEMA
+from metrosense.schemas import JSON_OPTIONS, TRAFFIC_FEATURE, TRAFFIC_PAYLOAD_SCHEMA
 
 
 def _payload_reason() -> Column:
@@ -33,7 +34,8 @@ def features_of_parsed(parsed: DataFrame, keep_unread: bool = False) -> DataFram
     keeps a row without position for each payload without features, and the column ``reason``."""
     kept = ["payload_id", "fetched_at"] + ["reason"] * keep_unread
     explode = F.posexplode_outer if keep_unread else F.posexplode
-    feats = parsed.select(*kept, explode(F.when(F.col("reason").isNull(), F.col("features"))).alias("position", "f"))
+    feats = parsed.select(*kept, explode(F.when(F.col("reason").isNull(), F.col("features"))).alias("position", "text"))
+    feats = feats.select(*kept, "position", F.from_json("text", TRAFFIC_FEATURE).alias("f"))
     p = F.col("f.properties")
     gtype = F.col("f.geometry.type")
     # The coordinates are parsed in their own projection: the check and the
@@ -44,8 +46,8 @@ def features_of_parsed(parsed: DataFrame, keep_unread: bool = False) -> DataFram
         F.concat(p["id"], F.lit("---"), p["publishedTime"]).alias("obs_id"),
         p["freewayName"].alias("freewayName"), p["segmentName"].alias("segmentName"),
         iso_local(p["publishedTime"]).alias("publishedTime"),
-        p["condition"].alias("condition"), p["actualTravelTime"].try_cast("int").alias("actualTravelTime"),
-        p["averageSpeed"].try_cast("int").alias("averageSpeed"), p["congestionIndex"].try_cast("double").alias("congestionIndex"),
+        p["condition"].alias("condition"), whole_number(p["actualTravelTime"]).alias("actualTravelTime"),
+        whole_number(p["averageSpeed"]).alias("averageSpeed"), p["congestionIndex"].try_cast("double").alias("congestionIndex"),
         gtype.alias("geometry_type"),
         F.when(gtype == "LineString", coordinate_pairs(F.col("f.geometry.coordinates"))).alias("_pairs"),
         p["publishedTime"].alias("published_raw"))

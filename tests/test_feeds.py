@@ -207,3 +207,47 @@ def test_a_value_of_the_wrong_kind_costs_only_itself(spark):
     body = '{"siteType": "Standard", "parameters": [' + parameter % ("O3", '"low"') + ", " + parameter % ("PM2.5", 7.25) + "]}"
     rows = air_readings(spark.createDataFrame([(1, "s", None, body)], "payload_id bigint, site_id string, fetched_at timestamp, body string"))
     assert [(r.averageValue, r.totalSample) for r in rows.collect()] == [(7.25, 4)]
+
+
+def test_feed_links_follow_the_document_structure(spark):
+    link = lambda n, more="": f'<a {more}href="/products/IDV1/IDV1.{n}.shtml">x</a>'
+    html = [
+        f'{link(1)}{link(2)}<TABLE class="x>y" ID=tPORT><tr><td><table>{link(3)}</table>{link(2)}</td></tr></TABLE>{link(3)}{link(4)}',
+        f'<!-- {link(1)} <table id="tPORT"> -->{link(2)}<script>document.write(\'{link(3)}\')</script><!-- {link(4)}',
+        link(1, 'data-href="/other" title="href=no" ') + "<a name=top>t</a><a HREF = '/products/IDV1/IDV1.2.shtml' >x</a>",
+        f'<table id="tMAIN">{link(1)}</table></table><table id="tport">{link(2)}</table><table data-id="tPORT">{link(3)}</table>',
+        "<table id='tPORT'>" + link(5) + "x" * 50_000 + link(6) * 300,
+    ]
+    pages = spark.createDataFrame([(i, "u", h) for i, h in enumerate(html)] + [(9, "u", "")], "page_id bigint, url string, html string")
+    got = {}
+    for r in station_feed_links(pages).orderBy("page_id", "position").collect():
+        got.setdefault(r.page_id, []).append(r.feed_path)
+    paths = lambda *numbers: [f"/fwo/IDV1/IDV1.{n}.json" for n in numbers]
+    assert got == {0: paths(1, 4), 1: paths(2), 2: paths(1, 2), 3: paths(1, 2, 3)}
+
+
+def test_odd_features_parameters_and_numbers_leave_the_others_alone(spark):
+    # Made-up payloads: text where an object or a list belongs, whole numbers in other notations.
+    body = ('{"features": ["x", {"properties": "none"}, null, {"properties": {"id": "a", "publishedTime": "2024-05-01T00:00:00", '
+            '"averageSpeed": 80.0, "actualTravelTime": "5e1"}}]}')
+    rows = traffic_features(spark.createDataFrame([(1, None, body)], "payload_id bigint, fetched_at timestamp, body string"))
+    assert [(r.position, r.averageSpeed, r.actualTravelTime) for r in rows.where("id is not null").collect()] == [(3, 80, 50)]
+
+    reading = '{"since": "2024-05-01T00:00:00Z", "until": "2024-05-01T01:00:00Z", "averageValue": 7.25, "totalSample": 4.0}'
+    body = ('{"siteType": "Standard", "parameters": [3, {"name": "O3", "timeSeriesReadings": "none"}, {"name": "PM2.5", '
+            '"timeSeriesReadings": ["none", {"timeSeriesName": "1HR_AV", "readings": [' + reading + "]}]}]}")
+    rows = air_readings(spark.createDataFrame([(1, "s", None, body)], "payload_id bigint, site_id string, fetched_at timestamp, body string"))
+    assert [(r.averageValue, r.totalSample) for r in rows.collect()] == [(7.25, 4)]
+
+    body = ('{"observations": {"data": [{"wmo": "80001", "aifstime_utc": "20240501000000", "gust_kmh": 50.0, "rel_hum": 50.5, '
+            '"air_temp": "12.5", "press": true, "rain_trace": "0.2", "cloud": "-"}]}}')
+    row = weather_records(spark.createDataFrame([(1, None, body)], "payload_id bigint, fetched_at timestamp, body string")).first()
+    assert (row.wmo, row.gust_kmh, row.rel_hum, row.air_temp, row.press, row.rain_trace, row.cloud) == (80001, 50, None, 12.5, None, 0.2, None)
+
+
+def test_default_air_sites_have_a_name(spark, tmp_path):
+    from metrosense.jobs.air import air_site_filter
+    rows = [(f"{s}--1", s, name, "2024-05-01T00:00:00Z", 1.0, 1.0, 2.0) for s, name in (("a", None), ("b", "B"), ("c", "C"), ("d", "D"))]
+    spark.createDataFrame(rows, "obs_id string, site_id string, site_name string, since string, averageValue double, "
+                          "latitude double, longitude double").write.parquet(f"{tmp_path}/air_docs.parquet")
+    assert sorted(r.site_id for r in air_site_filter(spark, str(tmp_path)).collect()) == ["b", "c"]
