@@ -1,10 +1,10 @@
 """Freeway rankings, peak congestion and congestion series.
 
 The peak of a group is an arg-max with a tie-break (largest index, then
-earliest time, then smallest id). It is written as ``min`` over a struct
-whose first field is the negated index, so Spark aggregates it partially on
-the map side: a freeway that holds a large share of the rows never lands in
-one task, unlike a window over the freeway."""
+earliest time, then smallest id). The largest index comes from a hash
+aggregation of numbers; only the rows that reach it go into a ``min`` over a struct with
+their texts, for which Spark has to sort. Both aggregate partially before the shuffle,
+so a freeway that holds a large share of the rows never lands in one task."""
 
 from __future__ import annotations
 
@@ -61,12 +61,13 @@ def period_rows(traffic: DataFrame, period: Period) -> DataFrame:
     return traffic.where(in_local_period(iso_local(F.col("publishedTime")), period))
 
 
-def peaks_by(traffic: DataFrame, keys: list[str | Column]) -> DataFrame:
-    """Peak row per group of ``keys`` (already filtered to the period)."""
+def peaks_by(traffic: DataFrame, keys: list[str]) -> DataFrame:
+    """Peak row per group of the columns ``keys``, which are not null (already filtered to the period)."""
     ts = iso_local(F.col("publishedTime"))
-    g = traffic.groupBy(*keys).agg(F.min(_peak_candidate(ts)).alias("peak"))
-    cols = [c for c in g.columns if c != "peak"]
-    return g.select(*cols, *_unpack_peak())
+    highest = traffic.groupBy(*keys).agg(F.max(F.when(ts.isNotNull(), F.col("congestionIndex"))).alias("highest"))
+    reached = traffic.join(highest, keys).where(F.col("congestionIndex") == F.col("highest"))
+    peaks = reached.groupBy(*keys).agg(F.min(_peak_candidate(ts)).alias("peak"))
+    return highest.join(peaks, keys, "left").select(*keys, *_unpack_peak())
 
 
 def peak_congestion(traffic: DataFrame, freeway: str = "Merrow Fwy", period: Period = Period(2024, 5),
@@ -93,9 +94,7 @@ def monthly_freeway_peaks(traffic: DataFrame) -> DataFrame:
     """Peak per freeway and local calendar month with any parseable row."""
     ts = iso_local(F.col("publishedTime"))
     rows = traffic.where(F.col("freewayName").isNotNull() & ts.isNotNull())
-    month = truncate_local(ts, "month").alias("month_start")
-    g = rows.groupBy("freewayName", month).agg(F.min(_peak_candidate(ts)).alias("peak"))
-    return g.select("freewayName", "month_start", *_unpack_peak())
+    return peaks_by(rows.withColumn("month_start", truncate_local(ts, "month")), ["freewayName", "month_start"])
 
 
 def congestion_period_series(traffic: DataFrame, grain: str = "hour") -> DataFrame:

@@ -14,6 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from metrosense.session import materialize
 
 NUMERIC = (T.IntegerType, T.LongType, T.DoubleType, T.FloatType, T.ShortType, T.ByteType)
 
@@ -22,36 +25,66 @@ def numeric_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC)]
 
 
+def exact_quantiles(df: DataFrame, columns: list[str], quantiles: list[float]) -> DataFrame:
+    """``column`` and ``values``, its exact quantiles, interpolated between
+    neighbours; a column without values has no row.
+
+    Selection by rank: distinct values are counted, dealt out by range and stored, so
+    that each task holds a stretch of the order. Counts per stretch tell where a rank
+    lies, and only there values are numbered. No task holds all values of a column."""
+    value = F.explode(F.array(*(F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("double").alias("value")) for c in columns)))
+    counts = df.select(value.alias("v")).select("v.*").where("value is not null").groupBy("column", "value").agg(F.count("*").alias("n"))
+    stretches = materialize(counts.repartitionByRange("column", "value").withColumn("stretch", F.spark_partition_id()))
+
+    in_order = Window.partitionBy("column").orderBy("stretch")
+    totals = (stretches.groupBy("column", "stretch").agg(F.sum("n").alias("held"))
+              .withColumn("before", F.sum("held").over(in_order) - F.col("held"))
+              .withColumn("all", F.sum("held").over(Window.partitionBy("column"))))
+    place = F.explode(F.array(*map(F.lit, quantiles))) if quantiles else F.explode(F.array().cast("array<double>"))
+    ranks = (totals.select("*", place.alias("quantile")).withColumn("place", F.col("quantile") * (F.col("all") - 1))
+             .select("*", F.explode(F.array_distinct(F.array(F.floor("place"), F.ceil("place")))).alias("rank"))
+             .where((F.col("rank") >= F.col("before")) & (F.col("rank") < F.col("before") + F.col("held"))))
+    here = stretches.join(ranks.select("column", "stretch", "before").distinct(), ["column", "stretch"])
+    until = F.col("before") + F.sum("n").over(Window.partitionBy("column", "stretch").orderBy("value"))
+    numbered = here.withColumn("until", until).select("column", "stretch", "value", (F.col("until") - F.col("n")).alias("first"), "until")
+    found = (ranks.select("column", "stretch", "quantile", "place", "rank").join(numbered, ["column", "stretch"])
+             .where((F.col("rank") >= F.col("first")) & (F.col("rank") < F.col("until")))
+             .groupBy("column", "quantile", "place").agg(F.min("value").alias("low"), F.max("value").alias("high")))
+    part = F.col("place") - F.floor("place")
+    between = F.when(F.col("low") == F.col("high"), F.col("low")).otherwise((1 - part) * F.col("low") + part * F.col("high"))
+    return found.groupBy("column").agg(F.array_sort(F.collect_list(F.struct("quantile", between.alias("value")))).alias("q")).select(
+        "column", F.transform("q", lambda q: q["value"]).alias("values"))
+
+
 def column_profile(df: DataFrame, approx_accuracy: int | None = None) -> DataFrame:
     """Type and non-null count of every column; for numeric columns also
-    mean, sample deviation, min, exact interpolated quartiles and max, all in
-    one aggregation pass. With ``approx_accuracy`` the quartiles come from
-    bounded-memory sketches (``percentile_approx``) instead of exact value
-    counts, for columns with very many distinct values."""
-    nums = set(numeric_columns(df))
+    mean, sample deviation, min, exact interpolated quartiles and max. With
+    ``approx_accuracy`` the quartiles come from bounded sketches
+    (``percentile_approx``) in the same pass as the rest."""
+    nums = numeric_columns(df)
     aggs: list[Column] = []
     for i, f in enumerate(df.schema.fields):
         c = F.col(f"`{f.name}`")
         aggs.append(F.count(c).alias(f"n{i}"))
         if f.name in nums:
             d = c.cast("double")
-            aggs += [F.avg(d).alias(f"mean{i}"), F.stddev_samp(d).alias(f"std{i}"),
-                     F.min(d).alias(f"min{i}"), F.max(d).alias(f"max{i}"),
-                     (F.percentile(d, [0.25, 0.5, 0.75]) if approx_accuracy is None else
-                      F.percentile_approx(d, [0.25, 0.5, 0.75], approx_accuracy).cast("array<double>")).alias(f"q{i}")]
+            aggs += [F.avg(d).alias(f"mean{i}"), F.stddev_samp(d).alias(f"std{i}"), F.min(d).alias(f"min{i}"), F.max(d).alias(f"max{i}")]
+            if approx_accuracy is not None:
+                aggs.append(F.percentile_approx(d, [0.25, 0.5, 0.75], approx_accuracy).cast("array<double>").alias(f"q{i}"))
     wide = df.agg(*aggs)
-    rows = []
+    none, rows = F.lit(None).cast("double"), []
     for i, f in enumerate(df.schema.fields):
-        if f.name in nums:
-            q = F.col(f"q{i}")
-            stats = [F.col(f"mean{i}"), F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")), F.col(f"min{i}"),
-                     q[0], q[1], q[2], F.col(f"max{i}")]
-        else:
-            stats = [F.lit(None).cast("double")] * 7
-        names = ["mean", "std", "min", "p25", "p50", "p75", "max"]
-        rows.append(F.struct(F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("spark_type"),
-                             F.col(f"n{i}").alias("non_null"), *[s.alias(n) for s, n in zip(stats, names)]))
-    return wide.select(F.inline(F.array(*rows)))
+        is_number = f.name in nums
+        stats = {"mean": F.col(f"mean{i}"), "std": F.when(F.col(f"n{i}") >= 2, F.col(f"std{i}")), "min": F.col(f"min{i}"),
+                 "max": F.col(f"max{i}")} if is_number else dict.fromkeys(("mean", "std", "min", "max"), none)
+        quartiles = F.col(f"q{i}") if is_number and approx_accuracy is not None else F.lit(None).cast("array<double>")
+        rows.append(F.struct(F.lit(f.name).alias("column"), F.lit(f.dataType.simpleString()).alias("spark_type"), F.col(f"n{i}").alias("non_null"),
+                             *[c.alias(n) for n, c in stats.items()], quartiles.alias("values")))
+    profile = wide.select(F.inline(F.array(*rows)))
+    if approx_accuracy is None and nums:
+        profile = profile.drop("values").join(exact_quantiles(df, nums, [0.25, 0.5, 0.75]), "column", "left")
+    return profile.select("column", "spark_type", "non_null", "mean", "std", "min",
+                          *(F.get("values", i).alias(f"p{q}") for i, q in enumerate((25, 50, 75))), "max")
 
 
 def _scalar_bounds(df: DataFrame, column: str):
@@ -132,33 +165,29 @@ def column_quantiles_approx(df: DataFrame, columns: list[str], quantiles=(0.25,
 
 def correlation_matrix(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered pair of numeric columns on
-    pairwise-complete rows; null when fewer than two rows or a constant
-    column. One aggregation pass computes every pair's co-moments (Welford
-    style, so large offsets such as station numbers keep their precision);
-    constancy is tested exactly, as min < max on the pair's complete rows.
+    pairwise-complete rows; null when fewer than two rows or a constant column.
 
-    The aggregates are written as SQL text: with hundreds of pairs this keeps
-    plan construction to one call per aggregate."""
+    Each row is turned into one row per pair, and one small aggregation by pair
+    computes the co-moments (Welford style, so large offsets such as station
+    numbers keep their precision) before the shuffle. Constancy is tested exactly, as min < max."""
     cols = columns or numeric_columns(df)
     pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    aggs = []
-    for k, (a, b) in enumerate(pairs):
-        x, y = f"CAST(`{a}` AS DOUBLE)", f"CAST(`{b}` AS DOUBLE)"
-        both = f"({x} IS NOT NULL AND {y} IS NOT NULL)"
-        aggs.append(
-            f"named_struct('n', regr_count({y}, {x}), 'sxy', regr_sxy({y}, {x}), 'sxx', regr_sxx({y}, {x}), "
-            f"'syy', regr_syy({y}, {x}), "
-            f"'vx', min(IF({both}, {x}, NULL)) < max(IF({both}, {x}, NULL)), "
-            f"'vy', min(IF({both}, {y}, NULL)) < max(IF({both}, {y}, NULL))) AS p{k}")
-    wide = df.agg(*[F.expr(e) for e in aggs])
-    rows = []
-    for k, (a, b) in enumerate(pairs):
-        p = f"p{k}"
-        corr = (f"IF({p}.n >= 2 AND coalesce({p}.vx AND {p}.vy, false) AND sqrt({p}.sxx * {p}.syy) > 0, "
-                f"{p}.sxy / sqrt({p}.sxx * {p}.syy), CAST(NULL AS DOUBLE))")
-        for ca, cb in sorted({(a, b), (b, a)}):
-            rows.append(f"named_struct('col_a', '{ca}', 'col_b', '{cb}', 'corr', {corr}, 'n_pairs', {p}.n)")
-    return wide.select(F.expr(f"inline(array({', '.join(rows)}))"))
+    values = df.select(F.array(*(F.col(f"`{c}`").cast("double") for c in cols)).alias("v"))
+    names = F.array(*map(F.lit, cols))
+    places = F.array(*(F.struct(F.lit(cols.index(a)).alias("i"), F.lit(cols.index(b)).alias("j")) for a, b in pairs))
+    both = values.select("v", F.explode(places).alias("p")).select(
+        "p.*", F.get("v", F.col("p.i")).alias("x"), F.get("v", F.col("p.j")).alias("y")).where("x is not null and y is not null")
+    moments = both.groupBy("i", "j").agg(
+        F.count("*").alias("n_pairs"), F.regr_sxy("y", "x").alias("sxy"), F.regr_sxx("y", "x").alias("sxx"), F.regr_syy("y", "x").alias("syy"),
+        ((F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))).alias("varies"))
+    every = df.sparkSession.range(1, numPartitions=1).select(F.inline(places))  # pairs without rows keep theirs
+    spread = F.sqrt(F.col("sxx") * F.col("syy"))
+    corr = F.when((F.col("n_pairs") >= 2) & F.col("varies") & (spread > 0), F.col("sxy") / spread)
+    rows = every.join(moments, ["i", "j"], "left").select("i", "j", corr.alias("corr"), F.coalesce("n_pairs", F.lit(0)).alias("n_pairs"))
+    turned = F.when(F.col("i") == F.col("j"), F.array(F.struct("i", "j"))).otherwise(
+        F.array(F.struct("i", "j"), F.struct(F.col("j").alias("i"), F.col("i").alias("j"))))
+    return rows.select(F.explode(turned).alias("p"), "corr", "n_pairs").select(
+        F.get(names, F.col("p.i")).alias("col_a"), F.get(names, F.col("p.j")).alias("col_b"), "corr", "n_pairs")
 
 
 @dataclass(frozen=True)
