@@ -17,7 +17,10 @@ from metrosense.functions.periods import Period, in_local_period, text_range, tr
 from metrosense.functions.text import key_of_name
 from metrosense.functions.timeparse import iso_local
 from metrosense.operators.filters import name_matches
+from metrosense.session import materialize
 
+#: Tables of at most this many groups are broadcast; larger ones are joined by shuffle.
+BROADCAST_GROUPS = 100_000
 PEAK_FIELDS = ["max_congestion_index", "segment_name", "actual_travel_time", "published_time",
                "obs_id", "geometry_type", "line"]
 
@@ -64,8 +67,9 @@ def period_rows(traffic: DataFrame, period: Period) -> DataFrame:
 def peaks_by(traffic: DataFrame, keys: list[str]) -> DataFrame:
     """Peak row per group of the columns ``keys``, which are not null (already filtered to the period)."""
     ts = iso_local(F.col("publishedTime"))
-    highest = traffic.groupBy(*keys).agg(F.max(F.when(ts.isNotNull(), F.col("congestionIndex"))).alias("highest"))
-    reached = traffic.join(highest, keys).where(F.col("congestionIndex") == F.col("highest"))
+    highest = materialize(traffic.groupBy(*keys).agg(F.max(F.when(ts.isNotNull(), F.col("congestionIndex"))).alias("highest")))
+    few = F.broadcast if highest.count() <= BROADCAST_GROUPS else lambda table: table
+    reached = traffic.join(few(highest), keys).where(F.col("congestionIndex") == F.col("highest"))
     peaks = reached.groupBy(*keys).agg(F.min(_peak_candidate(ts)).alias("peak"))
     return highest.join(peaks, keys, "left").select(*keys, *_unpack_peak())
 
