@@ -106,14 +106,16 @@ def mix_sources(docs: DataFrame, domain: Column, weights: dict[str, Column], bud
                 F.lit(0), F.col("tokens") - F.col("total") + F.col("rest")).alias("take"))).alias("cut")))
     plan = materialize(plan.join(cuts, list(LEVELS), "left"))
 
-    named = {"domain": "mix_domain", "lang": "_mix_lang", "source": "_mix_source"}
-    at = F.struct(place(id_col).alias("place"), F.col(id_col).alias("id"))
+    added = ("mix_domain", "mix_epoch", "mix_tokens")
+    at = F.struct(place("id").alias("place"), "id")
     last = F.struct(F.col("cut.place").alias("place"), F.col("cut.id").alias("id"))
     taken = F.col("full") + F.coalesce((at <= last).cast("int"), F.lit(0))
-    wanted = docs.withColumns({named[n]: c for n, c in leaf.items()}).where(text.rlike(r"\S"))
-    return (wanted.join(few(plan.select(*(F.col(n).alias(named[n]) for n in LEVELS), "full", "cut")), list(named.values()))
+    # the document travels as one column, so that none of its names can clash with those used here
+    wanted = docs.where(text.rlike(r"\S")).select(
+        F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("doc"), F.col(id_col).alias("id"), *(c.alias(n) for n, c in leaf.items()))
+    return (wanted.join(few(plan.select(*LEVELS, "full", "cut")), list(LEVELS))
             .withColumn("mix_epoch", F.explode(F.when(taken > 0, F.sequence(F.lit(0), taken - 1)).otherwise(F.array().cast("array<int>"))))
             .withColumn("mix_tokens", F.when((F.col("mix_epoch") == F.col("full")) & (at == last), F.col("cut.take"))
-                        .otherwise(F.regexp_count(text, F.lit(r"\S+")).cast("bigint")))
-            .select(*(c for c in docs.columns if c not in ("mix_domain", "mix_epoch", "mix_tokens")),
-                    "mix_domain", "mix_epoch", "mix_tokens"))
+                        .otherwise(F.regexp_count(F.col("doc")[text_col], F.lit(r"\S+")).cast("bigint")))
+            .select(*(F.col("doc")[c].alias(c) for c in docs.columns if c not in added),
+                    F.col("domain").alias("mix_domain"), "mix_epoch", "mix_tokens"))
