@@ -23,6 +23,8 @@ from metrosense.session import materialize
 
 # Grid cell sizes (degrees) of the nearest-station search; each divides 360.
 STATION_LEVELS = (1.0, 10.0, 180.0)
+#: Where a cell holds more stations than this, the search starts on finer levels, down to the last size.
+CELL_STATIONS, FINEST_CELL = 64, 1 / 1024
 # Search margins (degrees) of the nearest-region search.
 #: Distances are compared after rounding to 9 decimals, so candidates this much farther can still tie.
 ROUNDING = 2e-9
@@ -49,6 +51,28 @@ def _deg_km(deg: Column) -> Column:
     return F.radians(deg) * EARTH_RADIUS_KM
 
 
+def _cell_row(lat: Column, g: float) -> Column:
+    return F.floor((lat + 90.0) / g).cast("int")
+
+
+def _cell_column(lon: Column, g: float) -> Column:
+    return F.pmod(F.floor((lon + 180.0) / g).cast("int"), F.lit(int(round(360.0 / g))))
+
+
+def levels_for(candidates: DataFrame, lat: str, lon: str, levels=STATION_LEVELS) -> tuple[float, ...]:
+    """The levels with finer ones before them, each a quarter of the next, until
+    the fullest cell holds at most ``CELL_STATIONS``. A point in a dense
+    area then settles among the stations of a few small cells."""
+    levels = tuple(levels)
+    while levels[0] > FINEST_CELL:
+        g = levels[0]
+        cells = candidates.groupBy(_cell_row(F.col(lat), g), _cell_column(F.col(lon), g)).count()
+        if (cells.agg(F.max("count")).first()[0] or 0) <= CELL_STATIONS:
+            break
+        levels = (g / 4, *levels)
+    return levels
+
+
 def nearest_station(points: DataFrame, keys: list[str], lat: str, lon: str,
                     candidates: DataFrame, cand_lat: str, cand_lon: str, cand_cols: list[str],
                     distance_name: str = "distance_km", levels=STATION_LEVELS) -> DataFrame:
@@ -69,13 +93,11 @@ def nearest_station(points: DataFrame, keys: list[str], lat: str, lon: str,
     settled: list[DataFrame] = []
     done = 0
     remaining = pts
-    for g in levels:
+    for g in levels_for(cands, "_clat", "_clon", levels):
         ncols = int(round(360.0 / g))
         nrows = int(math.floor(180.0 / g)) + 1
-        cell_lat = lambda c: F.floor((c + 90.0) / g).cast("int")
-        cell_lon = lambda c: F.pmod(F.floor((c + 180.0) / g).cast("int"), F.lit(ncols))
-        c = cands.select("*", cell_lat(F.col("_clat")).alias("_ci"), cell_lon(F.col("_clon")).alias("_cj"))
-        p = remaining.select("*", cell_lat(F.col("_plat")).alias("_pi"), cell_lon(F.col("_plon")).alias("_pj"))
+        c = cands.select("*", _cell_row(F.col("_clat"), g).alias("_ci"), _cell_column(F.col("_clon"), g).alias("_cj"))
+        p = remaining.select("*", _cell_row(F.col("_plat"), g).alias("_pi"), _cell_column(F.col("_plon"), g).alias("_pj"))
         near = F.array_distinct(F.flatten(F.transform(F.array(F.lit(-1), F.lit(0), F.lit(1)), lambda di: F.transform(
             F.array(F.lit(-1), F.lit(0), F.lit(1)),
             lambda dj: F.struct((F.col("_pi") + di).alias("ci"),

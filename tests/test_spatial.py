@@ -186,3 +186,26 @@ def test_nearest_region_detailed_boundaries_equal_brute_force(spark):
     for key, pts in lines:
         best = min((round(_distance(pts, poly), 9), code) for code, poly in polys)
         assert got[key] == (best[1], pytest.approx(best[0], abs=1e-9)), key
+
+
+def test_dense_areas_are_searched_in_small_cells(spark):
+    import numpy as np
+    from metrosense.operators.spatial import CELL_STATIONS, STATION_LEVELS, levels_for, nearest_station
+    rng = np.random.default_rng(8)
+    city = rng.normal((-37.8, 145.0), 0.05, (3000, 2))  # made-up stations, nearly all within one degree
+    places = np.concatenate([city, rng.uniform((-60, -179), (60, 179), (40, 2))])
+    stations = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(places)], "id int, lat double, lon double")
+    wanted = np.concatenate([rng.normal((-37.8, 145.0), 0.06, (150, 2)), rng.uniform((-80, -179), (80, 179), (50, 2))])
+    points = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(wanted)], "p int, y double, x double")
+
+    levels = levels_for(stations, "lat", "lon")
+    assert levels[-3:] == STATION_LEVELS and levels[0] < 0.1
+    side = np.floor((places + (90, 180)) / levels[0])
+    assert np.unique(side, axis=0, return_counts=True)[1].max() <= CELL_STATIONS
+    assert levels_for(stations.where("id >= 3000"), "lat", "lon") == STATION_LEVELS
+    assert levels_for(stations.where("false"), "lat", "lon") == STATION_LEVELS
+
+    a, b = np.radians(wanted)[:, None], np.radians(places)[None]
+    h = np.sin((b[..., 0] - a[..., 0]) / 2) ** 2 + np.cos(a[..., 0]) * np.cos(b[..., 0]) * np.sin((b[..., 1] - a[..., 1]) / 2) ** 2
+    got = {r["p"]: r["id"] for r in nearest_station(points, ["p"], "y", "x", stations, "lat", "lon", ["id"]).collect()}
+    assert got == dict(enumerate(h.argmin(axis=1).tolist()))
