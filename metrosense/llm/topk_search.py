@@ -11,8 +11,6 @@ rows, so memory is bounded however many there are."""
 
 from __future__ import annotations
 
-
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window, functions as F
@@ -23,7 +21,7 @@ SCALE = 256
 QUERY_BLOCK, ROW_BLOCK = 2_048, 16_384
 BINS = 512
 EXACT = 2.0 ** 53
-LONG = 2 ** 61  # scores beyond are held here
+LONG = 2 ** 63 - 2 ** 56  # scores beyond, which hardly fit a long, are held here
 
 
 def usable_vectors(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -88,7 +86,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5, id_col: str = "vec
         """Counts of the highest bins of each query, down to the block's own k-th score."""
         low, width = (some[c].to_numpy()[:, None] for c in ("low", "width"))
         inside = (scores >= low) & (ids[None, :] != some["id"].to_numpy()[:, None])
-        bins = np.where(inside, np.minimum((scores - low) // width, BINS), -1) + 1  # bin BINS: above the range
+        distance = (scores - low).view(np.uint64)  # it may pass the range of a signed number
+        bins = np.where(inside, np.minimum(distance // width.astype(np.uint64), BINS).astype(np.int64), -1) + 1  # bin BINS: above the range
         counts = np.bincount((np.arange(len(some))[:, None] * (BINS + 2) + bins).ravel(), minlength=len(some) * (BINS + 2))
         counts = counts.reshape(len(some), -1)[:, 1:]
         above = counts[:, ::-1].cumsum(1)[:, ::-1] - counts

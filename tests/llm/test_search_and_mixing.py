@@ -60,3 +60,10 @@ def test_mixing_odd_and_empty_tables(spark, odd_docs):
     got = mixing.mix_sources(odd_docs, F.lit(None), {}, budget_share=1.0, epochs=1)
     assert sorted(r.doc_id for r in got.collect()) == [3, 4, 5, 6, 7]
     assert mixing.mix_sources(odd_docs.limit(0), F.lit("a"), {}, 0.5).count() == 0
+
+
+def test_scores_near_the_end_of_a_long_stay_apart(spark):
+    size = [1.0, 1.25, 1.5, -1.5, -1.25, 1.75, 0.0]
+    vectors = spark.createDataFrame([(i, [2.0 ** 23 * s]) for i, s in enumerate(size)], "vec_id bigint, embedding array<double>")
+    got = [(r["vec_id"], r["score"]) for r in topk_search.top_k(vectors, vectors.where("vec_id = 0"), k=6).orderBy("rank").collect()]
+    assert got == [(i, int(size[i] * 2 ** 62)) for i in (5, 2, 1, 6, 4, 3)]
