@@ -79,8 +79,8 @@ def test_signatures_within_the_distance_share_a_key():
     assert not set(keys[0]) & set(keys[1])
 
 
-def test_removed_bytes_equal_those_of_a_plain_search(spark):
-    texts = corpus(2)
+def check_removed_bytes(spark, texts):
+    """Compare with a plain search of every string."""
     seen, want = set(), []
     for text in texts:
         data = (text or "").encode()
@@ -97,6 +97,20 @@ def test_removed_bytes_equal_those_of_a_plain_search(spark):
     assert all(found[i].n_bytes - sum(s.end - s.start for s in found[i].spans) == len(w) for i, w in enumerate(want))
 
 
+def test_removed_bytes_equal_those_of_a_plain_search(spark):
+    check_removed_bytes(spark, corpus(2))
+
+
+def test_a_passage_with_very_many_surroundings_is_removed_whole(spark):
+    """Made-up texts that share one passage, cut at different places, so that
+    one group holds more kinds than a batch sends."""
+    rnd = random.Random(8)
+    other = lambda n: "".join(rnd.choices("abcdefgh ", k=n))
+    passage = other(300)
+    cuts = [(rnd.randrange(100), rnd.randrange(200, 301)) for _ in range(12 * repeats.KINDS)]
+    check_removed_bytes(spark, [other(rnd.randrange(150)) + passage[a:b] + other(rnd.randrange(150)) for a, b in cuts])
+
+
 def test_odd_and_empty_tables(spark, odd_docs):
     assert near_dedup.near_duplicates(odd_docs).where("not kept").select("doc_id").collect() == [(5,)]
     assert near_dedup.near_duplicates(odd_docs.limit(0)).count() == 0
