@@ -24,6 +24,8 @@ BUCKETS = 2 ** 20
 TERM = re.compile(r"\w+")
 #: Words seen so far keep their bucket in a task's memory; beyond this many the memory starts anew.
 REMEMBERED = 500_000
+#: Standard errors at which a term's difference between the classes counts in full.
+CERTAIN = 5
 
 
 def term_bucket(word: str) -> int:
@@ -60,46 +62,99 @@ class Machine:
         return self.base + linear + pairs / 2
 
 
+def summed(values: np.ndarray, at: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
+    """For each of n groups the sum of the rows of ``values`` that it holds;
+    ``groups`` is in order. One column at a time, so that memory stays small."""
+    total, starts = np.zeros((n, values.shape[1])), np.flatnonzero(np.diff(groups, prepend=-1))
+    if len(groups):
+        for i, column in enumerate(np.ascontiguousarray(values.T)):
+            total[groups[starts], i] = np.add.reduceat(column[at], starts)
+    return total
+
+
+class Sparse:
+    """Documents' known terms, in order of documents and in order of terms."""
+
+    def __init__(self, places: np.ndarray, rows: np.ndarray, n: int):
+        order = np.argsort(places, kind="stable")
+        self.n, self.by_row, self.by_term = n, (places, rows), (rows[order], places[order])
+
+    def per_row(self, values: np.ndarray) -> np.ndarray:
+        """The sums of each document's terms' values."""
+        return summed(values, *self.by_row, self.n)
+
+    def per_term(self, values: np.ndarray, size: int) -> np.ndarray:
+        """The sums of each term's documents' values."""
+        return summed(values, *self.by_term, size)
+
+
+def evidence(terms: Sparse, y: np.ndarray, size: int) -> np.ndarray:
+    """How far each term may be moved, 0 to 1: the square of the difference of its
+    share of positive documents from that of all, at ``CERTAIN`` standard errors 1."""
+    (count, positive), mean = terms.per_term(np.column_stack([np.ones(terms.n), y]), size).T, y.mean()
+    spread = np.sqrt(np.maximum(count * mean * (1 - mean) * (1 - count / (terms.n + 1)), 1e-9))
+    return np.minimum(1, (np.abs(positive - count * mean) / spread / CERTAIN) ** 2)
+
+
 def fit_machine(terms: list[np.ndarray], y: np.ndarray, rank: int = 4, steps: int = 100, rate: float = 0.1,
-                penalty: float = 1e-4, most_terms: int = 200, least_docs: int = 5, seed: int = 7) -> Machine:
+                penalty: float = 1e-4, least_docs: int = 5, patience: int = 20, seed: int = 7) -> Machine:
     """Fit on distinct buckets per document with Adam on the logistic loss,
-    each class weighing the same. The machine knows the ``most_terms`` buckets
-    whose share of documents differs most between the classes, in standard
-    errors, of those in ``least_docs`` documents or more. With one class or
-    none the result is a constant."""
+    each class weighing the same. The machine knows every bucket that is in
+    ``least_docs`` documents or more. Most of these differ between the classes by
+    chance, so each is scaled by its ``evidence``. Every fifth document of a class
+    is not fitted but tells when to stop: ``patience`` steps after its loss was
+    least. With one class or none the result is a constant."""
+    y = np.asarray(y, float)
     positive = (y.sum() + 0.5) / (len(y) + 1)
     every = np.concatenate(terms) if terms else np.zeros(0, np.int32)
     rows = np.repeat(np.arange(len(terms), dtype=np.int32), [len(t) for t in terms])
-    count = np.bincount(every, minlength=BUCKETS)
-    known = np.flatnonzero(count)
-    count, toxic = count[known], np.bincount(every, y[rows], BUCKETS)[known]
-    mean = y.mean() if len(y) else 0
-    apart = np.abs(toxic - count * mean) / np.sqrt(np.maximum(count * (1 - count / (len(y) + 1)), 1e-9))
-    apart[count < least_docs] = -1
-    known = np.sort(known[np.argsort(-apart, kind="stable")[:most_terms]][: (apart >= 0).sum()])
-    if len(np.unique(y)) < 2 or not len(known):
+    known = np.flatnonzero(np.bincount(every, minlength=BUCKETS) >= least_docs)
+    if min(y.sum(), len(y) - y.sum()) < 1 or not len(known):
         return Machine(float(np.log(positive / (1 - positive))), known[:0], np.zeros(0), np.zeros((0, rank)))
-    places = np.minimum(np.searchsorted(known, every), len(known) - 1)
+    places = np.minimum(np.searchsorted(known, every), len(known) - 1).astype(np.int32)
     kept = known[places] == every
-    rows, places = rows[kept], places[kept]
-    n, size = len(y), len(known)
-    share = np.where(y > 0, 0.5 / y.sum(), 0.5 / (n - y.sum()))
-    values = np.concatenate([np.zeros(1 + size), np.random.default_rng(seed).normal(0, 0.02, size * rank)])
+    rows, places, size = rows[kept], places[kept], len(known)
+    rank_in_class = np.where(y > 0, np.cumsum(y > 0), np.cumsum(y == 0))
+    checked = rank_in_class % 5 == 0
+    if not (checked & (y > 0)).any() or not (checked & (y == 0)).any():
+        checked[:] = False  # too few to set any aside
+
+    def part(own: np.ndarray) -> tuple[Sparse, np.ndarray, np.ndarray]:
+        label, inside = y[own], own[rows]
+        share = np.where(label > 0, 0.5 / max(label.sum(), 1), 0.5 / max((label == 0).sum(), 1))
+        return Sparse(places[inside], (np.cumsum(own, dtype=np.int32) - 1)[rows[inside]], int(own.sum())), label, share
+
+    fitted, label, share = part(~checked)
+    aside, aside_label, aside_share = part(checked) if checked.any() else (fitted, label, share)
+    scale = evidence(fitted, label, size)[:, None]
+    table = np.random.default_rng(seed).normal(0, 0.02, (size, 1 + rank))  # weight, then factors
+    table[:, 0] = 0
+    values = np.concatenate([[0.0], table.ravel()])
     first, second = np.zeros_like(values), np.zeros_like(values)
+    best, least, since = values, np.inf, 0
+
+    def margin(documents: Sparse, base: float, scaled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        total = documents.per_row(np.column_stack([scaled, (scaled[:, 1:] ** 2).sum(1)]))
+        return np.clip(base + total[:, 0] + ((total[:, 1:-1] ** 2).sum(1) - total[:, -1]) / 2, -30, 30), total[:, 1:-1]
+
     for step in range(1, steps + 1):
-        model = Machine(values[0], known, values[1:1 + size], values[1 + size:].reshape(size, rank))
-        error = share * (1 / (1 + np.exp(-np.clip(model.margin(places, rows, n), -30, 30))) - y)
-        each = np.bincount(places, error[rows], size)
-        slopes = [np.array([error.sum()]), each + penalty * model.weight]
-        pairs = np.empty((size, rank))
-        for f, v in enumerate(model.factors.T):
-            total = np.bincount(rows, v[places], n)
-            pairs[:, f] = np.bincount(places, (error * total)[rows], size) - v * each + penalty * v
-        slope = np.concatenate([*slopes, pairs.ravel()])
+        table = values[1:].reshape(size, 1 + rank)
+        scaled = table * scale
+        score, total = margin(fitted, values[0], scaled)
+        error = share * (1 / (1 + np.exp(-score)) - label)
+        slope = fitted.per_term(np.column_stack([error, error[:, None] * total]), size)
+        slope[:, 1:] -= scaled[:, 1:] * slope[:, :1]
+        slope = np.concatenate([[error.sum()], (slope * scale + penalty * table).ravel()])
         first += 0.1 * (slope - first)
         second += 0.01 * (slope ** 2 - second)
         values = values - rate * (first / (1 - 0.9 ** step)) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
-    return Machine(values[0], known, values[1:1 + size], values[1 + size:].reshape(size, rank))
+        score, _ = margin(aside, values[0], values[1:].reshape(size, 1 + rank) * scale)
+        loss = (aside_share * np.logaddexp(0, np.where(aside_label > 0, -score, score))).sum()
+        best, least, since = (values, loss, 0) if loss < least else (best, least, since + 1)
+        if since == patience:
+            break
+    table = best[1:].reshape(size, 1 + rank) * scale
+    return Machine(float(best[0]), known, table[:, 0], table[:, 1:])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, label: str = "toxic", sample_rows: int = SAMPLE_ROWS,

@@ -28,6 +28,21 @@ def test_machine_learns_that_two_terms_together_matter():
     assert ((margin >= 0) == (y > 0)).mean() > 0.98
 
 
+def test_every_frequent_term_is_known_and_pairs_equal_an_explicit_sum():
+    """Made-up documents; the score is compared with a plain sum over terms and pairs of terms."""
+    rnd = np.random.default_rng(6)
+    terms = [np.unique(rnd.integers(0, 900, 40)) for _ in range(400)]
+    y = np.array([float(7 in t or 8 in t and 9 in t) for t in terms])
+    model = toxicity.fit_machine(terms, y)
+    assert len(model.buckets) == sum(n >= 5 for n in np.bincount(np.concatenate(terms)))
+    place = {b: i for i, b in enumerate(model.buckets)}
+    for t in terms[:20]:
+        own = [place[b] for b in t if b in place]
+        want = model.base + sum(model.weight[i] for i in own)
+        want += sum(model.factors[i] @ model.factors[j] for n, i in enumerate(own) for j in own[:n])
+        assert abs(model.margin(np.array(own), np.zeros(len(own), int), 1)[0] - want) < 1e-9
+
+
 @pytest.mark.parametrize("fit, score, label", [(quality.fit_quality, quality.score_quality, "quality"),
                                                (toxicity.fit_toxicity, toxicity.score_toxicity, "toxic")])
 def test_classifiers_on_odd_and_empty_tables(spark, odd_docs, fit, score, label):
