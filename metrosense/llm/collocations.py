@@ -14,13 +14,15 @@ changes no result. And equal suffixes are added up before they are routed."""
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
-from metrosense.llm.texts import chunks
 from metrosense.session import materialize
 
 MAX_WORDS, MIN_COUNT, TOP = 5, 100, 2000
@@ -35,20 +37,25 @@ MIX = np.uint64(0x9E3779B97F4A7C15)
 
 class Words:
     """The words of some texts, in lower case, with breaks at punctuation and
-    between texts: ``spelled``, each word's ``code`` (-1: a break), the texts' ``group`` of each
-    place, and 64-bit hashes of the word and of the pair that it begins, with their group."""
+    between texts: each word's ``code`` (-1: a break), its place in ``spelled``, the texts' ``group`` of
+    each place, and 64-bit hashes of the word and of the pair that it begins, with their group.
+
+    Words become numbers text by text, so that only different ones stay in memory as strings."""
 
     def __init__(self, texts: list, groups: pd.Series):
-        parts = [t.encode("utf-8", "surrogatepass").lower().translate(BREAKS).replace(BREAK, b" \xff ").split() + [BREAK]
-                 if t else [BREAK] for t in texts]
-        self.spelled = [word for part in parts for word in part]
-        every = np.empty(len(self.spelled), object)
-        every[:] = self.spelled
-        code, words = pd.factorize(every)
-        self.code = np.where(code == code[-1], -1, code)
+        known: defaultdict[bytes, int] = defaultdict()
+        known.default_factory = known.__len__  # a new word gets the next number
+        known[BREAK]
+        parts = []
+        for t in texts:
+            part = t.encode("utf-8", "surrogatepass").lower().translate(BREAKS).replace(BREAK, b" \xff ").split() if t else []
+            part.append(BREAK)
+            parts.append(np.fromiter(map(known.__getitem__, part), np.int32, len(part)))
+        code, every = np.concatenate(parts), list(known)
+        self.code, self.spelled = code - 1, every[1:]
         names, self.groups = pd.factorize(groups)
         self.group = np.repeat(names, [len(part) for part in parts])
-        salted = pd.util.hash_array(words)[code] ^ pd.util.hash_array(np.asarray(self.groups, object))[self.group]
+        salted = pd.util.hash_array(np.array(every, object))[code] ^ pd.util.hash_array(np.asarray(self.groups, object))[self.group]
         self.word_hash = salted * MIX
         self.pair_hash = (self.word_hash ^ (self.word_hash >> np.uint64(31))) * MIX + np.roll(self.word_hash, -1)
         self.is_word = self.code >= 0
@@ -56,11 +63,20 @@ class Words:
 
 
 def scanned(docs: DataFrame, scan, schema: str) -> DataFrame:
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            for rows, texts in chunks(pdf, limit=SCAN_CHARS):
-                yield scan(Words(texts, rows["lang"]))
-    return docs.mapInPandas(run, schema)
+    """The rows of ``scan`` for all words, of about SCAN_CHARS bytes of text at a time;
+    only their texts become Python strings."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            bounds = [0, *(np.flatnonzero(np.diff(ends // SCAN_CHARS)) + 1).tolist(), len(ends)]
+            for start, end in zip(bounds, bounds[1:]):
+                if end > start:
+                    rows = batch.slice(start, end - start)
+                    found = scan(Words(rows["text"].to_pylist(), rows["lang"].to_pandas()))
+                    yield pa.RecordBatch.from_pandas(found, kinds, preserve_index=False)
+
+    kinds = pa.schema([(name, {"string": pa.string(), "bigint": pa.int64()}[kind]) for name, kind in map(str.split, schema.split(", "))])
+    return docs.mapInArrow(run, schema)
 
 
 def frequent_map(docs: DataFrame, min_count: int) -> np.ndarray:
@@ -101,7 +117,7 @@ def frequent_suffixes(docs: DataFrame, max_words: int, min_count: int) -> DataFr
             step[longer] = words.code[starts[longer] + k] + 1
             key = pd.factorize(key * (len(words.code) + 1) + step)[0]
         first = np.unique(key, return_index=True)[1]
-        texts = [b" ".join(words.spelled[s:s + n]).decode("utf-8", "surrogatepass")
+        texts = [b" ".join([words.spelled[c] for c in words.code[s:s + n].tolist()]).decode("utf-8", "surrogatepass")
                  for s, n in zip(starts[first].tolist(), size[first].tolist())]
         total = np.bincount(words.group[words.is_word], minlength=len(words.groups))
         return pd.DataFrame({"lang": np.r_[np.asarray(words.groups, object)[words.group[starts[first]]], np.asarray(words.groups, object)],

@@ -1,10 +1,12 @@
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from metrosense.llm.collocations import cut_score, frequent_prefixes, mine_phrases
+from metrosense.llm.collocations import Words, cut_score, frequent_prefixes, mine_phrases
 
 
 def plain_phrases(docs, max_words=5, min_count=100, top=2000):
@@ -70,3 +72,13 @@ def test_odd_tables(spark, odd_docs):
 def test_scores_stay_exact_beyond_64_bits(spark):
     big = spark.sql("select 3000000000000000l as a, 8000000000000000l as n, 5000000000000000l as l, 7000000000000000l as r")
     assert big.select(cut_score()).first()[0] == 1000 * 3 * 8 // (5 * 7)
+
+
+def test_only_different_words_stay_in_memory():
+    texts = ["Several repeated words, of some length each, without end. " * 100] * 200
+    tracemalloc.start()
+    words = Words(texts, pd.Series(["en"] * len(texts)))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(words.spelled) == 9 and len(words.code) == 200 * (12 * 100 + 1)
+    assert most < 60 * len(words.code)  # a string for every place alone takes over 40 bytes and 8 for its reference
