@@ -1,5 +1,6 @@
 """Classifiers, language identification and the context tree."""
 
+import glob
 import itertools
 import math
 
@@ -9,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from metrosense.llm import context_tree, language_id, quality, toxicity
+from metrosense.session import shared_dir
 
 
 def test_trees_learn_a_rule_of_two_features():
@@ -105,6 +107,26 @@ def test_context_tree_learns_from_eight_bytes_back(spark):
     assert min(score[100], score[101]) > max(score[102], score[103]) + 1
 
 
+def test_context_tree_over_blocks_equals_one_tree_and_stores_nothing(spark):
+    rng = np.random.default_rng(5)
+    texts = ["".join(rng.choice(list("abé \n"), rng.integers(0, 80))) for _ in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(4)
+    stored = set(glob.glob(f"{shared_dir(spark)}/*"))
+    found = {r.doc_id: r for r in context_tree.score_texts(docs, F.col("doc_id") % 3 > 0).collect()}
+    assert set(glob.glob(f"{shared_dir(spark)}/*")) == stored
+
+    size = [len(t.encode()) + 1 for t in texts]
+    context, last = context_tree.text_grams([t.encode() for t in texts])
+    order, starts = context_tree.distinct(context, last)
+    counts = context_tree.sums(np.repeat(np.arange(60) % 3 > 0, size)[order].astype(int), starts)
+    grams = context[order[starts]], last[order[starts]], counts
+    nodes = pd.concat(context_tree.nodes_above(*(column[counts > 0] for column in grams)))
+    top = context_tree.Top(*(nodes[c].to_numpy() for c in ("key", "zeros", "ones", "below")))
+    each = np.empty(len(order))
+    each[order] = context_tree.spread(context_tree.gram_log10(*grams, top), starts, len(order))
+    assert np.allclose([found[i].score for i in range(60)], np.add.reduceat(each, np.cumsum(size) - size), rtol=1e-6)
+
+
 def test_context_tree_on_odd_and_empty_tables(spark, odd_docs):
     for train in (F.lit(True), F.lit(False), F.lit(None).cast("boolean")):
         assert context_tree.score_texts(odd_docs, train).where("score < 0 and base_score <= 0").count() == 8
